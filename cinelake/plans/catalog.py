@@ -220,3 +220,30 @@ SELECT 'adult' AS field, adult AS value, count(*) AS n FROM film_catalog GROUP B
 UNION ALL
 SELECT 'video' AS field, video AS value, count(*) AS n FROM film_catalog GROUP BY video
 """
+
+CATALOG_MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column, count(*) AS rows,
+       count(*) FILTER (WHERE "{c}" IS NULL OR "{c}" = '') AS n_missing,
+       count(*) FILTER (WHERE regexp_matches("{c}", '^[\\s\\p{{Z}}]*$')) AS n_blank
+FROM film_catalog"""
+    for c in CATALOG_COLUMNS
+)
+
+CATALOG_CAST_FAILURES_SQL = """
+SELECT id, imdb_id, 'id' AS "column", id AS value FROM film_catalog
+WHERE adult = 'False' AND id IS NOT NULL AND NOT regexp_matches(id, '^[+-]?[0-9]+$')
+UNION ALL
+SELECT id, imdb_id, 'budget', budget FROM film_catalog
+WHERE adult = 'False' AND (budget IS NULL OR NOT regexp_matches(budget, '^[+-]?[0-9]+$'))
+UNION ALL
+SELECT id, imdb_id, 'popularity', popularity FROM film_catalog
+WHERE adult = 'False' AND popularity IS NOT NULL
+  AND NOT regexp_matches(popularity, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*) AS n_ratings FROM user_ratings
+WHERE movieId IS NOT NULL
+  AND movieId NOT IN (SELECT CAST(id AS BIGINT) FROM film_catalog WHERE adult = 'False')
+GROUP BY movieId
+"""

@@ -604,3 +604,67 @@ def wiki_slice_rows_job(spark: SparkSession, root: str, start: int = 1000, stop:
 
 def widen_wiki_records_job(spark: SparkSession, root: str) -> DataFrame:
     return widen_films(wiki_records(spark, root))
+
+
+# Reference SQL (DuckDB) for the record-level queries, over a view named wiki_records.
+_FILM_FILTER_SQL = (
+    "(list_contains(json_keys(record), 'Director') OR list_contains(json_keys(record), 'Directed by')) "
+    "AND list_contains(json_keys(record), 'imdb_link') AND NOT list_contains(json_keys(record), 'No. of episodes')"
+)
+_IMDB_ID_SQL = (
+    "CASE WHEN json_type(record, '$.\"imdb_link\"') = 'VARCHAR' "
+    "THEN nullif(regexp_extract(json_extract_string(record, '$.\"imdb_link\"'), 'tt[0-9]{7}'), '') END"
+)
+
+FILTER_FILM_RECORDS_SQL = f"SELECT ordinal, record FROM wiki_records WHERE {_FILM_FILTER_SQL}"
+
+EXTRACT_IMDB_IDS_SQL = f"SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records"
+
+DEDUPE_WIKI_KEEP_FIRST_SQL = f"""
+WITH films AS (SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id, record FROM wiki_records WHERE {_FILM_FILTER_SQL})
+SELECT ordinal, imdb_id, record FROM films
+WHERE ordinal IN (SELECT min(ordinal) FROM films GROUP BY imdb_id)
+"""
+
+WIKI_DUPLICATE_IDS_SQL = f"""
+WITH films AS (SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_FILTER_SQL})
+SELECT imdb_id, count(*) AS n_records, min(ordinal) AS kept_ordinal,
+       list_sort(list(ordinal))[2:] AS dropped_ordinals
+FROM films GROUP BY imdb_id HAVING count(*) >= 2
+"""
+
+WIKI_STAGE_COUNTS_SQL = f"""
+WITH films AS (SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_FILTER_SQL})
+SELECT 'raw' AS stage, count(*) AS rows FROM wiki_records
+UNION ALL
+SELECT 'with_director_and_link', count(*) FROM wiki_records
+WHERE (list_contains(json_keys(record), 'Director') OR list_contains(json_keys(record), 'Directed by'))
+  AND list_contains(json_keys(record), 'imdb_link')
+UNION ALL
+SELECT 'films', count(*) FROM films
+UNION ALL
+SELECT 'deduplicated', count(DISTINCT coalesce(imdb_id, '')) FROM films
+"""
+
+WIKI_KEY_INVENTORY_SQL = """
+WITH k AS (SELECT record, unnest(json_keys(record)) AS key FROM wiki_records)
+SELECT key, count(*) AS n_records,
+       count(*) FILTER (WHERE json_type(record, '$."' || key || '"') <> 'NULL') AS n_non_null
+FROM k GROUP BY key
+"""
+
+WIKI_HEAD_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal) - 1 AS INTEGER) AS pos, ordinal, record
+FROM wiki_records ORDER BY ordinal LIMIT 5
+"""
+
+WIKI_TAIL_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal) - 1 AS INTEGER) AS pos, ordinal, record
+FROM (SELECT * FROM wiki_records ORDER BY ordinal DESC LIMIT 5)
+"""
+
+WIKI_SLICE_ROWS_SQL = """
+SELECT pos, ordinal, record FROM (
+  SELECT row_number() OVER (ORDER BY ordinal) - 1 AS pos, ordinal, record FROM wiki_records)
+WHERE pos >= 1000 AND pos < 1100
+"""

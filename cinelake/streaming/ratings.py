@@ -83,12 +83,13 @@ def _replace_table(path: str):
 def running_rating_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Keep per (film, rating value) counts in checkpointed state and write them to ``table_dir``.
 
-    Rows with a NULL film, value or user count nowhere. Each batch writes the
+    Rows with a NULL film, value or user count nowhere (a film and value seen
+    only with NULL users keeps a count of 0). Each batch writes the
     full current counts (one row per film and value, a bounded table), so a
     replayed batch rewrites the same content.
     """
-    valid = stream.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull() & F.col("userId").isNotNull())
-    counts = valid.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("n"))
+    valid = stream.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+    counts = valid.groupBy("movieId", "rating").agg(F.count("userId").alias("n"))
     _run(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)

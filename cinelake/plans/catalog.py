@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.parsing import (
-    flag_is_true,
-    is_decimal_text,
-    is_integer_text,
-    strict_cast,
-)
+from cinelake.functions.parsing import flag_is_true, is_decimal_text, is_integer_text
 from cinelake.operators.profile import field_value_counts, missing_counts, profile_columns
 from cinelake.session import new_run_dir
 from cinelake.sources.sinks import parquet_target, read_target, write_replace
@@ -36,14 +31,12 @@ ADULT_VALUES = ("True", "False")
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def _typed(name: str, type_name: str, strict: bool) -> Column:
+def _typed(name: str, type_name: str) -> Column:
     c = F.col(name)
-    if name == "id":
-        return strict_cast(c, "id", "bigint", is_integer_text(c)) if strict else c.try_cast("bigint")
-    if name == "budget":
-        return strict_cast(c, "budget", "bigint", is_integer_text(c), allow_null=False) if strict else c.try_cast("bigint")
+    if name in ("id", "budget"):
+        return c.try_cast("bigint")
     if name == "popularity":
-        return strict_cast(c, "popularity", "double", is_decimal_text(c)) if strict else c.try_cast("double")
+        return c.try_cast("double")
     if name == "video":
         return flag_is_true(c)
     if name == "release_date":
@@ -53,9 +46,34 @@ def _typed(name: str, type_name: str, strict: bool) -> Column:
     return c.try_cast(type_name.lower())
 
 
-def type_catalog(kept: DataFrame, strict: bool = True) -> DataFrame:
-    """Cast kept catalog rows to their clean types (strict casts fail the job on bad text)."""
-    return kept.select(*[_typed(n, t, strict).alias(n) for n, t in CLEAN_CATALOG_COLUMNS])
+def strict_load_failure(df: DataFrame) -> Column:
+    """Why a kept row would make the strict load fail (bad id, NULL or bad budget, bad popularity), else NULL."""
+    idc, budget, pop = F.col("id"), F.col("budget"), F.col("popularity")
+    return (
+        F.when(idc.isNotNull() & ~(is_integer_text(idc) & idc.try_cast("bigint").isNotNull()),
+               F.concat(F.lit("cannot cast id to bigint: "), idc))
+        .when(budget.isNull(), F.lit("cannot cast budget to bigint: NULL"))
+        .when(~(is_integer_text(budget) & budget.try_cast("bigint").isNotNull()),
+              F.concat(F.lit("cannot cast budget to bigint: "), budget))
+        .when(pop.isNotNull() & ~(is_decimal_text(pop) & pop.try_cast("double").isNotNull()),
+              F.concat(F.lit("cannot cast popularity to double: "), pop))
+    )
+
+
+def require_strict_casts(kept: DataFrame) -> DataFrame:
+    """Fail the job on the first row that cannot be cast strictly.
+
+    The check is a filter, so it runs whatever columns a consumer reads; a
+    check inside the projection would be pruned away by a consumer that does
+    not read those columns.
+    """
+    failure = strict_load_failure(kept)
+    return kept.filter(F.when(failure.isNotNull(), F.raise_error(failure)).otherwise(F.lit(True)))
+
+
+def type_catalog(kept: DataFrame) -> DataFrame:
+    """Cast catalog rows to their clean types (``try`` casts: validate first when strictness matters)."""
+    return kept.select(*[_typed(n, t).alias(n) for n, t in CLEAN_CATALOG_COLUMNS])
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
@@ -64,7 +82,7 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     ``id``, ``budget`` and ``popularity`` are cast strictly: bad text in a kept
     row, or a NULL budget, fails the job. Repeated rows stay.
     """
-    return type_catalog(catalog.filter(F.col("adult") == "False"))
+    return type_catalog(require_strict_casts(catalog.filter(F.col("adult") == "False")))
 
 
 def bad_adult_flags(catalog: DataFrame) -> DataFrame:
@@ -133,7 +151,7 @@ def split_quarantine(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = catalog.withColumn("reason", quarantine_reason(catalog))
     bad = marked.filter(F.col("reason").isNotNull()).select("id", "imdb_id", "adult", "reason")
     good = marked.filter(F.col("reason").isNull() & (F.col("adult") == "False"))
-    return bad, type_catalog(good, strict=False)
+    return bad, type_catalog(good)
 
 
 def duplicate_keys(catalog: DataFrame) -> DataFrame:

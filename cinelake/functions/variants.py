@@ -23,12 +23,8 @@ def parse_record(col: Column | str) -> Column:
     return F.from_json(col, RECORD_MAP_TYPE, {"mode": "FAILFAST"})
 
 
-def variant_kind(v: Column) -> Column:
-    """Shape of a variant: ``string``, ``list``, ``null``, ``number`` or ``other``.
-
-    A SQL NULL (absent key) gives SQL NULL; a JSON null gives ``'null'``.
-    """
-    t = F.schema_of_variant(v)
+def kind_of(v: Column, t: Column) -> Column:
+    """Shape of variant ``v`` whose ``schema_of_variant`` is ``t`` (see :func:`variant_kind`)."""
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(v), F.lit("null"))
@@ -39,6 +35,14 @@ def variant_kind(v: Column) -> Column:
     )
 
 
+def variant_kind(v: Column) -> Column:
+    """Shape of a variant: ``string``, ``list``, ``null``, ``number`` or ``other``.
+
+    A SQL NULL (absent key) gives SQL NULL; a JSON null gives ``'null'``.
+    """
+    return kind_of(v, F.schema_of_variant(v))
+
+
 def _element_text(e: Column, null_as_text: bool) -> Column:
     t = F.schema_of_variant(e)
     text = F.when(t == "STRING", F.variant_get(e, "$", "string")).otherwise(F.to_json(e))
@@ -47,6 +51,17 @@ def _element_text(e: Column, null_as_text: bool) -> Column:
     return F.when(F.is_variant_null(e), F.lit(None).cast("string")).otherwise(text)
 
 
+def items_of(v: Column, kind: Column, null_elements_as_text: bool = True) -> Column:
+    """String items of variant ``v`` whose shape is ``kind`` (see :func:`variant_items`)."""
+    as_list = F.variant_get(v, "$", "array<variant>")
+    return (
+        F.when(kind == "string", F.array(F.variant_get(v, "$", "string")))
+        .when(kind == "list", F.transform(as_list, lambda e: _element_text(e, null_elements_as_text)))
+        .when(kind == "number", F.array(F.to_json(v)))
+        .otherwise(F.lit(None).cast("array<string>"))
+    )
+
+
 def variant_items(v: Column, null_elements_as_text: bool = True) -> Column:
     """The value as ``ARRAY<STRING>``, keeping its elements and their order.
 
@@ -55,14 +70,7 @@ def variant_items(v: Column, null_elements_as_text: bool = True) -> Column:
     of its JSON text; JSON null, objects, booleans and absent values give NULL.
     With ``null_elements_as_text=False`` a JSON null inside a list stays NULL.
     """
-    kind = variant_kind(v)
-    as_list = F.variant_get(v, "$", "array<variant>")
-    return (
-        F.when(kind == "string", F.array(F.variant_get(v, "$", "string")))
-        .when(kind == "list", F.transform(as_list, lambda e: _element_text(e, null_elements_as_text)))
-        .when(kind == "number", F.array(F.to_json(v)))
-        .otherwise(F.lit(None).cast("array<string>"))
-    )
+    return items_of(v, variant_kind(v), null_elements_as_text)
 
 
 def string_items(v: Column) -> Column:
@@ -94,8 +102,18 @@ def typed_value(v: Column) -> Column:
 
 
 def typed_map(m: Column) -> Column:
-    """Type every value of a record map with :func:`typed_value`."""
-    return F.transform_values(m, lambda k, v: typed_value(v))
+    """Type every value of a record map with :func:`typed_value`.
+
+    The variant's schema is computed once per value (first pass), then shape
+    and items are derived from it (second pass).
+    """
+    with_schema = F.transform_values(m, lambda k, v: F.struct(v.alias("v"), F.schema_of_variant(v).alias("t")))
+
+    def typed(k, s):
+        kind = kind_of(s["v"], s["t"])
+        return F.struct(kind.alias("shape"), items_of(s["v"], kind, False).alias("items"), s["v"].alias("v"))
+
+    return F.transform_values(with_schema, typed)
 
 
 def has_key(m: Column, key: str) -> Column:

@@ -135,28 +135,27 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> D
     """Counts in ``bins`` equal-width bins over [min, max], the last bin closed; all bins listed.
 
     Bin ``i`` covers ``[min + (i-1) w, min + i w)``. When min equals max the range
-    is widened to ``[min - 0.5, max + 0.5]``. Bounds are scalar subqueries; each
-    row is placed by comparing it with the bin edges, so edges and membership
-    agree exactly.
+    is widened to ``[min - 0.5, max + 0.5]``. The bin edges are computed once,
+    as one scalar subquery holding the array of edges; each value's bin is the
+    number of inner edges it reaches, so edges and membership agree exactly.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    lo_raw = values.select(F.min("v")).scalar()
-    hi_raw = values.select(F.max("v")).scalar()
-    same = lo_raw == hi_raw
-    lo = F.when(same, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(same, hi_raw + 0.5).otherwise(hi_raw)
+    b = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    same = F.col("lo") == F.col("hi")
+    lo = F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo"))
+    hi = F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi"))
     width = (hi - lo) / F.lit(float(bins))
-    edge_hits = [F.when(F.col("v") >= lo + width * F.lit(float(i)), 1).otherwise(0) for i in range(1, bins)]
+    edges = b.select(F.array(*[lo + width * F.lit(float(i)) for i in range(bins + 1)]).alias("e")).scalar()
     bin_no = F.lit(1)
-    for h in edge_hits:
-        bin_no = bin_no + h
+    for i in range(2, bins + 1):
+        bin_no = bin_no + F.when(F.col("v") >= F.element_at(edges, i), 1).otherwise(0)
     counts = values.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = all_bins.join(counts, on="bin", how="left")
     return out.select(
         "bin",
-        (lo + width * (F.col("bin") - 1)).alias("lower"),
-        (lo + width * F.col("bin")).alias("upper"),
+        F.element_at(edges, F.col("bin")).alias("lower"),
+        F.element_at(edges, F.col("bin") + 1).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 

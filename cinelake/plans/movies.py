@@ -139,8 +139,12 @@ def per_film_rating_totals(ratings: DataFrame) -> DataFrame:
 
 
 def unrated(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Movie rows whose film has no valid rating."""
-    rated = valid_ratings(ratings).select(F.col("movieId").alias("kaggle_id"))
+    """Movie rows whose film has no valid rating.
+
+    Ratings are first reduced to their distinct films (partial aggregation), so
+    the anti-join never shuffles raw rating rows of a hot film.
+    """
+    rated = valid_ratings(ratings).select(F.col("movieId").alias("kaggle_id")).distinct()
     return movies.join(rated, on="kaggle_id", how="left_anti").select("imdb_id", "kaggle_id", "title")
 
 

@@ -40,11 +40,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def schema_fields(ddl: str) -> list[tuple[str, str]]:
+    """``"a BIGINT, b STRING"`` as ``[("a", "BIGINT"), ("b", "STRING")]``."""
+    return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a Parquet table and project its declared columns, cast to declared types."""
-    df = spark.read.parquet(table_path(root, name))
-    schema = spark.createDataFrame([], SCHEMAS[name]).schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read a Parquet table with its declared schema (no footer inference) and project its columns."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t in schema_fields(SCHEMAS[name])])
 
 
 def wiki_records(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import flag_is_true, is_decimal_text, is_integer_text
+from cinelake.operators.audits import audit_domain, keep_flag_value
 from cinelake.operators.profile import field_value_counts, missing_counts, profile_columns
 from cinelake.session import new_run_dir
 from cinelake.sources.sinks import parquet_target, read_target, write_replace
@@ -82,13 +83,13 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     ``id``, ``budget`` and ``popularity`` are cast strictly: bad text in a kept
     row, or a NULL budget, fails the job. Repeated rows stay.
     """
-    return type_catalog(require_strict_casts(catalog.filter(F.col("adult") == "False")))
+    kept = keep_flag_value(catalog, "adult", "False")
+    return type_catalog(require_strict_casts(kept))
 
 
 def bad_adult_flags(catalog: DataFrame) -> DataFrame:
     """Rows whose ``adult`` is neither ``True`` nor ``False`` (NULL included), raw text."""
-    ok = F.coalesce(F.col("adult").isin(*ADULT_VALUES), F.lit(False))
-    return catalog.filter(~ok).select("id", "adult", "imdb_id", "title", "budget", "popularity")
+    return audit_domain(catalog, "adult", ADULT_VALUES).select("id", "adult", "imdb_id", "title", "budget", "popularity")
 
 
 def missing_values(catalog: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.audits import drop_implausible_matches
 from cinelake.operators.profile import constant_columns, pair_density, value_counts
-from cinelake.operators.reconcile import differs, fill_from_fallback, join_sources, not_true
+from cinelake.operators.reconcile import differs, fill_from_fallback, join_sources
 from cinelake.operators.reshape import fill_zero, pivot_count_columns, value_column_name
 from cinelake.plans.catalog import clean_catalog
 from cinelake.plans.wiki import clean_wiki
@@ -62,7 +63,7 @@ def implausible(pairs: DataFrame):
 
 def plausible_pairs(pairs: DataFrame) -> DataFrame:
     """Pairs without the wrong-match sign; a NULL date keeps the pair."""
-    return pairs.filter(not_true(implausible(pairs)))
+    return drop_implausible_matches(pairs, implausible(pairs))
 
 
 def reconcile(pairs: DataFrame) -> DataFrame:

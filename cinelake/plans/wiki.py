@@ -49,6 +49,7 @@ from cinelake.operators.records import (
     key_inventory,
     merge_synonym_keys,
 )
+from cinelake.operators.profile import drop_sparse_columns
 from cinelake.operators.rows import head_rows, slice_rows, tail_rows
 from cinelake.sources.tables import wiki_records
 
@@ -451,23 +452,6 @@ def unparsed_durations(records: DataFrame) -> DataFrame:
     )
 
 
-def drop_sparse_columns(df: DataFrame, max_null: float = 0.9, protect=()) -> DataFrame:
-    """Keep a column only if its NULL count is below ``max_null`` × rows; ``protect`` always stays.
-
-    One aggregation computes every column's NULL count; that single row of
-    counts is the only data brought to the driver.
-    """
-    candidates = [c for c in df.columns if c not in set(protect)]
-    if not candidates:
-        return df
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(candidates)]
-    ).first()
-    rows = row["_rows"]
-    keep = [c for c in df.columns if c in set(protect) or row[f"_n{candidates.index(c)}"] < max_null * rows]
-    return df.select(*[F.col(f"`{c}`") for c in keep])
-
-
 def widen_films(records: DataFrame, max_null: float = 0.9) -> DataFrame:
     """One column per key of the kept film records (absent keys NULL), sparse columns dropped.
 

@@ -114,9 +114,20 @@ def daily_rating_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str)
     )
 
 
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("userId", "movieId"), F.lit(CURRENT_RATINGS_BUCKETS))
+
+
 def _latest(df: DataFrame) -> DataFrame:
-    return df.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("best")).select(
-        "userId", "movieId", F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp")
+    """Latest rating per (user, film), hash-partitioned by bucket.
+
+    Rows are exchanged once, on the bucket; the group-by on (bucket, user, film)
+    reuses that partitioning, and each bucket is then written by a single task.
+    """
+    by_bucket = df.withColumn("bucket", _bucket()).repartition(CURRENT_RATINGS_BUCKETS, "bucket")
+    g = by_bucket.groupBy("bucket", "userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("best"))
+    return g.select(
+        "userId", "movieId", F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp"), "bucket"
     )
 
 
@@ -128,17 +139,14 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, table_dir: str, st
     buckets are staged in a folder named after the batch, then swapped in with
     a dynamic partition overwrite.
     """
-    b = F.pmod(F.xxhash64("userId", "movieId"), F.lit(CURRENT_RATINGS_BUCKETS))
-    incoming = _latest(
-        batch.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    ).withColumn("bucket", b)
+    incoming = _latest(batch.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull()))
     touched = incoming.select("bucket").distinct()
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
     if exists:
         current = spark.read.parquet(table_dir).join(touched, on="bucket", how="left_semi")
-        merged = _latest(current.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn("bucket", b)
+        merged = _latest(current.drop("bucket").unionByName(incoming.drop("bucket")))
     else:
         merged = incoming
     staging = os.path.join(staging_root, f"batch={batch_id}")

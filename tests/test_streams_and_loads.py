@@ -197,3 +197,35 @@ def test_refresh_snapshot_applies_ready_and_retries(spark, scratch, data_root):
     mwr = spark.read.parquet(os.path.join(scratch, "tables", "movies_with_ratings"))
     want = M.movies_with_ratings_of(spark, root)
     assert norm_rows(mwr.collect()) == norm_rows(want.collect())
+
+
+def test_raw_file_load_matches_table_load(spark, scratch, data_root):
+    import csv
+    import json as _json
+
+    from cinelake.sources.tables import CATALOG_COLUMNS, film_catalog, wiki_records
+
+    root = os.path.join(data_root, "sf0.001")
+    incoming = os.path.join(scratch, "raw")
+    os.makedirs(incoming)
+    recs = [_json.loads(r["record"]) for r in wiki_records(spark, root).orderBy("ordinal").collect()]
+    with open(os.path.join(incoming, "wikipedia.movies.json"), "w") as f:
+        _json.dump(recs, f)
+    with open(os.path.join(incoming, "movies_metadata.csv"), "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(CATALOG_COLUMNS)
+        for r in film_catalog(spark, root).collect():
+            w.writerow(["" if r[c] is None else r[c] for c in CATALOG_COLUMNS])
+    with open(os.path.join(incoming, "ratings.csv"), "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(["userId", "movieId", "rating", "timestamp"])
+        for r in user_ratings(spark, root).collect():
+            w.writerow(["" if v is None else v for v in r])
+    raw = dict(L.run_load_job_raw(spark, incoming, os.path.join(scratch, "out"), os.path.join(scratch, "arch"))
+               .collect())
+    tables = os.path.join(scratch, "tables")
+    for name in L.INPUT_TABLES:
+        spark.read.parquet(table_path(root, name)).write.parquet(table_path(tables, name))
+    tab = dict(L.run_load_job(spark, tables, os.path.join(scratch, "out2"), os.path.join(scratch, "arch2")).collect())
+    assert raw == tab
+    assert sorted(os.listdir(os.path.join(scratch, "arch"))) == sorted(L.RAW_INPUT_FILES)

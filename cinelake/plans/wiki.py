@@ -280,9 +280,13 @@ def key_counts(records: DataFrame) -> DataFrame:
 
 
 def column_null_rates(records: DataFrame) -> DataFrame:
-    """Null count per column of the kept films and the verdict of the 90 % null rule."""
+    """Null count per column of the kept films and the verdict of the 90 % null rule.
+
+    One aggregation over (column, filled) entries. Every record contributes
+    exactly one ``imdb_id`` entry, so that key's entry count is the record
+    count; it is read from the same aggregate, whose exchange Spark reuses.
+    """
     kept = kept_films(records)
-    rows = kept.select(F.count(F.lit(1))).scalar()
     per_key = kept.select(F.explode("m").alias("key", "value")).select(
         "key", (F.col("value.shape") != "null").cast("int").alias("filled")
     )
@@ -294,9 +298,12 @@ def column_null_rates(records: DataFrame) -> DataFrame:
             )
         )
     )
-    counts = per_key.unionByName(extra).groupBy("key").agg(F.sum("filled").alias("n_filled"))
-    counts = counts.filter((F.col("key") != "alt_titles") | (F.col("n_filled") > 0))
-    return counts.select(
+    counts = per_key.unionByName(extra).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.sum("filled").alias("n_filled")
+    )
+    rows = counts.filter(F.col("key") == "imdb_id").select("n_entries").scalar()
+    present = counts.filter((F.col("key") != "alt_titles") | (F.col("n_filled") > 0))
+    return present.select(
         F.col("key").alias("column"),
         rows.alias("rows"),
         (rows - F.col("n_filled")).alias("n_null"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinelake.functions.variants import sql_string
+
 # Seven-digit film id inside a link; longer digit runs are cut to seven.
 IMDB_ID_PATTERN = r"tt\d{7}"
 
@@ -53,106 +55,123 @@ def _flags(pattern: str, flags: str) -> str:
     return f"(?{flags}){pattern}"
 
 
+def _lit(s: str) -> str:
+    return sql_string(s)
+
+
+def _bind(value_sql: str, var: str, body_sql: str) -> str:
+    """``body`` with ``var`` bound to ``value`` evaluated once (a one-element ``transform``)."""
+    return f"transform(array({value_sql}), {var} -> {body_sql})[0]"
+
+
 def extract_imdb_id(text: Column) -> Column:
     """First ``tt`` plus seven digits in the text, else NULL (never an empty string)."""
     return F.regexp_substr(text, F.lit(IMDB_ID_PATTERN))
 
 
-def collapse_money_range(text: Column) -> Column:
+def collapse_money_range_sql(text: str) -> str:
     """Replace ``$`` through the last qualifying dash with ``$``, keeping a range's upper bound."""
-    return F.regexp_replace(text, MONEY_RANGE_PATTERN, r"\$")
+    return f"regexp_replace({text}, {_lit(MONEY_RANGE_PATTERN)}, {_lit(chr(92) + '$')})"
 
 
-def strip_citations(text: Column) -> Column:
+def strip_citations_sql(text: str) -> str:
     """Remove ``[digits]`` citation markers and the white space after them."""
-    return F.regexp_replace(text, CITATION_PATTERN, "")
+    return f"regexp_replace({text}, {_lit(CITATION_PATTERN)}, '')"
 
 
-def money_amount_text(text: Column) -> Column:
+def money_amount_sql(text: str) -> str:
     """Leftmost scaled or grouped dollar amount, ignoring case; scaled wins at one position."""
-    pattern = _flags(f"({MONEY_SCALED_PATTERN}|{MONEY_GROUPED_PATTERN})", "iU")
-    return F.regexp_substr(text, F.lit(pattern))
+    return f"regexp_substr({text}, {_lit(_flags(f'({MONEY_SCALED_PATTERN}|{MONEY_GROUPED_PATTERN})', 'iU'))})"
 
 
-def money_value(amount: Column) -> Column:
-    """Dollars in an amount found by :func:`money_amount_text`.
+def money_value_sql(amount: str) -> str:
+    """Dollars in an amount: a scaled number times 1e6 or 1e9; grouped digits without commas.
 
-    A scaled amount is its number times 1e6 or 1e9. A grouped amount drops commas
-    and reads dots as decimal points; text that is then not a number is NULL.
+    Grouped text that is then not a number (``1.234.567``) is NULL.
     """
-    scaled = amount.rlike(_flags(MONEY_SCALED_PATTERN + "$", "iU"))
-    number = F.regexp_extract(amount, r"(?U)\$\s*(\d+\.?\d*)", 1).try_cast("double")
-    scale = F.when(F.lower(amount).rlike(r"billi?on$"), F.lit(1e9)).otherwise(F.lit(1e6))
-    grouped = F.regexp_replace(amount, r"(?U)[$,\s]", "").try_cast("double")
-    return F.when(amount.isNull(), F.lit(None).cast("double")).when(scaled, number * scale).otherwise(grouped)
+    body = (
+        f"CASE WHEN a IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN a RLIKE {_lit(_flags(MONEY_SCALED_PATTERN + '$', 'iU'))} THEN "
+        f"try_cast(regexp_extract(a, {_lit(r'(?U)\$\s*(\d+\.?\d*)')}, 1) AS DOUBLE) * "
+        f"CASE WHEN lower(a) RLIKE 'billi?on$' THEN 1e9 ELSE 1e6 END "
+        f"ELSE try_cast(regexp_replace(a, {_lit(r'(?U)[$,\s]')}, '') AS DOUBLE) END"
+    )
+    return _bind(amount, "a", body)
+
+
+def parse_money_sql(text: str, strip_citation_marks: bool = False) -> str:
+    t = collapse_money_range_sql(text)
+    if strip_citation_marks:
+        t = strip_citations_sql(t)
+    return money_value_sql(money_amount_sql(t))
 
 
-def parse_money(text: Column, strip_citation_marks: bool = False) -> Column:
+def parse_money(text: str, strip_citation_marks: bool = False) -> Column:
     """Dollar amount in free money text, as DOUBLE, or NULL when none is found.
 
-    Steps: collapse ranges to their upper bound, optionally strip citation
-    markers (budgets carry them), then read the leftmost amount.
+    ``text`` is a SQL expression, usually a column name. Steps: collapse ranges
+    to their upper bound, optionally strip citation markers (budgets carry
+    them), then read the leftmost amount.
     """
-    t = collapse_money_range(text)
-    if strip_citation_marks:
-        t = strip_citations(t)
-    return money_value(money_amount_text(t))
+    return F.expr(parse_money_sql(text, strip_citation_marks))
 
 
-def release_date_match(text: Column) -> Column:
-    """Leftmost match of the four date forms (case-sensitive); lower form wins at one position."""
+def release_date_match_sql(text: str) -> str:
     pattern = "(?dU)(" + "|".join(p for _, p in DATE_FORMS) + ")"
-    return F.regexp_substr(text, F.lit(pattern))
+    return f"regexp_substr({text}, {_lit(pattern)})"
 
 
-def date_of_match(m: Column) -> Column:
-    """Date of a matched date text; a missing month or day is 1.
-
-    NULL for a nonexistent day (February 30) or a year outside 1678-2261.
-    """
-    month_names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    name = F.regexp_extract(m, "^(" + _MONTH + ")", 1)
-    name_month = F.array_position(month_names, name)
-    year = (
-        F.when(m.rlike(r"^\d{4}"), F.substring(m, 1, 4))
-        .otherwise(F.regexp_extract(m, r"(\d{4})$", 1))
-        .try_cast("int")
-    )
-    month = (
-        F.when(m.rlike(r"(?dU)^\d{4}.[01]\d.[123]\d$"), F.substring(m, 6, 2).try_cast("int"))
-        .when(name != "", name_month.try_cast("int"))
-        .otherwise(F.lit(1))
+def release_date_match(text: str) -> Column:
+    """Leftmost match of the four date forms (case-sensitive); lower form wins at one position."""
+    return F.expr(release_date_match_sql(text))
+
+
+def date_of_match_sql(match: str) -> str:
+    """Date of a matched date text; a missing month or day is 1; NULL if invalid or out of range."""
+    months = "array(" + ", ".join(_lit(n) for n in MONTH_NAMES) + ")"
+    numeric = _lit(r"(?dU)^\d{4}.[01]\d.[123]\d$")
+    name = f"regexp_extract(x, {_lit('^(' + _MONTH + ')')}, 1)"
+    parts = (
+        "named_struct("
+        f"'y', try_cast(CASE WHEN x RLIKE {_lit(r'^\d{4}')} THEN substring(x, 1, 4) "
+        f"ELSE regexp_extract(x, {_lit(r'(\d{4})$')}, 1) END AS INT), "
+        f"'mo', CASE WHEN x RLIKE {numeric} THEN try_cast(substring(x, 6, 2) AS INT) "
+        f"WHEN {name} != '' THEN array_position({months}, {name}) ELSE 1 END, "
+        f"'d', CASE WHEN x RLIKE {numeric} THEN try_cast(substring(x, 9, 2) AS INT) "
+        f"WHEN x RLIKE {_lit(r'(?U)\s[123]\d,')} "
+        f"THEN try_cast(regexp_extract(x, {_lit(r'(?U)\s([123]\d),')}, 1) AS INT) ELSE 1 END)"
     )
-    day = (
-        F.when(m.rlike(r"(?dU)^\d{4}.[01]\d.[123]\d$"), F.substring(m, 9, 2).try_cast("int"))
-        .when(m.rlike(r"(?U)\s[123]\d,"), F.regexp_extract(m, r"(?U)\s([123]\d),", 1).try_cast("int"))
-        .otherwise(F.lit(1))
+    body = (
+        f"CASE WHEN p.y BETWEEN {MIN_YEAR} AND {MAX_YEAR} "
+        "THEN try_to_date(format_string('%04d-%02d-%02d', p.y, p.mo, p.d), 'yyyy-MM-dd') END"
     )
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year.between(MIN_YEAR, MAX_YEAR), F.try_to_date(iso, "yyyy-MM-dd"))
+    return _bind(_bind(match, "x", parts), "p", body)
+
+
+def date_of_match(match: str) -> Column:
+    return F.expr(date_of_match_sql(match))
 
 
-def parse_release_date(text: Column) -> Column:
-    """Release text to DATE using the four ordered forms; NULL when none gives a valid date."""
-    return date_of_match(release_date_match(text))
+def parse_release_date(text: str) -> Column:
+    """Release text (a SQL expression) to DATE using the four ordered forms; NULL when none is valid."""
+    return F.expr(date_of_match_sql(release_date_match_sql(text)))
 
 
-def duration_groups(text: Column) -> tuple[Column, Column, Column]:
-    """The three numeric groups of the first duration match, absent groups as 0."""
-    pattern = _flags(DURATION_PATTERN, "U")
-    return tuple(
-        F.coalesce(F.regexp_extract(text, pattern, i).try_cast("double"), F.lit(0.0)) for i in (1, 2, 3)
+def parse_minutes_sql(text: str) -> str:
+    pattern = _lit(_flags(DURATION_PATTERN, "U"))
+    groups = ", ".join(
+        f"'g{i}', coalesce(try_cast(regexp_extract(t, {pattern}, {i}) AS DOUBLE), 0D)" for i in (1, 2, 3)
     )
+    body = f"CASE WHEN t IS NULL THEN CAST(NULL AS DOUBLE) ELSE {_bind(f'named_struct({groups})', 'g', 'CASE WHEN g.g3 != 0 THEN g.g3 ELSE g.g1 * 60 + g.g2 END')} END"
+    return _bind(text, "t", body)
 
 
-def parse_minutes(text: Column) -> Column:
-    """Running-time text to minutes: group 3 when non-zero, else 60 × hours + minutes.
+def parse_minutes(text: str) -> Column:
+    """Running-time text (a SQL expression) to minutes: group 3 when non-zero, else 60 × hours + minutes.
 
     Text without a match gives 0; NULL text stays NULL.
     """
-    hours, minutes, plain = duration_groups(text)
-    value = F.when(plain != 0, plain).otherwise(hours * 60 + minutes)
-    return F.when(text.isNotNull(), value)
+    return F.expr(parse_minutes_sql(text))
 
 
 def has_duration(text: Column) -> Column:

@@ -101,19 +101,42 @@ def typed_value(v: Column) -> Column:
     return F.struct(variant_kind(v).alias("shape"), string_items(v).alias("items"), v.alias("v"))
 
 
-def typed_map(m: Column) -> Column:
-    """Type every value of a record map with :func:`typed_value`.
+def sql_string(s: str) -> str:
+    """A SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Typing of one record map as a single SQL expression: the variant's schema is
+# computed once per value, then shape and string items are derived from it.
+_TYPED_MAP_SQL = """
+transform_values(
+  transform_values({m}, (k, v) -> named_struct('v', v, 't', schema_of_variant(v))),
+  (k, s) -> named_struct(
+    'shape', CASE WHEN is_variant_null(s.v) THEN 'null'
+                  WHEN s.t = 'STRING' THEN 'string'
+                  WHEN startswith(s.t, 'ARRAY') THEN 'list'
+                  WHEN s.t RLIKE '{number_types}' THEN 'number'
+                  ELSE 'other' END,
+    'items', CASE WHEN is_variant_null(s.v) THEN CAST(NULL AS ARRAY<STRING>)
+                  WHEN s.t = 'STRING' THEN array(variant_get(s.v, '$', 'string'))
+                  WHEN startswith(s.t, 'ARRAY') THEN transform(
+                       variant_get(s.v, '$', 'array<variant>'),
+                       e -> CASE WHEN is_variant_null(e) THEN CAST(NULL AS STRING)
+                                 WHEN schema_of_variant(e) = 'STRING' THEN variant_get(e, '$', 'string')
+                                 ELSE to_json(e) END)
+                  WHEN s.t RLIKE '{number_types}' THEN array(to_json(s.v))
+                  ELSE CAST(NULL AS ARRAY<STRING>) END,
+    'v', s.v))
+"""
 
-    The variant's schema is computed once per value (first pass), then shape
-    and items are derived from it (second pass).
-    """
-    with_schema = F.transform_values(m, lambda k, v: F.struct(v.alias("v"), F.schema_of_variant(v).alias("t")))
 
-    def typed(k, s):
-        kind = kind_of(s["v"], s["t"])
-        return F.struct(kind.alias("shape"), items_of(s["v"], kind, False).alias("items"), s["v"].alias("v"))
+def typed_map(column_name: str) -> Column:
+    """Type every value of the record map column ``column_name`` (see :func:`typed_value`).
 
-    return F.transform_values(with_schema, typed)
+    Built as one SQL expression, so constructing it costs a single call into
+    the JVM however many branches it has.
+    """
+    return F.expr(_TYPED_MAP_SQL.format(m=f"`{column_name}`", number_types=_NUMBER_TYPES.replace("\\", "\\\\")))
 
 
 def has_key(m: Column, key: str) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.variants import has_key
+from cinelake.functions.variants import has_key, sql_string
 
 
 def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
@@ -58,9 +58,12 @@ def filter_by_keys(
     return df.filter(cond)
 
 
-def _without_keys(m: Column, keys: Iterable[str]) -> Column:
-    drop = F.array(*[F.lit(k) for k in keys])
-    return F.map_filter(m, lambda k, v: ~F.array_contains(drop, k))
+def _sql_array(keys: Iterable[str]) -> str:
+    return "array(" + ", ".join(sql_string(k) for k in keys) + ")"
+
+
+def _without_keys_sql(m: str, keys: Iterable[str]) -> str:
+    return f"map_filter({m}, (k, v) -> NOT array_contains({_sql_array(keys)}, k))"
 
 
 def fold_keys_column(m: Column, keys: Sequence[str]) -> Column:
@@ -75,27 +78,11 @@ def fold_keys_column(m: Column, keys: Sequence[str]) -> Column:
 
 
 def fold_keys(df: DataFrame, keys: Sequence[str], into: str, record: str = "m") -> DataFrame:
-    """Move ``keys`` out of the record map into a separate map column ``into``."""
-    m = F.col(record)
-    return df.withColumns({into: fold_keys_column(m, keys), record: _without_keys(m, keys)})
-
-
-def resolve_first_present(m: Column, sources: Sequence[str]) -> Column:
-    """Value of the first key of ``sources`` that the map holds; a JSON null there wins.
-
-    Values are never merged. NULL when no source key is present.
-    """
-    expr = None
-    for k in sources:
-        expr = F.when(has_key(m, k), m[k]) if expr is None else expr.when(has_key(m, k), m[k])
-    return expr
-
-
-def any_present(m: Column, keys: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | has_key(m, k)
-    return cond
+    """Move ``keys`` out of the typed record map into a separate map column ``into``."""
+    m = f"`{record}`"
+    picked = f"map_filter({m}, (k, v) -> array_contains({_sql_array(keys)}, k))"
+    folded = F.expr(f"CASE WHEN size({picked}) > 0 THEN transform_values({picked}, (k, v) -> v.items) END")
+    return df.withColumns({into: folded, record: F.expr(_without_keys_sql(m, keys))})
 
 
 def merge_synonym_keys(df: DataFrame, precedence: dict[str, Sequence[str]], record: str = "m") -> DataFrame:
@@ -103,24 +90,23 @@ def merge_synonym_keys(df: DataFrame, precedence: dict[str, Sequence[str]], reco
 
     ``precedence`` maps a canonical key to its source keys, strongest first (the
     canonical key itself may appear, usually last). Source keys disappear from
-    the map; a canonical key is present when any of its sources was.
+    the map; a canonical key is present when any of its sources was. The
+    rewrite is one SQL expression, built with a single call into the JVM.
     """
-    m = F.col(record)
+    m = f"`{record}`"
     all_sources = sorted({k for ks in precedence.values() for k in ks} | set(precedence))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(canon).alias("key"),
-                resolve_first_present(m, srcs).alias("value"),
-                any_present(m, srcs).alias("present"),
-            )
-            for canon, srcs in precedence.items()
-        ]
-    )
-    resolved = F.map_from_entries(
-        F.transform(F.filter(entries, lambda e: e["present"]), lambda e: F.struct(e["key"], e["value"]))
+    entries = []
+    for canon, srcs in precedence.items():
+        resolve = "CASE " + " ".join(
+            f"WHEN map_contains_key({m}, {sql_string(k)}) THEN {m}[{sql_string(k)}]" for k in srcs
+        ) + " END"
+        present = " OR ".join(f"map_contains_key({m}, {sql_string(k)})" for k in srcs)
+        entries.append(f"named_struct('key', {sql_string(canon)}, 'value', {resolve}, 'present', {present})")
+    resolved = (
+        "map_from_entries(transform(filter(array(" + ", ".join(entries) + "), e -> e.present), "
+        "e -> struct(e.key, e.value)))"
     )
-    return df.withColumn(record, F.map_concat(_without_keys(m, all_sources), resolved))
+    return df.withColumn(record, F.expr(f"map_concat({_without_keys_sql(m, all_sources)}, {resolved})"))
 
 
 def widen_records(df: DataFrame, keys: Sequence[str], record: str = "m", keep: Sequence[str] = ()) -> DataFrame:

@@ -29,8 +29,8 @@ from cinelake.functions.parsing import (
     has_duration,
     parse_minutes,
     parse_money,
+    parse_release_date,
     release_date_match,
-    date_of_match,
 )
 from cinelake.functions.variants import (
     parse_record,
@@ -148,7 +148,7 @@ def dedupe_films(films: DataFrame) -> DataFrame:
 
 def typed_records(df: DataFrame) -> DataFrame:
     """Replace the variant map ``m`` by its typed form (shape and string items per key)."""
-    return df.withColumn("m", typed_map(F.col("m")))
+    return df.withColumn("m", typed_map("m"))
 
 
 def normalize_films(df: DataFrame) -> DataFrame:
@@ -175,21 +175,22 @@ def field_text(m: Column, key: str) -> Column:
 def typed_films(kept: DataFrame) -> DataFrame:
     """Typed film rows from :func:`kept_films` output (all clean columns, any extras dropped)."""
     m = F.col("m")
-    cols = [
+    texts = kept.select(
         F.col("ordinal"),
         F.col("imdb_id"),
         field_text(m, "url").alias("url"),
         field_text(m, LINK_KEY).alias("imdb_link"),
         field_text(m, "title").alias("title"),
-    ]
-    cols += [field_items(m, key).alias(name) for name, key in ARRAY_FIELDS]
-    cols += [
-        parse_money(field_text(m, "Budget"), strip_citation_marks=True).alias("budget"),
-        parse_money(field_text(m, "Box office")).alias("box_office"),
-        date_of_match(release_date_match(field_text(m, "Release date"))).alias("release_date"),
-        parse_minutes(field_text(m, "Running time")).alias("running_time"),
-    ]
-    return kept.select(*cols).select(*CLEAN_WIKI_COLUMNS)
+        *[field_items(m, key).alias(name) for name, key in ARRAY_FIELDS],
+        *[field_text(m, key).alias(f"_text{i}") for i, key in enumerate(TEXT_FIELDS)],
+    )
+    return texts.select(
+        *[c for c in CLEAN_WIKI_COLUMNS if c not in ("budget", "box_office", "release_date", "running_time")],
+        parse_money("_text0", strip_citation_marks=True).alias("budget"),
+        parse_money("_text1").alias("box_office"),
+        parse_release_date("_text2").alias("release_date"),
+        parse_minutes("_text3").alias("running_time"),
+    ).select(*CLEAN_WIKI_COLUMNS)
 
 
 def clean_wiki(records: DataFrame) -> DataFrame:
@@ -343,21 +344,21 @@ def text_fields(records: DataFrame) -> DataFrame:
 def budgets(records: DataFrame) -> DataFrame:
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Budget").alias("budget_text"))
     return kept.filter(F.col("budget_text").isNotNull()).withColumn(
-        "budget", parse_money(F.col("budget_text"), strip_citation_marks=True)
+        "budget", parse_money("budget_text", strip_citation_marks=True)
     )
 
 
 def box_office(records: DataFrame) -> DataFrame:
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Box office").alias("box_office_text"))
     return kept.filter(F.col("box_office_text").isNotNull()).withColumn(
-        "box_office", parse_money(F.col("box_office_text"))
+        "box_office", parse_money("box_office_text")
     )
 
 
 def release_dates(records: DataFrame) -> DataFrame:
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Release date").alias("release_text"))
     return kept.filter(F.col("release_text").isNotNull()).withColumn(
-        "release_date", date_of_match(release_date_match(F.col("release_text")))
+        "release_date", parse_release_date("release_text")
     )
 
 
@@ -366,7 +367,7 @@ def running_times(records: DataFrame) -> DataFrame:
         "ordinal", "imdb_id", field_text(F.col("m"), "Running time").alias("running_time_text")
     )
     return kept.filter(F.col("running_time_text").isNotNull()).withColumn(
-        "running_time", parse_minutes(F.col("running_time_text"))
+        "running_time", parse_minutes("running_time_text")
     )
 
 
@@ -446,7 +447,7 @@ def unparsed_dates(records: DataFrame) -> DataFrame:
     return d.select(
         "ordinal",
         "release_text",
-        F.when(release_date_match(F.col("release_text")).isNull(), F.lit("no_match"))
+        F.when(release_date_match("release_text").isNull(), F.lit("no_match"))
         .otherwise(F.lit("invalid_date"))
         .alias("reason"),
     )

@@ -10,9 +10,9 @@ from cinelake.functions.parsing import extract_imdb_id, parse_minutes, parse_mon
 NBSP = " "
 
 
-def _eval(spark, values, fn):
+def _eval(spark, values, fn, arg="t"):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, t STRING")
-    rows = df.select("i", fn(F.col("t")).alias("out")).orderBy("i").collect()
+    rows = df.select("i", fn(arg).alias("out")).orderBy("i").collect()
     return [r["out"] for r in rows]
 
 
@@ -105,5 +105,6 @@ def test_imdb_ids(spark):
         spark,
         ["https://films.example.net/title/tt0106786/", "/title/tt12345678/", "/title/tt123/", "TT1234567", None],
         extract_imdb_id,
+        F.col("t"),
     )
     assert got == ["tt0106786", "tt1234567", None, None, None]

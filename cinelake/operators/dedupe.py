@@ -44,6 +44,26 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFram
     )
 
 
+def dropped_duplicates(df: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per row that keep-first dedupe drops: ``key, kept_<order>, dropped_<order>``.
+
+    The long form of :func:`duplicate_groups`, bounded per row however large a
+    group is. Dropped rows are found by an anti-join on the unique order column
+    (even partitioning). Rows with a NULL key, which may be a large share of
+    the input, get their kept value from one global minimum instead of a key
+    join; other keys are joined to their per-key minimum.
+    """
+    firsts = first_per_key(df, [key], order)
+    dropped = df.join(firsts.select(order), on=order, how="left_anti")
+    null_first = df.filter(F.col(key).isNull()).select(F.min(order)).scalar()
+    keyed = dropped.filter(F.col(key).isNotNull()).join(
+        firsts.filter(F.col(key).isNotNull()).withColumnRenamed(order, "kept_" + order), on=key
+    )
+    unkeyed = dropped.filter(F.col(key).isNull()).withColumn("kept_" + order, null_first)
+    cols = [key, "kept_" + order, F.col(order).alias("dropped_" + order)]
+    return keyed.select(*cols).unionByName(unkeyed.select(*cols))
+
+
 def exact_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies (NULL equals NULL)."""
     cols = list(cols or df.columns)

@@ -39,7 +39,7 @@ from cinelake.functions.variants import (
     variant_items,
     variant_kind,
 )
-from cinelake.operators.dedupe import dedupe_keep_first, duplicate_groups
+from cinelake.operators.dedupe import dedupe_keep_first, dropped_duplicates, duplicate_groups
 from cinelake.operators.records import (
     compute_once,
     explode_entries,
@@ -253,6 +253,12 @@ def duplicate_ids(records: DataFrame) -> DataFrame:
     return duplicate_groups(films, ["imdb_id"], "ordinal")
 
 
+def dropped_duplicate_records(records: DataFrame) -> DataFrame:
+    """One row per film record dropped by the dedupe: ``imdb_id, kept_ordinal, dropped_ordinal``."""
+    films = with_imdb_id(film_records(parse_records(records))).select("imdb_id", "ordinal")
+    return dropped_duplicates(films, "imdb_id", "ordinal")
+
+
 def stage_counts(records: DataFrame) -> DataFrame:
     """Record counts per cleaning stage, in one pass plus the dedupe."""
     parsed = parse_records(records)
@@ -281,7 +287,7 @@ def key_counts(records: DataFrame) -> DataFrame:
 
 
 def column_null_rates(records: DataFrame) -> DataFrame:
-    """Null count per column of the kept films and the verdict of the 90 % null rule.
+    """Null count per column of the kept films and the keep-or-drop decision of the 90 % null rule.
 
     One aggregation over (column, filled) entries. Every record contributes
     exactly one ``imdb_id`` entry, so that key's entry count is the record
@@ -518,6 +524,10 @@ def wiki_duplicate_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_ids(wiki_records(spark, root))
 
 
+def wiki_dropped_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return dropped_duplicate_records(wiki_records(spark, root))
+
+
 def wiki_stage_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return stage_counts(wiki_records(spark, root))
 
@@ -625,6 +635,14 @@ SELECT imdb_id, count(*) AS n_records, min(ordinal) AS kept_ordinal,
 FROM films GROUP BY imdb_id HAVING count(*) >= 2
 """
 
+WIKI_DROPPED_DUPLICATES_SQL = f"""
+WITH films AS (SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_FILTER_SQL}),
+firsts AS (SELECT imdb_id, min(ordinal) AS kept_ordinal FROM films GROUP BY imdb_id)
+SELECT f.imdb_id, k.kept_ordinal, f.ordinal AS dropped_ordinal
+FROM films f JOIN firsts k ON f.imdb_id IS NOT DISTINCT FROM k.imdb_id
+WHERE f.ordinal <> k.kept_ordinal
+"""
+
 WIKI_STAGE_COUNTS_SQL = f"""
 WITH films AS (SELECT ordinal, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_FILTER_SQL})
 SELECT 'raw' AS stage, count(*) AS rows FROM wiki_records

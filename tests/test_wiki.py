@@ -143,3 +143,8 @@ def test_head_tail_slice(spark):
     assert [(r["pos"], r["ordinal"]) for r in slice_rows(rec, "ordinal", 10, 13).orderBy("pos").collect()] == [
         (10, 10), (11, 11), (12, 12)]
     assert slice_rows(rec, "ordinal", 40, 50).count() == 0
+
+
+def test_dropped_duplicates_long_form(spark):
+    got = {tuple(r) for r in W.dropped_duplicate_records(records(spark, FILMS)).collect()}
+    assert got == {(None, 7, 8), ("tt0000001", 0, 5)}

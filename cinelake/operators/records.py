@@ -109,10 +109,21 @@ def merge_synonym_keys(df: DataFrame, precedence: dict[str, Sequence[str]], reco
     return df.withColumn(record, F.expr(f"map_concat({_without_keys_sql(m, all_sources)}, {resolved})"))
 
 
-def widen_records(df: DataFrame, keys: Sequence[str], record: str = "m", keep: Sequence[str] = ()) -> DataFrame:
-    """One ``ARRAY<STRING>`` column per key (absent or JSON null gives NULL), plus ``keep`` columns."""
-    cols = [F.col(c) for c in keep]
-    cols += [F.col(record)[k]["items"].alias(k) for k in keys]
+def widen_records(
+    df: DataFrame,
+    keys: Sequence[str],
+    record: str = "m",
+    keep: Sequence[str] = (),
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """``keep`` columns, then one ``ARRAY<STRING>`` column per key (absent or JSON null gives NULL).
+
+    ``names`` renames key columns (for example to keep names unique when keys
+    differ only by case).
+    """
+    names = names or {}
+    cols = [F.col(f"`{c}`") for c in keep]
+    cols += [F.col(record)[k]["items"].alias(names.get(k, k)) for k in keys]
     return df.select(*cols)
 
 

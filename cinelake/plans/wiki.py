@@ -48,8 +48,8 @@ from cinelake.operators.records import (
     fold_keys_column,
     key_inventory,
     merge_synonym_keys,
+    widen_records,
 )
-from cinelake.operators.profile import drop_sparse_columns
 from cinelake.operators.rows import head_rows, slice_rows, tail_rows
 from cinelake.sources.tables import wiki_records
 
@@ -469,23 +469,32 @@ def unparsed_durations(records: DataFrame) -> DataFrame:
 def widen_films(records: DataFrame, max_null: float = 0.9) -> DataFrame:
     """One column per key of the kept film records (absent keys NULL), sparse columns dropped.
 
-    Values are string arrays. The key list is discovered with one distinct-key
-    aggregation (its size follows the number of distinct keys, not records).
-    Typed clean columns are protected from the null rule.
+    Values are string arrays; ``ordinal`` and ``imdb_id`` are always kept and
+    ``alt_titles`` follows the same null rule. One aggregation gives every key
+    with its non-null count (its size follows the number of distinct keys, not
+    records); the keys that pass the rule become columns. Keys that differ only
+    by case get a trailing ``_`` so column names stay unique.
     """
     kept = kept_films(records)
-    keys = [r["key"] for r in kept.select(F.explode(F.map_keys("m")).alias("key")).distinct().orderBy("key").collect()]
-    seen: set[str] = set()
-    cols = [F.col("ordinal"), F.col("imdb_id"), F.col("alt_titles")]
-    protected = ["ordinal", "imdb_id"]
-    for k in keys:
+    entries = kept.select(F.explode("m").alias("key", "value")).select(
+        "key", (F.col("value.shape") != "null").cast("int").alias("filled")
+    )
+    extra = kept.select(F.lit("alt_titles").alias("key"), F.col("alt_titles").isNotNull().cast("int").alias("filled"))
+    rows_marker = kept.select(F.lit(None).cast("string").alias("key"), F.lit(0).alias("filled"))
+    stats = entries.unionByName(extra).unionByName(rows_marker).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("filled").alias("n_filled")
+    ).collect()
+    rows = next((r["n"] for r in stats if r["key"] is None), 0)
+    keep = sorted(r["key"] for r in stats if r["key"] is not None and rows - r["n_filled"] < max_null * rows)
+    names, seen = {}, {"ordinal", "imdb_id"}
+    for k in keep:
         name = k
-        while name.lower() in seen or name.lower() in {"ordinal", "imdb_id", "alt_titles"}:
+        while name.lower() in seen:
             name = name + "_"
         seen.add(name.lower())
-        cols.append(field_items(F.col("m"), k).alias(name))
-    wide = kept.select(*cols)
-    return drop_sparse_columns(wide, max_null, protect=protected)
+        names[k] = name
+    base = ["ordinal", "imdb_id"] + (["alt_titles"] if "alt_titles" in names else [])
+    return widen_records(kept, [k for k in keep if k != "alt_titles"], "m", keep=base, names=names)
 
 
 # ---------------------------------------------------------------- jobs over a table folder

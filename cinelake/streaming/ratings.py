@@ -114,39 +114,47 @@ def daily_rating_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str)
     )
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("userId", "movieId"), F.lit(CURRENT_RATINGS_BUCKETS))
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("userId", "movieId"), F.lit(buckets))
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def _latest(df: DataFrame, buckets: int = CURRENT_RATINGS_BUCKETS) -> DataFrame:
     """Latest rating per (user, film), hash-partitioned by bucket.
 
     Rows are exchanged once, on the bucket; the group-by on (bucket, user, film)
     reuses that partitioning, and each bucket is then written by a single task.
     """
-    by_bucket = df.withColumn("bucket", _bucket()).repartition(CURRENT_RATINGS_BUCKETS, "bucket")
+    by_bucket = df.withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket")
     g = by_bucket.groupBy("bucket", "userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("best"))
     return g.select(
         "userId", "movieId", F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp"), "bucket"
     )
 
 
-def merge_latest_batch(spark: SparkSession, batch: DataFrame, table_dir: str, staging_root: str, batch_id: int) -> None:
+def merge_latest_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_dir: str,
+    staging_root: str,
+    batch_id: int,
+    buckets: int = CURRENT_RATINGS_BUCKETS,
+) -> None:
     """Merge one batch into the current-ratings table, rewriting only the hash buckets it touches.
 
     A stored row is replaced only by a later rating (larger timestamp, or equal
     with a larger value), so applying a batch twice changes nothing. The merged
     buckets are staged in a folder named after the batch, then swapped in with
-    a dynamic partition overwrite.
+    a dynamic partition overwrite. ``buckets`` must stay fixed for a table: more
+    buckets mean smaller rewrites for small batches.
     """
-    incoming = _latest(batch.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull()))
+    incoming = _latest(batch.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull()), buckets)
     touched = incoming.select("bucket").distinct()
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
     if exists:
         current = spark.read.parquet(table_dir).join(touched, on="bucket", how="left_semi")
-        merged = _latest(current.drop("bucket").unionByName(incoming.drop("bucket")))
+        merged = _latest(current.drop("bucket").unionByName(incoming.drop("bucket")), buckets)
     else:
         merged = incoming
     staging = os.path.join(staging_root, f"batch={batch_id}")
@@ -161,12 +169,17 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, table_dir: str, st
 
 
 def merge_ratings_latest(
-    spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str, staging_root: str
+    spark: SparkSession,
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    staging_root: str,
+    buckets: int = CURRENT_RATINGS_BUCKETS,
 ) -> None:
     """Keep ``table_dir`` holding one current rating per (user, film) as rating files arrive."""
     _run(
         stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-            lambda batch, batch_id: merge_latest_batch(spark, batch, table_dir, staging_root, batch_id)
+            lambda batch, batch_id: merge_latest_batch(spark, batch, table_dir, staging_root, batch_id, buckets)
         )
     )
 

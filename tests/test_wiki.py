@@ -148,3 +148,23 @@ def test_head_tail_slice(spark):
 def test_dropped_duplicates_long_form(spark):
     got = {tuple(r) for r in W.dropped_duplicate_records(records(spark, FILMS)).collect()}
     assert got == {(None, 7, 8), ("tt0000001", 0, 5)}
+
+
+def test_widen_keeps_columns_under_the_null_rule(spark):
+    wide = W.widen_films(records(spark, FILMS))
+    assert set(wide.columns) == {
+        "ordinal", "imdb_id", "title", "Director", "imdb_link", "Budget", "Writer(s)", "Release date",
+        "Running time", "Language", "year", "alt_titles",
+    }
+    rows = {r["ordinal"]: r for r in wide.collect()}
+    assert rows[6]["Director"] == ["X", "Y"] and rows[1]["Director"] is None
+    sparse = W.widen_films(records(spark, FILMS), max_null=0.5)
+    assert "Budget" not in sparse.columns and "Director" in sparse.columns
+
+
+def test_widen_keeps_case_distinct_keys_apart(spark):
+    objs = [{"Director": "D", "imdb_link": LINK.format(i), "Tagline": "a", "tagline": "b"} for i in range(3)]
+    wide = W.widen_films(records(spark, objs))
+    assert {"Tagline", "tagline_"} <= set(wide.columns)
+    row = wide.orderBy("ordinal").first()
+    assert (row["Tagline"], row["tagline_"]) == (["a"], ["b"])

@@ -208,16 +208,6 @@ def is_decimal_text(col: Column) -> Column:
     return col.rlike(DECIMAL_TEXT_PATTERN)
 
 
-def strict_cast(col: Column, name: str, type_name: str, valid: Column, allow_null: bool = True) -> Column:
-    """Cast that fails the job on invalid text instead of producing NULL."""
-    value = col.try_cast(type_name)
-    bad = (col.isNotNull() & (~valid | value.isNull()))
-    if not allow_null:
-        bad = bad | col.isNull()
-    message = F.concat(F.lit(f"cannot cast {name} to {type_name}: "), F.coalesce(col, F.lit("NULL")))
-    return F.when(bad, F.raise_error(message).cast(type_name)).otherwise(value)
-
-
 def lenient_number(col: Column, default: float = 0.0) -> Column:
     """Cast to DOUBLE; anything that is not a number becomes ``default``."""
     return F.coalesce(col.try_cast("double"), F.lit(default))

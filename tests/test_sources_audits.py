@@ -94,3 +94,14 @@ def test_sparse_columns_and_profiles(spark):
     text = spark.createDataFrame([("",), ("  ",), (None,), ("x",)], "c STRING")
     m = missing_counts(text).first()
     assert (m["rows"], m["n_missing"], m["n_blank"]) == (4, 2, 2)
+
+
+def test_nested_columns_become_json_for_jdbc(spark):
+    from cinelake.sources.sinks import jdbc_target, nested_as_json
+
+    df = spark.createDataFrame([(1, ["a", "b"], {"k": ["v"]})], "id INT, arr ARRAY<STRING>, m MAP<STRING, ARRAY<STRING>>")
+    out = nested_as_json(df)
+    assert dict(out.dtypes) == {"id": "int", "arr": "string", "m": "string"}
+    assert out.first()["arr"] == '["a","b"]' and out.first()["m"] == '{"k":["v"]}'
+    t = jdbc_target("jdbc:example://db", "movies", batchsize="10000", numPartitions="8")
+    assert t.format == "jdbc" and t.options["dbtable"] == "movies" and t.options["numPartitions"] == "8"

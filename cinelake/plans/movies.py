@@ -341,6 +341,17 @@ def revenue_pair_density_job(spark: SparkSession, root: str) -> DataFrame:
     return pair_density(pairs, F.col("box_office"), F.col("revenue"), 10_000_000)
 
 
+def release_year_density(pairs: DataFrame) -> DataFrame:
+    """Matched pairs counted by (infobox release year, catalog release year); NULL dates form their own bins."""
+    return pairs.groupBy(
+        F.year("release_date_wiki").alias("wiki_year"), F.year("release_date_kaggle").alias("catalog_year")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def release_year_pair_density_job(spark: SparkSession, root: str) -> DataFrame:
+    return release_year_density(_pairs(spark, root))
+
+
 def reconcile_fill_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return fill_counts(plausible_pairs(_pairs(spark, root)))
 

@@ -129,3 +129,13 @@ def test_constant_columns(spark):
 
     assert sorted(r["column"] for r in constant_columns(df).collect()) == ["allnull", "arr", "same"]
     assert constant_columns(df.filter("false")).count() == 0
+
+
+def test_release_year_density_counts_every_pair(spark, data_root):
+    import os
+
+    root = os.path.join(data_root, "sf0.01")
+    pairs = M._pairs(spark, root)
+    dens = M.release_year_density(pairs).collect()
+    assert sum(r["n"] for r in dens) == pairs.count()
+    assert len({(r["wiki_year"], r["catalog_year"]) for r in dens}) == len(dens)

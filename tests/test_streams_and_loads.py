@@ -229,3 +229,22 @@ def test_raw_file_load_matches_table_load(spark, scratch, data_root):
     tab = dict(L.run_load_job(spark, tables, os.path.join(scratch, "out2"), os.path.join(scratch, "arch2")).collect())
     assert raw == tab
     assert sorted(os.listdir(os.path.join(scratch, "arch"))) == sorted(L.RAW_INPUT_FILES)
+
+
+def test_ingest_csv_rating_files(spark, scratch):
+    from cinelake.streaming.ratings import ingest_ratings_once
+
+    incoming = os.path.join(scratch, "csv")
+    os.makedirs(incoming)
+    for i, rows in enumerate(FILES):
+        with open(os.path.join(incoming, f"ratings_{i}.csv"), "w") as f:
+            f.write("userId,movieId,rating,timestamp\n")
+            for r in rows:
+                f.write(",".join("" if v is None else str(v) for v in r) + "\n")
+    table = os.path.join(scratch, "ratings")
+    stream = ratings_stream(spark, incoming, fmt="csv", max_files_per_trigger=1)
+    ingest_ratings_once(stream, table, os.path.join(scratch, "ck"))
+    ingest_ratings_once(ratings_stream(spark, incoming, fmt="csv"), table, os.path.join(scratch, "ck"))
+    got = spark.read.parquet(table)
+    assert got.count() == len(all_rows())
+    assert got.filter("movieId IS NULL").count() == 1 and got.filter("rating IS NULL").count() == 1

@@ -1,8 +1,11 @@
 """Typing free text: ids, money, dates and durations as built-in Spark expressions.
 
-Each function takes a text column and returns a typed column; nothing leaves the
-JVM. Java regular expressions differ from other dialects in two ways that matter
-here, so every pattern carries flags:
+The text parsers are SQL expression templates (``*_sql``) over a text
+expression, usually a column name, wrapped as Columns with ``F.expr``: one call
+builds the whole expression, and each intermediate value is bound once with a
+one-element ``transform`` so no regular expression runs twice. Nothing leaves
+the JVM. Java regular expressions differ from other dialects in two ways that
+matter here, so every pattern carries flags:
 
 - ``(?U)`` makes ``\\s`` match Unicode spaces such as U+00A0 (no-break space).
 - ``(?d)`` makes ``.`` stop only at ``\\n``, as in most scripting dialects.
@@ -71,7 +74,7 @@ def extract_imdb_id(text: Column) -> Column:
 
 def collapse_money_range_sql(text: str) -> str:
     """Replace ``$`` through the last qualifying dash with ``$``, keeping a range's upper bound."""
-    return f"regexp_replace({text}, {_lit(MONEY_RANGE_PATTERN)}, {_lit(chr(92) + '$')})"
+    return f"regexp_replace({text}, {_lit(MONEY_RANGE_PATTERN)}, {_lit(r'\$')})"
 
 
 def strip_citations_sql(text: str) -> str:

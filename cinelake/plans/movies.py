@@ -186,6 +186,7 @@ def director_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def match_listing(pairs: DataFrame) -> DataFrame:
+    """Matched pairs by id, with both titles and both release dates side by side for review."""
     return pairs.select(
         "imdb_id", "ordinal", "kaggle_id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"
     )
@@ -224,6 +225,7 @@ def source_disagreement_counts(pairs: DataFrame) -> DataFrame:
 
 
 def title_differences(pairs: DataFrame) -> DataFrame:
+    """Matched pairs whose two titles differ (a NULL title differs from any title)."""
     return pairs.filter(differs(F.col("title_wiki"), F.col("title_kaggle"))).select(
         "imdb_id", "ordinal", "kaggle_id", "title_wiki", "title_kaggle"
     )

@@ -45,10 +45,12 @@ def counts_long(ratings: DataFrame) -> DataFrame:
 
 
 def summary(ratings: DataFrame) -> DataFrame:
+    """Count, mean, standard deviation, min, quartiles and max of the rating values."""
     return describe_numeric(ratings, "rating")
 
 
 def value_histogram(spark: SparkSession, ratings: DataFrame) -> DataFrame:
+    """Rating values counted in ten equal-width bins between the smallest and largest value."""
     return histogram(spark, ratings, "rating", 10)
 
 
@@ -81,6 +83,7 @@ def most_rated(ratings: DataFrame, k: int = TOP_FILMS) -> DataFrame:
 
 
 def film_stats(ratings: DataFrame) -> DataFrame:
+    """Per film: ratings, distinct raters, mean rating, first and last rating time."""
     src = ratings.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
     return src.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -92,6 +95,7 @@ def film_stats(ratings: DataFrame) -> DataFrame:
 
 
 def user_profile(ratings: DataFrame) -> DataFrame:
+    """Per user: ratings, distinct films, mean rating, first and last rating time, days active."""
     src = ratings.filter(F.col("rating").isNotNull())
     g = src.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -109,6 +113,7 @@ def user_profile(ratings: DataFrame) -> DataFrame:
 
 
 def by_month(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar month: ratings, distinct users, distinct films and mean rating."""
     src = ratings.filter(F.col("rating").isNotNull())
     return src.groupBy(utc_month(F.col("timestamp")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -119,6 +124,7 @@ def by_month(ratings: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(ratings: DataFrame) -> DataFrame:
+    """Rating rows repeated exactly (same user, film, value and time), with how often each occurs."""
     return exact_duplicates(ratings, ["userId", "movieId", "rating", "timestamp"])
 
 
@@ -136,6 +142,7 @@ def latest_per_user_film(ratings: DataFrame) -> DataFrame:
 
 
 def approx_raters_per_film(ratings: DataFrame) -> DataFrame:
+    """Estimated distinct raters per film (HyperLogLog++, fixed-size state per film)."""
     src = ratings.filter(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
     return src.groupBy("movieId").agg(
         F.approx_count_distinct("userId", APPROX_RSD).cast("double").alias("n_users_est")
@@ -143,6 +150,7 @@ def approx_raters_per_film(ratings: DataFrame) -> DataFrame:
 
 
 def approx_users_by_month(ratings: DataFrame) -> DataFrame:
+    """Estimated distinct users per UTC month (HyperLogLog++, fixed-size state per month)."""
     return ratings.groupBy(utc_month(F.col("timestamp")).alias("month")).agg(
         F.approx_count_distinct("userId", APPROX_RSD).cast("double").alias("n_users_est")
     )

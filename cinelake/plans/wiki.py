@@ -348,6 +348,7 @@ def text_fields(records: DataFrame) -> DataFrame:
 
 
 def budgets(records: DataFrame) -> DataFrame:
+    """Each kept film's budget text and its amount in dollars (citation marks removed first)."""
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Budget").alias("budget_text"))
     return kept.filter(F.col("budget_text").isNotNull()).withColumn(
         "budget", parse_money("budget_text", strip_citation_marks=True)
@@ -355,6 +356,7 @@ def budgets(records: DataFrame) -> DataFrame:
 
 
 def box_office(records: DataFrame) -> DataFrame:
+    """Each kept film's box-office text and its amount in dollars."""
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Box office").alias("box_office_text"))
     return kept.filter(F.col("box_office_text").isNotNull()).withColumn(
         "box_office", parse_money("box_office_text")
@@ -362,6 +364,7 @@ def box_office(records: DataFrame) -> DataFrame:
 
 
 def release_dates(records: DataFrame) -> DataFrame:
+    """Each kept film's release text and the date of its leftmost recognised form."""
     kept = kept_films(records).select("ordinal", "imdb_id", field_text(F.col("m"), "Release date").alias("release_text"))
     return kept.filter(F.col("release_text").isNotNull()).withColumn(
         "release_date", parse_release_date("release_text")
@@ -369,6 +372,7 @@ def release_dates(records: DataFrame) -> DataFrame:
 
 
 def running_times(records: DataFrame) -> DataFrame:
+    """Each kept film's running-time text and its length in minutes (0 when no form matches)."""
     kept = kept_films(records).select(
         "ordinal", "imdb_id", field_text(F.col("m"), "Running time").alias("running_time_text")
     )

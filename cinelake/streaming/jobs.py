@@ -30,6 +30,7 @@ def ratings_table_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_rating_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ratings files into running per (film, rating value) counts; return the counts table."""
     run = new_run_dir(spark, "rating_counts")
     table = os.path.join(run, "rating_counts")
     running_rating_counts(ratings_table_stream(spark, root), table, os.path.join(run, "checkpoint"))
@@ -37,6 +38,7 @@ def streaming_rating_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_rating_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ratings files into per-day counts that late rows still update; return the table."""
     run = new_run_dir(spark, "daily_rating_counts")
     table = os.path.join(run, "daily_rating_counts")
     daily_rating_counts(ratings_table_stream(spark, root), table, os.path.join(run, "checkpoint"))
@@ -44,6 +46,7 @@ def daily_rating_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_ratings_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ratings files into a current-ratings table upserted by (user, film); return it."""
     run = new_run_dir(spark, "current_ratings")
     table = os.path.join(run, "current_ratings")
     merge_ratings_latest(

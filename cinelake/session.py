@@ -13,6 +13,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes of ratings).
+# Shuffles start wide (50,000 partitions of 256 MB hold a 12 TB shuffle; raise it
+# with the largest shuffle) and adaptive execution coalesces the smaller ones, so
+# one setting fits every job. Hot keys of a join are split once a partition is 5x
+# the median and over 512 MB. A join side is broadcast only when its measured size
+# at run time is under 64 MB. Scan splits stay at 256 MB.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "50000",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Set :data:`CLUSTER_CONF` (updated with ``overrides``) on a running session."""
+    for key, value in {**CLUSTER_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A ``local[cores]`` session with adaptive execution and the web UI off."""
     b = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.languages import fit_language_model, language_of
+from cinelake.llm.near_duplicates import near_duplicates
 from cinelake.llm.tables import corpus_table
 
 
@@ -19,3 +20,8 @@ def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document; the one with the smallest id of each class is kept."""
+    return near_duplicates(corpus_table(spark, root, "documents"))

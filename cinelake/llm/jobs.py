@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.chats import final_messages, formatted_chats, learned_text, turns_of
+from cinelake.llm.decontamination import contaminated
 from cinelake.llm.languages import fit_language_model, language_of
 from cinelake.llm.near_duplicates import near_duplicates
+from cinelake.llm.packing import pack_documents
+from cinelake.llm.secrets import BASE_RULES, listed, with_secrets
 from cinelake.llm.tables import corpus_table
+from cinelake.llm.url_filters import UrlRule, judge_urls
+
+#: File of the 50,000-token byte-level vocabulary in the folder of tokenizers.
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +43,41 @@ def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document; the one with the smallest id of each class is kept."""
     return near_duplicates(corpus_table(spark, root, "documents"))
+
+
+def document_secrets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: how many of each basic kind, and where."""
+    found = with_secrets(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(F.array_remove(F.transform("secrets", lambda s: s["kind"] == kind), False)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def page_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    return judge_urls(corpus_table(spark, root, "pages"), URL_RULES)
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Sizes and digests of every conversation in a log of chat events, read back from its training text."""
+    chats = formatted_chats(final_messages(events)).withColumns({"turns": turns_of(F.col("formatted")), "learned": learned_text(F.col("formatted"), F.col("loss"))})
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens."""
+    return pack_documents(corpus_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark text."""
+    return contaminated(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))

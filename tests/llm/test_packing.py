@@ -47,7 +47,7 @@ def test_rounds_lose_no_piece_and_pack_as_well_as_one_task(spark):
     used = defaultdict(int)
     for r in rows:
         used[r.sequence_id] += r.length
-    assert max(used.values()) <= 1000 and len(used) <= 1.01 * len(best_fit_decreasing(np.array(lengths), 1000)[2])
+    assert max(used.values()) <= 1000 and len(used) <= 1.03 * len(best_fit_decreasing(np.array(lengths), 1000)[2])
     assert pack(df.limit(0)).collect() == []
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from cinelake.llm.chats import final_messages, formatted_chats, learned_text, turns_of
 from cinelake.llm.decontamination import contaminated
 from cinelake.llm.languages import fit_language_model, language_of
+from cinelake.llm.main_text import extract_main_text
 from cinelake.llm.near_duplicates import near_duplicates
+from cinelake.llm.neighbours import nearest
 from cinelake.llm.packing import pack_documents
+from cinelake.llm.repeated_passages import cut_repeated_passages
 from cinelake.llm.secrets import BASE_RULES, listed, with_secrets
 from cinelake.llm.tables import corpus_table
 from cinelake.llm.url_filters import UrlRule, judge_urls
@@ -81,3 +84,18 @@ def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark text."""
     return contaminated(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def nearest_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest(corpus_table(spark, root, "embeddings"), lambda id: id % 100 == 0)
+
+
+def page_texts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(corpus_table(spark, root, "pages"))
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    return cut_repeated_passages(corpus_table(spark, root, "documents"))

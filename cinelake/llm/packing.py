@@ -2,8 +2,8 @@
 
 Every task packs its share of the documents best-fit decreasing and computes a lower
 bound from dual feasible functions. Where the number of sequences meets the bound, the
-packing is proven to be the best; the other tasks put their documents together, deal
-them out anew and pack again.
+packing is proven to be the best; the other tasks put the documents of their emptier
+sequences together, deal them out anew and pack again.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 TASK_PIECES = 200_000
 #: After so many rounds a packing stands without proof.
 MAX_ROUNDS = 4
+#: Sequences with no larger share of free places stay as they are while others are packed again.
+FULL_ENOUGH = 0.01
 SLICE_BYTES = 16 << 20
 
 #: How the vocabulary's tokenizer splits texts before it merges bytes.
@@ -175,7 +177,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
             bins, offsets, free = best_fit_decreasing(lengths, capacity)
             proven = last or len(free) == fewest_bins(lengths, capacity)
             sequence = (turn << 56) + (TaskContext.get().partitionId() << 32) + bins
-            for name, column in (("sequence_id", sequence), ("offset", offsets), ("settled", np.full(len(bins), proven))):
+            for name, column in (("sequence_id", sequence), ("offset", offsets), ("settled", proven | (free[bins] <= capacity * FULL_ENOUGH))):
                 table = table.append_column(name, pa.array(column))
             yield from table.to_batches(max_chunksize=50_000)
 

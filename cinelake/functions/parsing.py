@@ -197,8 +197,8 @@ def epoch_to_utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
 
 
-INTEGER_TEXT_PATTERN = r"^[+-]?\d+$"
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_TEXT_PATTERN = r"^[+-]?\d+\z"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def is_integer_text(col: Column) -> Column:

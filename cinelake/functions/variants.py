@@ -19,8 +19,15 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_record(col: Column | str) -> Column:
-    """Parse JSON object text into ``MAP<STRING, VARIANT>``; fail on anything else."""
-    return F.from_json(col, RECORD_MAP_TYPE, {"mode": "FAILFAST"})
+    """Parse JSON object text into ``MAP<STRING, VARIANT>``; fail on anything else.
+
+    The parser itself takes blank text for NULL and stops after the first value, so the
+    text must also be the one element of a JSON array.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text.isNull())
+    parsed = F.from_json(text, RECORD_MAP_TYPE, {"mode": "FAILFAST"})
+    return F.when(single, parsed).otherwise(F.raise_error(F.lit("record is not a JSON object")).cast(RECORD_MAP_TYPE))
 
 
 def kind_of(v: Column, t: Column) -> Column:

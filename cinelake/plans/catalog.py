@@ -29,7 +29,7 @@ CLEAN_CATALOG_COLUMNS = [
 ]
 
 ADULT_VALUES = ("True", "False")
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _typed(name: str, type_name: str) -> Column:
@@ -47,16 +47,25 @@ def _typed(name: str, type_name: str) -> Column:
     return c.try_cast(type_name.lower())
 
 
+def _fits_bigint(col: Column) -> Column:
+    """Integer text within the range of BIGINT; NULL for NULL."""
+    return is_integer_text(col) & col.try_cast("bigint").isNotNull()
+
+
+def _fits_double(col: Column) -> Column:
+    return is_decimal_text(col) & col.try_cast("double").isNotNull()
+
+
 def strict_load_failure(df: DataFrame) -> Column:
     """Why a kept row would make the strict load fail (bad id, NULL or bad budget, bad popularity), else NULL."""
     idc, budget, pop = F.col("id"), F.col("budget"), F.col("popularity")
     return (
-        F.when(idc.isNotNull() & ~(is_integer_text(idc) & idc.try_cast("bigint").isNotNull()),
+        F.when(idc.isNotNull() & ~_fits_bigint(idc),
                F.concat(F.lit("cannot cast id to bigint: "), idc))
         .when(budget.isNull(), F.lit("cannot cast budget to bigint: NULL"))
-        .when(~(is_integer_text(budget) & budget.try_cast("bigint").isNotNull()),
+        .when(~_fits_bigint(budget),
               F.concat(F.lit("cannot cast budget to bigint: "), budget))
-        .when(pop.isNotNull() & ~(is_decimal_text(pop) & pop.try_cast("double").isNotNull()),
+        .when(pop.isNotNull() & ~_fits_double(pop),
               F.concat(F.lit("cannot cast popularity to double: "), pop))
     )
 
@@ -113,15 +122,15 @@ def cast_failures(catalog: DataFrame) -> DataFrame:
     checks = F.array(
         F.struct(
             F.lit("id").alias("column"), F.col("id").alias("value"),
-            (F.col("id").isNotNull() & ~is_integer_text(F.col("id"))).alias("bad"),
+            (F.col("id").isNotNull() & ~_fits_bigint(F.col("id"))).alias("bad"),
         ),
         F.struct(
             F.lit("budget").alias("column"), F.col("budget").alias("value"),
-            (F.col("budget").isNull() | ~is_integer_text(F.col("budget"))).alias("bad"),
+            (F.col("budget").isNull() | ~_fits_bigint(F.col("budget"))).alias("bad"),
         ),
         F.struct(
             F.lit("popularity").alias("column"), F.col("popularity").alias("value"),
-            (F.col("popularity").isNotNull() & ~is_decimal_text(F.col("popularity"))).alias("bad"),
+            (F.col("popularity").isNotNull() & ~_fits_double(F.col("popularity"))).alias("bad"),
         ),
     )
     long = kept.select("id", "imdb_id", F.inline(F.filter(checks, lambda c: c["bad"])))
@@ -134,12 +143,11 @@ QUARANTINE_REASONS = ["bad_flag", "bad_id", "bad_budget", "bad_popularity", "bad
 def quarantine_reason(df: DataFrame) -> Column:
     """The first failing check of a raw catalog row, or NULL when the row can be typed."""
     adult, idc, budget, pop, date = (F.col(c) for c in ["adult", "id", "budget", "popularity", "release_date"])
-    signed_int = r"^-?\d+$"
     return (
         F.when(~F.coalesce(adult.isin(*ADULT_VALUES), F.lit(False)), F.lit("bad_flag"))
-        .when(~F.coalesce(idc.rlike(signed_int), F.lit(False)), F.lit("bad_id"))
-        .when(~F.coalesce(budget.rlike(signed_int), F.lit(False)), F.lit("bad_budget"))
-        .when(~F.coalesce(is_decimal_text(pop), F.lit(False)), F.lit("bad_popularity"))
+        .when(~F.coalesce(_fits_bigint(idc) & ~idc.startswith("+"), F.lit(False)), F.lit("bad_id"))
+        .when(~F.coalesce(_fits_bigint(budget) & ~budget.startswith("+"), F.lit(False)), F.lit("bad_budget"))
+        .when(~F.coalesce(_fits_double(pop), F.lit(False)), F.lit("bad_popularity"))
         .when(
             date.isNotNull() & (~date.rlike(ISO_DATE_PATTERN) | F.try_to_date(date, "yyyy-MM-dd").isNull()),
             F.lit("bad_date"),

@@ -115,12 +115,13 @@ def user_profile(ratings: DataFrame) -> DataFrame:
 def by_month(ratings: DataFrame) -> DataFrame:
     """Per UTC calendar month: ratings, distinct users, distinct films and mean rating."""
     src = ratings.filter(F.col("rating").isNotNull())
-    return src.groupBy(utc_month(F.col("timestamp")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("userId").alias("n_users"),
-        F.count_distinct("movieId").alias("n_films"),
-        F.avg("rating").alias("mean_rating"),
-    )
+    src = src.select(utc_month(F.col("timestamp")).alias("month"), "userId", "movieId", "rating")
+    # One pass per distinct count: both in one aggregation would repeat every rating row.
+    users = src.groupBy("month", "userId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    users = users.groupBy("month").agg(F.sum("n").alias("n_ratings"), F.count("userId").alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+    films = src.select("month", "movieId").distinct().groupBy("month").agg(F.count("movieId").alias("n_films"))
+    joined = users.alias("u").join(films.alias("f"), F.expr("u.month <=> f.month"))
+    return joined.select("u.month", "n_ratings", "n_users", "n_films", "mean_rating")
 
 
 def duplicate_rows(ratings: DataFrame) -> DataFrame:

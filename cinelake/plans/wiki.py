@@ -386,7 +386,7 @@ def _ci(p: str) -> str:
 
 
 def money_coverage(records: DataFrame) -> DataFrame:
-    """Per money field: texts matching the scaled form, the grouped form, both, neither."""
+    """Per money field, one row even without texts: those matching the scaled form, the grouped form, both, neither."""
     kept = kept_films(records)
     long = kept.select(
         F.inline(
@@ -395,11 +395,11 @@ def money_coverage(records: DataFrame) -> DataFrame:
                 F.struct(F.lit("Box office").alias("field"), field_text(F.col("m"), "Box office").alias("text")),
             )
         )
-    ).filter(F.col("text").isNotNull())
+    )
     scaled = F.col("text").rlike(_ci(MONEY_SCALED_PATTERN))
     grouped = F.col("text").rlike(_ci(MONEY_GROUPED_PATTERN))
     return long.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n_values"),
+        F.count("text").alias("n_values"),
         F.count_if(scaled).alias("n_scaled"),
         F.count_if(grouped).alias("n_grouped"),
         F.count_if(scaled & grouped).alias("n_both"),
@@ -474,9 +474,8 @@ def widen_films(records: DataFrame, max_null: float = 0.9) -> DataFrame:
     """One column per key of the kept film records (absent keys NULL), sparse columns dropped.
 
     Values are string arrays; ``ordinal`` and ``imdb_id`` are always kept and
-    ``alt_titles`` follows the same null rule. One aggregation gives every key
-    with its non-null count (its size follows the number of distinct keys, not
-    records); the keys that pass the rule become columns. Keys that differ only
+    ``alt_titles`` follows the same null rule. Only keys that pass the rule reach
+    the driver; each fills a tenth of the records, so they are few. Keys that differ only
     by case get a trailing ``_`` so column names stay unique.
     """
     kept = kept_films(records)
@@ -484,12 +483,9 @@ def widen_films(records: DataFrame, max_null: float = 0.9) -> DataFrame:
         "key", (F.col("value.shape") != "null").cast("int").alias("filled")
     )
     extra = kept.select(F.lit("alt_titles").alias("key"), F.col("alt_titles").isNotNull().cast("int").alias("filled"))
-    rows_marker = kept.select(F.lit(None).cast("string").alias("key"), F.lit(0).alias("filled"))
-    stats = entries.unionByName(extra).unionByName(rows_marker).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("filled").alias("n_filled")
-    ).collect()
-    rows = next((r["n"] for r in stats if r["key"] is None), 0)
-    keep = sorted(r["key"] for r in stats if r["key"] is not None and rows - r["n_filled"] < max_null * rows)
+    rows = kept.count()
+    filled = entries.unionByName(extra).groupBy("key").agg(F.sum("filled").alias("n_filled"))
+    keep = sorted(r["key"] for r in filled.where(rows - F.col("n_filled") < max_null * rows).select("key").collect())
     names, seen = {}, {"ordinal", "imdb_id"}
     for k in keep:
         name = k

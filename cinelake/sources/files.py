@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.sources.tables import CATALOG_SCHEMA, RATINGS_SCHEMA
@@ -32,21 +32,30 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines files, one object per line, keeping file order.
+    """Read JSON Lines files, one object per line: ``file, block, ordinal, record``; blank lines are skipped.
 
-    Splittable, so large inputs are read in parallel. The ordinal packs the
-    file, the split start and the row's position within the split, all
-    increasing in file order.
+    Splittable, so large inputs are read in parallel. ``block`` is where a row's split
+    starts in its file, and ``ordinal`` grows within the split.
     """
     df = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("ordinal"),
         F.col("value").alias("record"),
     )
-    return df.filter(F.trim("record") != "").select(
-        F.struct("_file", "_block", "_row").alias("ordinal"), "record"
-    )
+    return df.filter(F.trim("record") != "")
+
+
+def numbered_records(records: DataFrame) -> DataFrame:
+    """``ordinal, record`` with one BIGINT order over all files, by file name and then by position.
+
+    Splits are numbered in order; there is a row for each split here, not for each record.
+    """
+    if "block" not in records.columns:
+        records = records.withColumn("block", F.lit(0).cast("bigint"))
+    splits = records.select("file", "block").distinct().withColumn("split", F.row_number().over(Window.orderBy("file", "block")) - 1)
+    joined = records.join(splits, ["file", "block"])
+    return joined.select((F.shiftleft(F.col("split").cast("bigint"), 33) + F.col("ordinal")).alias("ordinal"), "record")
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.session import new_run_dir
+from cinelake.sources.sinks import archive_paths
+from cinelake.sources.tables import RATINGS_SCHEMA
 from cinelake.streaming.ratings import (
     daily_rating_counts,
     ingest_ratings_once,
@@ -58,10 +60,13 @@ def merge_ratings_latest_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_ratings_folder(spark: SparkSession, incoming: str, run: str | None = None) -> DataFrame:
     """Load every Parquet ratings file arriving in ``incoming`` once into a ratings table.
 
-    Loaded files are moved to ``<run>/archive``. Returns the ratings table.
+    Once all are loaded, the files are moved to ``<run>/archive``. One that arrives meanwhile
+    is archived by the next run, whether this one has loaded it or not. Returns the ratings table.
     """
     run = run or new_run_dir(spark, "ingest_ratings")
     table = os.path.join(run, "ratings")
-    stream = ratings_stream(spark, incoming, archive_dir=os.path.join(run, "archive"))
-    ingest_ratings_once(stream, table, os.path.join(run, "checkpoint"))
+    jvm = spark.sparkContext._jvm
+    there = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in spark.read.schema(RATINGS_SCHEMA).parquet(incoming).inputFiles()]
+    ingest_ratings_once(ratings_stream(spark, incoming), table, os.path.join(run, "checkpoint"))
+    archive_paths(spark, there, os.path.join(run, "archive"))
     return spark.read.parquet(table)

@@ -30,22 +30,15 @@ def ratings_stream(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Rating files under ``source_dir`` as a stream (declared schema, no inference).
-
-    With ``archive_dir``, each file is moved there once its batch is committed
-    (never deleted).
-    """
-    r = spark.readStream.schema(RATINGS_SCHEMA).format(fmt)
+    """Rating files under ``source_dir`` as a stream (declared schema, no inference), however old a file is."""
+    r = spark.readStream.schema(RATINGS_SCHEMA).format(fmt).option("maxFileAge", "36500d")
     if fmt == "csv":
         r = r.option("header", True)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    if archive_dir:
-        r = r.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return r.load(source_dir)
 
 
@@ -119,16 +112,9 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _latest(df: DataFrame, buckets: int = CURRENT_RATINGS_BUCKETS) -> DataFrame:
-    """Latest rating per (user, film), hash-partitioned by bucket.
-
-    Rows are exchanged once, on the bucket; the group-by on (bucket, user, film)
-    reuses that partitioning, and each bucket is then written by a single task.
-    """
-    by_bucket = df.withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket")
-    g = by_bucket.groupBy("bucket", "userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("best"))
-    return g.select(
-        "userId", "movieId", F.col("best.rating").alias("rating"), F.col("best.timestamp").alias("timestamp"), "bucket"
-    )
+    """Latest rating per (user, film), with its bucket; rows are reduced before they are exchanged."""
+    g = df.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("best"))
+    return g.select("userId", "movieId", "best.rating", "best.timestamp", _bucket(buckets).alias("bucket"))
 
 
 def merge_latest_batch(
@@ -158,7 +144,8 @@ def merge_latest_batch(
     else:
         merged = incoming
     staging = os.path.join(staging_root, f"batch={batch_id}")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    # Tasks follow the data: a large bucket is written by several, small ones share one.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

@@ -52,7 +52,8 @@ def test_ingest_once_loads_each_file_once_and_archives(spark, scratch):
     assert out.count() == len(all_rows())
     assert out.schema["timestamp"].dataType.simpleString() == "timestamp"
     archived = [f for _, _, fs in os.walk(os.path.join(run, "archive")) for f in fs if f.endswith(".parquet")]
-    assert len(archived) >= 2
+    assert len(archived) == 3
+    assert not [f for _, _, fs in os.walk(incoming) for f in fs if f.endswith(".parquet")]
 
 
 def test_streaming_counts_equal_batch_counts(spark, scratch):
@@ -157,7 +158,12 @@ def test_run_load_job_refuses_and_archives(spark, scratch, data_root):
     assert report["ratings"] == spark.read.parquet(table_path(root, "user_ratings")).count()
     assert report["movies"] == report["movies_with_ratings"]
     assert not os.path.exists(table_path(incoming, "wiki_records"))
-    assert os.path.exists(os.path.join(scratch, "archive", "wiki_records.parquet"))
+    for name in L.INPUT_TABLES:
+        spark.read.parquet(table_path(root, name)).write.parquet(table_path(incoming, name))
+    L.run_load_job(spark, incoming, os.path.join(scratch, "out"), os.path.join(scratch, "archive"))
+    runs = os.listdir(os.path.join(scratch, "archive"))
+    assert len(runs) == 2
+    assert all(sorted(os.listdir(os.path.join(scratch, "archive", r))) == sorted(f"{n}.parquet" for n in L.INPUT_TABLES) for r in runs)
 
 
 def test_refresh_snapshot_applies_ready_and_retries(spark, scratch, data_root):
@@ -228,7 +234,8 @@ def test_raw_file_load_matches_table_load(spark, scratch, data_root):
         spark.read.parquet(table_path(root, name)).write.parquet(table_path(tables, name))
     tab = dict(L.run_load_job(spark, tables, os.path.join(scratch, "out2"), os.path.join(scratch, "arch2")).collect())
     assert raw == tab
-    assert sorted(os.listdir(os.path.join(scratch, "arch"))) == sorted(L.RAW_INPUT_FILES)
+    (run,) = os.listdir(os.path.join(scratch, "arch"))
+    assert sorted(os.listdir(os.path.join(scratch, "arch", run))) == sorted(L.RAW_INPUT_FILES)
 
 
 def test_ingest_csv_rating_files(spark, scratch):
@@ -248,3 +255,89 @@ def test_ingest_csv_rating_files(spark, scratch):
     got = spark.read.parquet(table)
     assert got.count() == len(all_rows())
     assert got.filter("movieId IS NULL").count() == 1 and got.filter("rating IS NULL").count() == 1
+
+
+def test_snapshot_rebuilds_in_order_and_keeps_the_newest(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from cinelake.streaming import snapshot
+
+    schema = "file_id BIGINT, delivery_id BIGINT, kind STRING, path STRING, arrived_at TIMESTAMP, n_bytes BIGINT"
+    manifest = os.path.join(scratch, "manifest")
+    rebuilt = []
+
+    def arrive(part, deliveries):
+        rows = [(0, d, kind, "p", dt.datetime(2021, 1, day), 1) for d, day in deliveries for kind in ("wiki", "catalog", "ratings")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(manifest, part))
+
+    def run(broken=None):
+        def load(session, delivery_id):
+            if delivery_id == broken:
+                raise RuntimeError("delivery unreadable")
+            return delivery_id
+
+        dirs = [os.path.join(scratch, d) for d in ("tables", "status", "ck")]
+        return {r.delivery_id: r.status for r in refresh_snapshot(spark, manifest_stream(spark, manifest + "/*"), load, *dirs).collect()}
+
+    monkeypatch.setattr(snapshot, "rebuild_targets", lambda spark, inputs, targets_dir: rebuilt.append(inputs))
+    arrive("a", [(5, 9), (3, 5), (4, 7)])
+    with pytest.raises(Exception):
+        run(broken=4)
+    assert rebuilt == [3]
+    left = {r.delivery_id: r.status for r in snapshot.current_status(spark, os.path.join(scratch, "status")).collect()}
+    assert left == {3: "applied", 4: "pending", 5: "pending"}
+    assert run() == {3: "applied", 4: "applied", 5: "applied"} and rebuilt == [3, 4, 5]
+    arrive("b", [(2, 6)])
+    assert run() == {2: "applied", 3: "applied", 4: "applied", 5: "applied"} and rebuilt == [3, 4, 5]
+
+
+def test_failed_merge_swap_keeps_the_table(spark, scratch):
+    from cinelake.sources.sinks import _swap_in
+
+    t = parquet_target(os.path.join(scratch, "t"))
+    write_replace(spark.createDataFrame([(1, "a")], "k INT, v STRING"), t)
+    with pytest.raises(Exception):
+        _swap_in(spark, os.path.join(scratch, "missing"), t.location)
+    assert spark.read.parquet(t.location).count() == 1
+
+
+@pytest.mark.parametrize("lines", [False, True])
+def test_raw_files_that_share_a_film_give_it_once(spark, scratch, lines):
+    import json
+
+    import small_films
+    from cinelake.plans.wiki import clean_wiki
+    from cinelake.sources.files import numbered_records, read_json_array_records, read_json_lines_records
+
+    for name, records in (("a", small_films.RECORDS[:3]), ("b", small_films.RECORDS[:5])):
+        with open(os.path.join(scratch, f"{name}.json"), "w") as f:
+            f.write("\n".join(map(json.dumps, records)) if lines else json.dumps(records))
+    read = read_json_lines_records if lines else read_json_array_records
+    numbered = numbered_records(read(spark, os.path.join(scratch, "*.json")))
+    assert numbered.select("ordinal").distinct().count() == 8
+    assert sorted(r.imdb_id for r in clean_wiki(numbered).collect()) == [f"tt000000{n}" for n in (1, 2, 3, 4, 6)]
+
+
+def test_merge_tasks_follow_the_data(spark, scratch):
+    from cinelake.streaming.ratings import _latest
+
+    plan = _latest(spark.range(5).selectExpr("id userId", "id movieId", "1.0D rating", "id timestamp")).hint("rebalance", "bucket")._jdf.queryExecution().toString()
+    assert "REBALANCE" in plan.upper() and "REPARTITION_BY_NUM" not in plan
+
+
+def test_hot_film_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from cinelake.plans.model import with_film_bias
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for key, value in zip(before, ("-1", "false", "16")):
+            spark.conf.set(key, value)
+        ratings = spark.range(8000).selectExpr("id userId", "7L movieId")
+        joined = with_film_bias(ratings, spark.createDataFrame([(7, 0.5)], "movieId long, b_film double"), "left")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and len(sizes) >= 8 and max(sizes) < 2500
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -151,10 +151,6 @@ def date_of_match_sql(match: str) -> str:
     return _bind(_bind(match, "x", parts), "p", body)
 
 
-def date_of_match(match: str) -> Column:
-    return F.expr(date_of_match_sql(match))
-
-
 def parse_release_date(text: str) -> Column:
     """Release text (a SQL expression) to DATE using the four ordered forms; NULL when none is valid."""
     return F.expr(date_of_match_sql(release_date_match_sql(text)))
@@ -209,8 +205,3 @@ def is_integer_text(col: Column) -> Column:
 def is_decimal_text(col: Column) -> Column:
     """A plain decimal number, optionally signed and with an exponent."""
     return col.rlike(DECIMAL_TEXT_PATTERN)
-
-
-def lenient_number(col: Column, default: float = 0.0) -> Column:
-    """Cast to DOUBLE; anything that is not a number becomes ``default``."""
-    return F.coalesce(col.try_cast("double"), F.lit(default))

@@ -89,11 +89,6 @@ def string_items(v: Column) -> Column:
     return variant_items(v, null_elements_as_text=False)
 
 
-def variant_text(v: Column) -> Column:
-    """The value as one text: a string as is, a list joined by single spaces, a number as JSON."""
-    return F.array_join(variant_items(v), " ")
-
-
 def string_value(v: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
     return F.when(variant_kind(v) == "string", F.variant_get(v, "$", "string"))

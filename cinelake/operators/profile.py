@@ -168,29 +168,3 @@ def pair_density(df: DataFrame, x: Column, y: Column, width: float) -> DataFrame
     return df.groupBy(xb.cast("double").alias("x_bin"), yb.cast("double").alias("y_bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
-
-
-def pattern_coverage(df: DataFrame, col: str, patterns: Mapping[str, str]) -> DataFrame:
-    """Number of non-null values matching each pattern (one aggregation pass)."""
-    c = F.col(col)
-    return df.filter(c.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        *[F.count_if(c.rlike(p)).alias(name) for name, p in patterns.items()],
-    )
-
-
-def drop_sparse_columns(df: DataFrame, max_null: float = 0.9, protect=()) -> DataFrame:
-    """Keep a column only if its NULL count is below ``max_null`` × rows; ``protect`` always stays.
-
-    One aggregation computes every column's NULL count; that single row of
-    counts is the only data brought to the driver.
-    """
-    candidates = [c for c in df.columns if c not in set(protect)]
-    if not candidates:
-        return df
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(candidates)]
-    ).first()
-    rows = row["_rows"]
-    keep = [c for c in df.columns if c in set(protect) or row[f"_n{candidates.index(c)}"] < max_null * rows]
-    return df.select(*[F.col(f"`{c}`") for c in keep])

@@ -27,11 +27,6 @@ def join_sources(
     return left.withColumnsRenamed(lren).join(right.withColumnsRenamed(rren), on=on, how="inner")
 
 
-def not_true(pred: Column) -> Column:
-    """True where ``pred`` is false or NULL (SQL's ``NOT`` would drop the NULL rows)."""
-    return ~F.coalesce(pred, F.lit(False))
-
-
 def fill_from_fallback(primary: Column, fallback: Column, sentinel=0) -> Column:
     """The fallback where primary equals the sentinel (even a NULL fallback); else primary.
 

@@ -59,11 +59,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for tables and stream checkpoints")
-    return d
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir), else the warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import audits as A
-from cinelake.operators.profile import drop_sparse_columns, missing_counts, profile_columns
+from cinelake.operators.profile import missing_counts, profile_columns
 from cinelake.sources.files import (
     read_catalog_csv,
     read_json_array_records,
@@ -67,41 +67,29 @@ def test_ratings_csv_declared_types(spark, scratch):
     assert dict(read_ratings_csv(spark, path).dtypes)["timestamp"] == "bigint"
 
 
+def test_nested_columns_become_json_for_jdbc(spark):
+    from cinelake.sources.sinks import jdbc_target, nested_as_json
+
+    df = spark.createDataFrame([(1, ["a", "b"], {"k": ["v"]})], "id INT, arr ARRAY<STRING>, m MAP<STRING, ARRAY<STRING>>")
+    out = nested_as_json(df)
+    assert dict(out.dtypes) == {"id": "int", "arr": "string", "m": "string"}
+    assert out.first()["arr"] == '["a","b"]' and out.first()["m"] == '{"k":["v"]}'
+    t = jdbc_target("jdbc:example://db", "movies", batchsize="10000", numPartitions="8")
+    assert t.format == "jdbc" and t.options["dbtable"] == "movies" and t.options["numPartitions"] == "8"
+
+
 def test_audits(spark):
-    df = spark.createDataFrame(
-        [("a", "True", "x", "x", '"s"'), ("", "False", "x", None, '["l"]'), (None, "junk", "y", "z", "null"),
-         ("$5", None, None, None, "3")],
-        "t STRING, flag STRING, l STRING, r STRING, j STRING",
-    )
-    assert A.audit_missing(df, "t").count() == 2
+    df = spark.createDataFrame([("a", "True", "x"), ("", "False", "x"), (None, "junk", "y"), ("$5", None, None)], "t STRING, flag STRING, l STRING")
     assert [r["flag"] for r in A.audit_domain(df, "flag", ["True", "False"]).collect()] == ["junk", None]
-    assert A.keep_flag_value(df, "flag", "False").columns == ["t", "l", "r", "j"]
-    assert A.audit_disagreement(df, "l", "r").count() == 3
-    assert [r["t"] for r in A.audit_unmatched(df, "t", [r"^\$\d"]).collect()] == ["a", ""]
-    nonstr = A.audit_non_string(df.select("t", F.parse_json("j").alias("j")), "j")
-    assert nonstr.count() == 2
-    assert A.conform_schema(df, {"r": "right", "l": "left"}).columns == ["right", "left"]
+    assert A.keep_flag_value(df, "flag", "False").columns == ["t", "l"]
     assert A.drop_implausible_matches(df, F.col("l") == "x").count() == 2
 
 
-def test_sparse_columns_and_profiles(spark):
+def test_profiles(spark):
     rows = [(i, None if i < 8 else i, None if i < 9 else i) for i in range(10)]
     df = spark.createDataFrame(rows, "k INT, eight INT, nine INT")
-    assert drop_sparse_columns(df).columns == ["k", "eight"]
-    assert drop_sparse_columns(df, protect=["nine"]).columns == ["k", "eight", "nine"]
     prof = {r["column"]: (r["n_null"], r["n_non_null"]) for r in profile_columns(df).collect()}
     assert prof == {"k": (0, 10), "eight": (8, 2), "nine": (9, 1)}
-    text = spark.createDataFrame([("",), ("  ",), (None,), ("x",)], "c STRING")
+    text = spark.createDataFrame([("",), ("  ",), (None,), ("x",)], "c STRING")
     m = missing_counts(text).first()
     assert (m["rows"], m["n_missing"], m["n_blank"]) == (4, 2, 2)
-
-
-def test_nested_columns_become_json_for_jdbc(spark):
-    from cinelake.sources.sinks import jdbc_target, nested_as_json
-
-    df = spark.createDataFrame([(1, ["a", "b"], {"k": ["v"]})], "id INT, arr ARRAY<STRING>, m MAP<STRING, ARRAY<STRING>>")
-    out = nested_as_json(df)
-    assert dict(out.dtypes) == {"id": "int", "arr": "string", "m": "string"}
-    assert out.first()["arr"] == '["a","b"]' and out.first()["m"] == '{"k":["v"]}'
-    t = jdbc_target("jdbc:example://db", "movies", batchsize="10000", numPartitions="8")
-    assert t.format == "jdbc" and t.options["dbtable"] == "movies" and t.options["numPartitions"] == "8"

@@ -29,6 +29,8 @@ POSITION_BITS = np.uint64(30)
 #: Different stretches of one anchor that a shard compares at once; more are split into blocks that meet in pairs.
 BLOCK = 5_000
 SLICE_BYTES = 4 << 20
+#: Groups are compared together until they have so many bytes; sorting takes about 100 times their size.
+SHARD_BYTES = 1 << 20
 
 STRETCHES = "key bigint, start bigint, n int, anchor bigint, content bigint"
 
@@ -144,7 +146,7 @@ def _compare_shard(batches):
         head = ends[0] if len(ends) else len(batch)
         if waiting and (groups[:, 0] != [waiting[-1].column(name)[-1].as_py() for name in ("anchor", "pair")]).any():
             head = 0
-        if size > SLICE_BYTES and (head < len(batch)):
+        if size > SHARD_BYTES and head < len(batch):
             yield from compared(pa.Table.from_batches([*waiting, batch.slice(0, head)]))
             waiting, size, batch = [], 0, batch.slice(head)
         waiting.append(batch)

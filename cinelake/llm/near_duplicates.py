@@ -3,7 +3,8 @@
 Fast similarity sketching fills every coordinate of a document's sketch: each round
 drops all shingles into hashed bins and fills those still empty, and the last rounds
 aim at one bin each. Documents that agree on a band of coordinates are candidates;
-their whole shingle sets decide.
+their whole shingle sets decide. Bits that count shingles modulo two rule out most
+unlike candidates before any set is read, and never a link.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 5
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: 64-bit words of parity bits kept for each set.
+PARITY_WORDS = 16
+PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_WORDS)]
 SLICE_BYTES = 2 << 20
 
 
@@ -79,6 +83,18 @@ def set_keys(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(totals[at[1:]] - totals[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
+def parities(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A row of parity bits for each set: every shingle flips one.
+
+    Two sets differ in at most as many bits as there are shingles in only one of them.
+    """
+    sets = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    bits = np.zeros((len(at) - 1, PARITY_WORDS), np.uint64)
+    word = (shingles >> np.uint64(32)) * np.uint64(PARITY_WORDS) >> np.uint64(32)
+    np.bitwise_xor.at(bits.reshape(-1), sets * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (shingles & np.uint64(63)))
+    return bits
+
+
 def sketches(shingles: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """A row of ``size`` coordinates for each set; two sets agree on one with the probability of their similarity."""
     sets = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -126,7 +142,15 @@ def _shingle_documents(batches):
     for batch in batches:
         for texts in slices(batch.column(0), SLICE_BYTES):
             shingles, at = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(shingles, at)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64)))], names=["node", "shingles"])
+            bits = parities(shingles, at).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(set_keys(shingles, at)),
+                    pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64))),
+                    *(pa.array(bits[:, k]) for k in range(PARITY_WORDS)),
+                ],
+                names=["node", "shingles", *PARITY_COLUMNS],
+            )
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,7 +185,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     named = members.select("node").distinct().join(rows.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).join(named.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = saved(texts.select("text").mapInArrow(_shingle_documents, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingles")
+    schema = ", ".join(["node bigint", "shingles array<bigint>", *(f"{name} bigint" for name in PARITY_COLUMNS)])
+    sets = saved(texts.select("text").mapInArrow(_shingle_documents, schema).dropDuplicates(["node"]), "shingles")
 
     # First every member against the least member of its bucket.
     alike = f"100 * least(n, leader_n) >= {PERCENT} * greatest(n, leader_n)"
@@ -171,7 +196,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     roots = connected_components(first.where(linked))
 
     # Then the members of a bucket that are still apart. The distances to the bucket's leader
-    # rule out pairs that the triangle inequality keeps further apart than a link allows.
+    # rule out pairs that the triangle inequality keeps further apart than a link allows,
+    # and the parity bits those that differ in too many shingles.
     distance = first.select(F.col("a").alias("leader"), F.col("b").alias("node"), (1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("d"))
     apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
@@ -181,13 +207,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         F.expr("if(node = leader, 0, coalesce(d, 1 - least(n, leader_n) / greatest(n, leader_n)))").alias("near"),
         F.expr("if(node = leader, 0, coalesce(d, 1))").alias("far"),
     )
+    apart = apart.join(sets.select("node", *PARITY_COLUMNS), "node")
     one, two = apart.alias("x"), apart.alias("y")
     most = 1 - PERCENT / 100 + 1e-9
+    unlike_bits = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in PARITY_COLUMNS)
     second = one.join(
         two,
         F.expr(
             f"x.band = y.band and x.root < y.root and x.near - y.far <= {most} and y.near - x.far <= {most}"
             f" and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
+            f" and {100 + PERCENT} * ({unlike_bits}) <= {100 - PERCENT} * (x.n + y.n)"
         ),
     )
     second = second.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()

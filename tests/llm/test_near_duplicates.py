@@ -13,12 +13,11 @@ def brute_force(texts):
     for text in texts:
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    links = [(a, b) for b in range(len(texts)) for a in range(b) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     root = list(range(len(texts)))
     for _ in texts:
-        for b in range(len(texts)):
-            for a in range(b):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return [(len(s), r) for s, r in zip(sets, root)]
 
 
@@ -63,3 +62,28 @@ def test_sketch_coordinates_agree_as_often_as_sets_overlap():
     assert np.mean(one == two) == pytest.approx(1 / 3, abs=0.05)
     few = sketches(shingles[:2], np.array([0, 2]), 200)
     assert (few != np.iinfo(np.uint64).max).all()
+
+
+def test_parity_bits_differ_in_no_more_places_than_the_sets():
+    from cinelake.llm.near_duplicates import mix, parities
+
+    shingles = mix(np.arange(1, 1001, dtype=np.uint64))
+    for start, end in ((0, 600), (10, 610), (300, 1000), (0, 0)):
+        one, two = parities(np.concatenate([shingles[:600], shingles[start:end]]), np.array([0, 600, 600 + end - start]))
+        apart = len(set(range(600)) ^ set(range(start, end)))
+        differing = sum(int(x).bit_count() for x in one ^ two)
+        assert apart * 0.6 - 30 <= differing <= apart
+
+
+def test_large_group_of_loosely_similar_texts(spark):
+    """Made-up texts that share a frame: few pairs are links, though most share a band."""
+    rng = random.Random(5)
+    frame = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(150):
+        words = list(frame)
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(len(words))] = f"own{i}x{rng.random()}"
+        texts.append(" ".join(words))
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == [r for _, r in brute_force(texts)]

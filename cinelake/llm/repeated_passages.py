@@ -28,6 +28,8 @@ GRAM = 32
 POSITION_BITS = np.uint64(30)
 #: Different stretches of one anchor that a shard compares at once; more are split into blocks that meet in pairs.
 BLOCK = 5_000
+#: Bytes that fit in one 64-bit sorting key, each with a code for the end of the data.
+FIRST_BYTES = 7
 SLICE_BYTES = 4 << 20
 #: Groups are compared together until they have so many bytes; sorting takes about 100 times their size.
 SHARD_BYTES = 1 << 20
@@ -81,30 +83,32 @@ def _stretches(batches):
 def ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """Rank of every suffix by its first ``depth`` bytes; equal ones have equal ranks.
 
-    Larsson and Sadakane's refinement: ranks by h bytes, in pairs, order suffixes by 2h.
-    Suffixes already alone in their rank are not sorted again. Past the end stand zeros.
+    Larsson and Sadakane's refinement: the first ranks are by :data:`FIRST_BYTES` bytes at
+    once, then ranks by h bytes, in pairs, order suffixes by 2h. Suffixes already alone in
+    their rank are not sorted again. Past the end stand zeros.
     """
-    rank = data.astype(np.int64) + 1
-    done = 1
-    while done < depth:
-        step = min(done, depth - done)
-        later = np.zeros_like(rank)
-        later[:-step] = rank[step:]
-        counts = np.bincount(rank, minlength=len(rank) + 258)
-        open_rows = np.flatnonzero(counts[rank] > 1)
-        pair = rank[open_rows] * (len(rank) + 258) + later[open_rows]
-        order = np.argsort(pair)
-        pair = pair[order]
+    done = min(FIRST_BYTES, depth)
+    codes = np.append(data.astype(np.int64) + 1, np.zeros(done, np.int64))
+    # A key is a suffix's rank so far, at first 1 for all, times ``base``, plus what follows.
+    key, base = np.ones(len(data), np.int64), 257**done
+    for k in range(done):
+        key = key * 257 + codes[k : k + len(data)]
+    rank, rows = np.empty(len(data), np.int64), np.arange(len(data))
+    while len(rows):
+        order = np.argsort(key)
+        key = key[order]
+        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        old = key[heads] // base
+        groups = heads[np.append(True, old[1:] != old[:-1])]
         # A rank is the number of suffixes that are certainly smaller, plus one.
-        smaller = np.cumsum(counts) - counts
-        new = np.append(True, pair[1:] != pair[:-1]) if len(pair) else np.empty(0, bool)
-        group = rank[open_rows][order]
-        heads = np.flatnonzero(new)
-        group_head = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else heads
-        within = heads - group_head[np.searchsorted(group_head, heads, "right") - 1]
-        place = smaller[group[heads]] + within + 1
-        rank = smaller[rank] + 1
-        rank[open_rows[order]] = np.repeat(place, np.diff(np.append(heads, len(pair))))
+        place = old + heads - groups[np.searchsorted(groups, heads, "right") - 1]
+        rank[rows[order]] = np.repeat(place, np.diff(np.append(heads, len(key))))
+        if done >= depth:
+            break
+        step, base = min(done, depth - done), len(data) + 1
+        rows = np.flatnonzero(np.bincount(rank)[rank] > 1)
+        later = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))
+        key = rank[rows] * base + later[rows]
         done += step
     return rank
 

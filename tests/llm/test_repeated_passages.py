@@ -63,3 +63,12 @@ def test_ranks_order_suffixes():
         keys = [data[i : i + depth].tobytes() + b"" for i in range(len(data))]
         rank = ranks(data, depth)
         assert all((rank[i] < rank[j]) == (keys[i] < keys[j]) for i in range(len(data)) for j in range(len(data)))
+
+
+@pytest.mark.parametrize("depth", [1, 5, 7, 8, 30, 200])
+def test_ranks_order_suffixes_by_their_first_bytes(depth):
+    rng = np.random.default_rng(depth)
+    for data in (rng.integers(0, 2, 500), np.zeros(300), np.tile(rng.integers(0, 256, 90), 5), np.empty(0), np.array([0])):
+        data = data.astype(np.uint8)
+        heads = [bytes(data[i : i + depth]) for i in range(len(data))]
+        assert ranks(data, depth).tolist() == [1 + sum(other < head for other in heads) for head in heads]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.expressions import row_key
 from cinelake.llm.near_duplicates import BASE, BYTE_CODES, INVERSE, mix, powers
-from cinelake.llm.tables import saved
+from cinelake.llm.tables import briefly_saved, saved
 from cinelake.llm.text_arrays import slices, utf8_bytes
 
 WINDOW = 200
@@ -174,10 +174,10 @@ def _cut_stretches(batches):
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``key, a, b``: bytes ``a`` to ``b`` of a text belong to repeated windows; spans may overlap."""
-    found = saved(texts.mapInArrow(_stretches, STRETCHES), "stretches")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") == F.max("content")).alias("same")).where("times > 1")
-    # From a table of its own, so that Spark can split the rows of a common anchor over tasks.
-    found = saved(found.join(saved(anchors.select("anchor", "same"), "anchors"), "anchor"), "recurring")
+    with briefly_saved(texts.mapInArrow(_stretches, STRETCHES), "stretches") as found:
+        anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") == F.max("content")).alias("same")).where("times > 1")
+        # From a table of its own, so that Spark can split the rows of a common anchor over tasks.
+        found = saved(found.join(saved(anchors.select("anchor", "same"), "anchors"), "anchor"), "recurring")
     whole = found.where("same").select("key", F.col("start").alias("a"), (F.col("start") + F.col("n") - 1 + WINDOW).alias("b"))
 
     # Of equal stretches, one stands for all; its windows are repeated anyway if there are several.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.chats import final_messages, formatted_chats, learned_text, turns_of
@@ -76,9 +78,21 @@ def chat_digests(events: DataFrame) -> DataFrame:
     )
 
 
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of an array of token ids, each as four bytes, the lowest first."""
+
+    @F.arrow_udf("bigint")
+    def checksum(column: pa.Array) -> pa.Array:
+        data, at = column.values.to_numpy(zero_copy_only=False).astype("<i4"), column.offsets.to_pylist()
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+
+    return checksum(ids)
+
+
 def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in sequences of 2048 tokens."""
-    return pack_documents(corpus_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Every document's place in sequences of 2048 tokens, with a checksum of its tokens."""
+    packed = pack_documents(corpus_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")
 
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ sequences together, deal them out anew and pack again.
 from __future__ import annotations
 
 import base64
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 STARTS_WORD = ~IS_SPACE
 STARTS_WORD[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "piece int, start bigint, length bigint, ids array<int>"
 
 
 class WordTokenizer:
@@ -102,15 +101,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
             for texts in slices(batch.column(1), SLICE_BYTES):
                 ids, at = tokenize(texts)
                 rows = []
-                for k in range(len(texts)):
-                    own = np.append(ids[at[k] : at[k + 1]], end_id).astype("<u4")
-                    first = (len(own) - 1) % capacity + 1
-                    bounds = [0, *range(first, len(own) + 1, capacity)]
-                    rows += [(done + k, piece, a, b - a, zlib.crc32(own[a:b])) for piece, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                row, *columns = zip(*rows)
+                for k, size in enumerate((np.diff(at) + 1).tolist()):
+                    first = (size - 1) % capacity + 1
+                    bounds = [0, *range(first, size + 1, capacity)]
+                    rows += [(done + k, piece, a, b - a) for piece, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                row, piece, start, length = zip(*rows)
+                # Pieces follow one another as the texts do, so all their ids are one array.
+                ended = np.insert(ids.astype(np.int32), at[1:], end_id)
+                own = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), pa.array(ended))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(columns[0], pa.int32()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), own],
+                    names=["doc_id", "piece", "start", "length", "ids"],
                 )
                 done += len(texts)
 
@@ -193,10 +194,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of every document.
+    """``doc_id, piece, start, length, ids, sequence_id, offset`` for every piece of every document.
 
-    ``start`` counts the document's tokens before the piece, ``offset`` those before it in
+    ``ids`` are the piece's tokens, ``start`` counts the document's tokens before the piece, ``offset`` those before it in
     its sequence. A null or empty text is a piece of its end token alone. Repeated rows are
     packed as often as they occur. Other columns are ignored.
     """
-    return pack(saved(token_pieces(docs, tokenizer_file, id, text, capacity), "pieces"), capacity)
+    pieces = saved(token_pieces(docs, tokenizer_file, id, text, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Only lengths are packed; the tokens move once, to their places.
+    places = pack(pieces.select("row", "length"), capacity).drop("length")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")

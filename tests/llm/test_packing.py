@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cinelake.llm.jobs import ids_crc32
 from cinelake.llm.packing import best_fit_decreasing, fewest_bins, pack, pack_documents
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -21,7 +23,7 @@ def test_pieces_and_places(spark):
     texts = [None, "", " ", "  a  b ", "it's\n\n two  words 　 日本 <|endoftext|>", "word " * 9000, "é" * 5000]
     texts += ["".join(rng.choices([" ", "  ", "\n", "\t", " ", "\x1c", "the", "é", "123", "!?", "日", "'ll"], k=rng.randint(1, 900))) for _ in range(150)]
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
-    rows = pack_documents(df, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).collect()
+    rows = pack_documents(df, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).withColumn("ids_crc32", ids_crc32(F.col("ids"))).collect()
     own, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         own[r.doc_id].append(r)
@@ -30,6 +32,7 @@ def test_pieces_and_places(spark):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = sorted(own[i], key=lambda r: r.piece)
         assert [r.piece for r in pieces] == list(range(-(-len(ids) // 2048)))
+        assert [id for r in pieces for id in r.ids] == ids.tolist() and all(len(r.ids) == r.length for r in pieces)
         assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length]) for r in pieces)
         assert [r.start for r in pieces] == [0, *np.cumsum([r.length for r in pieces])[:-1]] and sum(r.length for r in pieces) == len(ids)
     for places in sequences.values():

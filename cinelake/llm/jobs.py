@@ -110,6 +110,18 @@ def page_texts_job(spark: SparkSession, root: str) -> DataFrame:
     return extract_main_text(corpus_table(spark, root, "pages"))
 
 
+def cut_digests(cut: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of documents without their repeated passages."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without the passages that occur elsewhere too."""
-    return cut_repeated_passages(corpus_table(spark, root, "documents"))
+    """Sizes and digest of what is left of every document without the passages that occur elsewhere too."""
+    return cut_digests(cut_repeated_passages(corpus_table(spark, root, "documents")))

@@ -9,8 +9,6 @@ refinement, far enough to tell whether two have a whole window in common.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -199,30 +197,40 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return whole.union(open_rows.select("key", F.col("start") + F.col("a"), F.col("start") + F.col("b")))
 
 
+def merged(spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap or touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((span["a"], span["b"]) for span in spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _without_spans(batches):
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
-            text, kept, end, removed, n = text.as_py() or b"", hashlib.sha256(), 0, 0, 0
-            for span in sorted((s["a"], s["b"]) for s in spans.as_py() or []):
-                if span[0] > end or not n:
-                    kept.update(text[end : span[0]])
-                    n += 1
-                    end = span[0]
-                removed += max(0, span[1] - end)
-                end = max(end, span[1])
-            kept.update(text[end:])
-            rows.append((len(text), removed, n, kept.hexdigest()))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        done = 0
+        for texts in slices(batch.column(1), SLICE_BYTES):
+            kept, removed = [], []
+            for text, spans in zip(texts.cast(pa.binary()), batch.column(2).slice(done, len(texts))):
+                text, spans = text.as_py() or b"", merged(spans.as_py() or [])
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])))
+                removed.append([{"start": start, "end": end} for start, end in spans])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(done, len(texts)), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                names=["doc_id", "kept", "removed"],
+            )
+            done += len(texts)
 
 
 def cut_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
+    """``doc_id, kept, removed`` for every row of ``docs``.
 
     A byte is removed if it lies in a string of :data:`WINDOW` bytes that also starts elsewhere,
-    in this document or another; all strings are judged on the input. ``n_spans`` counts the
-    stretches removed and ``kept_sha256`` is the digest of what is left. A null text is empty.
+    in this document or another; all strings are judged on the input. ``kept`` is what is left,
+    as binary because a cut may split a character; ``removed`` lists the stretches cut out, ``start``
+    and ``end`` (exclusive) in bytes of the text. A null text is empty.
     Repeated rows count as documents of their own, so long ones are removed whole. Other columns are ignored.
     """
     rows = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).withColumn("key", row_key("doc_id", "text"))
@@ -230,4 +238,4 @@ def cut_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
     kind = docs.schema[id].dataType.simpleString()
     joined = rows.join(spans, "key", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_without_spans, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    return joined.mapInArrow(_without_spans, f"doc_id {kind}, kept binary, removed array<struct<start: bigint, end: bigint>>")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cinelake.llm import repeated_passages
+from cinelake.llm.jobs import cut_digests
 from cinelake.llm.repeated_passages import cut_repeated_passages, ranks
 
 SCHEMA = "doc_id long, text string, key string"
@@ -20,7 +21,9 @@ def brute_force(texts):
             if seen[d[i : i + 200]] > 1:
                 gone[i : i + 200] = True
         kept = bytes(b for b, g in zip(d, gone) if not g)
-        yield len(d), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
+        edges = np.flatnonzero(np.diff(gone.astype(int), prepend=0)).tolist()
+        digests = len(d), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
+        yield digests, kept, list(zip(edges[::2], edges[1::2]))
 
 
 def made_up_texts(seed):
@@ -45,14 +48,17 @@ def test_same_bytes_as_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(repeated_passages, "BLOCK", block)
     texts = made_up_texts(block)
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], SCHEMA).repartition(5)
-    found = {r.doc_id: tuple(r)[1:] for r in cut_repeated_passages(df).collect()}
-    for i, expected in enumerate(brute_force(texts)):
-        assert found[i] == expected, i
+    cut = spark.createDataFrame(cut_repeated_passages(df).collect(), "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    found = {r.doc_id: (bytes(r.kept), [tuple(span) for span in r.removed]) for r in cut.collect()}
+    digests = {r.doc_id: tuple(r)[1:] for r in cut_digests(cut).collect()}
+    for i, (expected, kept, spans) in enumerate(brute_force(texts)):
+        assert digests[i] == expected, i
+        assert found[i] == (kept, spans), i
 
 
 def test_repeated_rows_and_empty_table(spark):
     long, short = "0123456789" * 20 + "end", "short"
-    rows = cut_repeated_passages(spark.createDataFrame([(1, long, ""), (1, long, ""), (None, short, ""), (None, short, "")], SCHEMA)).collect()
+    rows = cut_digests(cut_repeated_passages(spark.createDataFrame([(1, long, ""), (1, long, ""), (None, short, ""), (None, short, "")], SCHEMA))).collect()
     assert sorted(r.n_removed for r in rows) == [0, 0, 203, 203]
     assert cut_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -21,8 +21,10 @@ from cinelake.llm.text_arrays import IS_SPACE, LOWER, PAD, padded, slices, word_
 BUCKETS = 1 << 15
 #: Log-likelihood that a change of language costs.
 SWITCH_PENALTY = 25.0
-#: Labelled documents that the model is fitted on, about.
-TRAINING_DOCUMENTS = 20_000
+#: Labelled documents of each language that the model is fitted on, at most about.
+TRAINING_DOCUMENTS = 5_000
+#: Numbers that documents draw from; those with small ones are in the sample.
+DRAWS = 1 << 40
 #: Share of a language's letters that a script needs to count as one of its scripts.
 SCRIPT_SHARE = 0.02
 UNDETERMINED = "und"
@@ -81,16 +83,22 @@ class LanguageModel:
     uses: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Count letter n-grams and scripts by language over about ``sample`` of the labelled documents.
+def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = TRAINING_DOCUMENTS, id: str = "doc_id") -> LanguageModel:
+    """Count letter n-grams and scripts by language over about ``sample`` of each language's labelled documents.
 
+    A language with fewer documents is learned from all of them, however rare it is. Of the others,
+    a hash of id (if ``docs`` has that column) and text draws the documents, so copies of a text are
+    drawn one by one.
     Rows without a label are left out; null texts count as empty. Without any labelled
     row the model knows no language and finds every text undetermined.
     """
-    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    total = labelled.select("lang").count()
-    if total > sample:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(1_000_003 * sample / total))
+    labelled = docs.where(F.col(lang).isNotNull())
+    totals = {row["lang"]: row["count"] for row in labelled.groupBy(F.col(lang).alias("lang")).count().collect()}
+    if common := {name: int(DRAWS * sample / total) for name, total in totals.items() if total > sample}:
+        limits = F.create_map(*(F.lit(x) for pair in common.items() for x in pair))
+        draw = F.pmod(F.xxhash64(*(name for name in (id, text) if name in docs.columns)), F.lit(DRAWS))
+        labelled = labelled.where(draw < F.coalesce(F.try_element_at(limits, F.col(lang)), F.lit(DRAWS)))
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches):
         for batch in batches:

@@ -53,6 +53,19 @@ def test_model_without_labels(spark):
     assert [r.lang for r in label(spark, model, ["eau", None])] == ["und", "und"]
 
 
+def test_rare_languages_are_learned_and_copies_are_drawn_one_by_one(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, "aa", 5), "aa") for i in range(3000)] + [(i, "eau", "bb") for i in range(3000, 6000)] + [(6000, sentence(rng, "cc", 5), "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, sample=100)
+    assert model.languages == ["aa", "bb", "cc"]
+    copies = docs.where("lang = 'bb'")
+    eau = np.exp(fit_language_model(copies, sample=100).scores).max()
+    # The share of the commonest n-gram is (n + 0.5) / (3 n + 0.5 * 2**15) for n documents.
+    n = (eau * 2**14 - 0.5) / (1 - 3 * eau)
+    assert 50 < n < 200
+
+
 def test_best_path_is_optimal():
     rng = np.random.default_rng(4)
     first = np.array([0, 5, 5, 11])

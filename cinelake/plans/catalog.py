@@ -271,6 +271,8 @@ WHERE adult = 'False' AND popularity IS NOT NULL
 ORPHAN_RATINGS_SQL = """
 SELECT movieId, count(*) AS n_ratings FROM user_ratings
 WHERE movieId IS NOT NULL
-  AND movieId NOT IN (SELECT CAST(id AS BIGINT) FROM film_catalog WHERE adult = 'False')
+  AND movieId NOT IN (
+    SELECT TRY_CAST(id AS BIGINT) FROM film_catalog
+    WHERE adult = 'False' AND regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL)
 GROUP BY movieId
 """

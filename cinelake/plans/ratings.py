@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import epoch_to_timestamp, epoch_to_utc_date
+from cinelake.operators.audits import keep_flag_value
 from cinelake.operators.dedupe import exact_duplicates
 from cinelake.operators.profile import describe_numeric, histogram
 from cinelake.operators.reshape import group_counts
-from cinelake.plans.catalog import clean_catalog
 from cinelake.session import new_run_dir
 from cinelake.sources.sinks import parquet_target, read_target, write_replace
 from cinelake.sources.tables import film_catalog, user_ratings
@@ -54,13 +54,17 @@ def value_histogram(spark: SparkSession, ratings: DataFrame) -> DataFrame:
     return histogram(spark, ratings, "rating", 10)
 
 
-def orphans(ratings: DataFrame, catalog_clean: DataFrame) -> DataFrame:
-    """Rated films absent from the clean catalog, with all their rows counted."""
+def orphans(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rated films that no non-adult row of the raw catalog names, with all their rows counted.
+
+    A catalog id that is no whole number names no film; other columns don't matter, so rows
+    that the strict catalog load would refuse can't fail this audit.
+    """
     per_film = ratings.filter(F.col("movieId").isNotNull()).groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings")
     )
-    ids = catalog_clean.select(F.col("id").alias("movieId"))
-    return per_film.join(ids, on="movieId", how="left_anti")
+    known = keep_flag_value(catalog, "adult", "False").filter(F.col("id").rlike(r"^-?[0-9]+\z"))
+    return per_film.join(known.select(F.col("id").try_cast("bigint").alias("movieId")), on="movieId", how="left_anti")
 
 
 def most_rated(ratings: DataFrame, k: int = TOP_FILMS) -> DataFrame:
@@ -190,7 +194,7 @@ def rating_value_histogram_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return orphans(user_ratings(spark, root), clean_catalog(film_catalog(spark, root)))
+    return orphans(user_ratings(spark, root), film_catalog(spark, root))
 
 
 def most_rated_films_job(spark: SparkSession, root: str) -> DataFrame:

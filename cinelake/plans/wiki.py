@@ -387,24 +387,23 @@ def _ci(p: str) -> str:
 
 def money_coverage(records: DataFrame) -> DataFrame:
     """Per money field, one row even without texts: those matching the scaled form, the grouped form, both, neither."""
-    kept = kept_films(records)
-    long = kept.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("Budget").alias("field"), field_text(F.col("m"), "Budget").alias("text")),
-                F.struct(F.lit("Box office").alias("field"), field_text(F.col("m"), "Box office").alias("text")),
+    fields = ["Budget", "Box office"]
+    texts = kept_films(records).select(*[field_text(F.col("m"), name).alias(name) for name in fields])
+    counts = []
+    for name in fields:
+        text = F.col(f"`{name}`")
+        scaled, grouped = text.rlike(_ci(MONEY_SCALED_PATTERN)), text.rlike(_ci(MONEY_GROUPED_PATTERN))
+        counts.append(
+            F.struct(
+                F.lit(name).alias("field"),
+                F.count(text).alias("n_values"),
+                F.count_if(scaled).alias("n_scaled"),
+                F.count_if(grouped).alias("n_grouped"),
+                F.count_if(scaled & grouped).alias("n_both"),
+                F.count_if(~scaled & ~grouped).alias("n_neither"),
             )
         )
-    )
-    scaled = F.col("text").rlike(_ci(MONEY_SCALED_PATTERN))
-    grouped = F.col("text").rlike(_ci(MONEY_GROUPED_PATTERN))
-    return long.groupBy("field").agg(
-        F.count("text").alias("n_values"),
-        F.count_if(scaled).alias("n_scaled"),
-        F.count_if(grouped).alias("n_grouped"),
-        F.count_if(scaled & grouped).alias("n_both"),
-        F.count_if(~scaled & ~grouped).alias("n_neither"),
-    )
+    return texts.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
 
 
 def date_coverage(records: DataFrame) -> DataFrame:

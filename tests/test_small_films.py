@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import norm_rows
+from comparing import norm_rows
 
 import small_films
 from cinelake.plans import catalog, movies, ratings, wiki
@@ -95,3 +95,8 @@ def test_catalog_checks_agree(spark):
             catalog.clean_catalog(df).collect()
     good = spark.createDataFrame([tuple(row.values())], columns)
     assert catalog.cast_failures(good).count() == 0 and catalog.clean_catalog(good).count() == 1 and catalog.split_quarantine(good)[1].count() == 1
+
+
+def test_money_coverage_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "ordinal long, record string")
+    assert sorted(map(tuple, wiki.money_coverage(empty).collect())) == [("Box office", 0, 0, 0, 0, 0), ("Budget", 0, 0, 0, 0, 0)]

@@ -19,7 +19,7 @@ from cinelake.streaming.ratings import (
     running_rating_counts,
 )
 from cinelake.streaming.snapshot import manifest_stream, refresh_snapshot
-from conftest import norm_rows
+from comparing import norm_rows
 
 SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
 

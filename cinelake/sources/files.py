@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.sources.tables import CATALOG_SCHEMA, RATINGS_SCHEMA
 
 
-def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
+def read_json_array_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read files each holding one top-level JSON array of objects, in order.
 
     Returns ``file, ordinal, record``: ``record`` is each object's JSON text and
@@ -46,6 +46,24 @@ def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.trim("record") != "")
 
 
+def read_infobox_files(spark: SparkSession, path: str) -> DataFrame:
+    """``ordinal, record`` of all infobox files in a file or folder, by file name and then by position.
+
+    A file holds one JSON object per line, or one JSON array of objects, which begins with ``[`` on
+    its first line. The driver sees the names of the latter files only. A line that is no JSON object fails the
+    jobs that parse the records.
+    """
+    lines = read_json_lines_records(spark, path)
+    first = lines.groupBy("file").agg(F.min_by("record", F.struct("block", "ordinal")).alias("record"))
+    arrays = first.where(F.ltrim("record").startswith("[")).select("file")
+    Path, URI = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    names = [Path(URI(row["file"])).toString() for row in arrays.collect()]
+    if names:
+        whole = read_json_array_records(spark, names).withColumn("block", F.lit(0).cast("bigint"))
+        lines = lines.join(F.broadcast(arrays), "file", "left_anti").unionByName(whole)
+    return numbered_records(lines)
+
+
 def numbered_records(records: DataFrame) -> DataFrame:
     """``ordinal, record`` with one BIGINT order over all files, by file name and then by position.
 

@@ -1,4 +1,4 @@
-"""Reading the four input tables with declared schemas.
+"""Reading the input tables with declared schemas.
 
 Every reader projects only the columns it declares, so Parquet scans read just
 those columns, and filters written later are pushed into the scan by Catalyst.
@@ -27,7 +27,15 @@ DELIVERY_FILES_SCHEMA = (
     "file_id BIGINT, delivery_id BIGINT, kind STRING, path STRING, arrived_at TIMESTAMP, n_bytes BIGINT"
 )
 
+DELIVERED_WIKI_SCHEMA = f"delivery_id BIGINT, {WIKI_RECORDS_SCHEMA}"
+DELIVERED_CATALOG_SCHEMA = f"delivery_id BIGINT, {CATALOG_SCHEMA}"
+DELIVERED_RATINGS_SCHEMA = f"delivery_id BIGINT, {RATINGS_SCHEMA}"
+
 SCHEMAS = {
+    "delivered_wiki": DELIVERED_WIKI_SCHEMA,
+    "delivered_catalog": DELIVERED_CATALOG_SCHEMA,
+    "delivered_ratings": DELIVERED_RATINGS_SCHEMA,
+    "member_ratings": RATINGS_SCHEMA,
     "wiki_records": WIKI_RECORDS_SCHEMA,
     "film_catalog": CATALOG_SCHEMA,
     "user_ratings": RATINGS_SCHEMA,
@@ -69,3 +77,23 @@ def user_ratings(spark: SparkSession, root: str) -> DataFrame:
 def delivery_files(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of arriving input files."""
     return read_table(spark, root, "delivery_files")
+
+
+def delivered_wiki(spark: SparkSession, root: str) -> DataFrame:
+    """Infobox records of every delivery, with its ``delivery_id``."""
+    return read_table(spark, root, "delivered_wiki")
+
+
+def delivered_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows of every delivery, with its ``delivery_id``; every field as text."""
+    return read_table(spark, root, "delivered_catalog")
+
+
+def delivered_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings of every delivery, with its ``delivery_id``."""
+    return read_table(spark, root, "delivered_ratings")
+
+
+def member_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings of a second site, whose members are no users of the first."""
+    return read_table(spark, root, "member_ratings")

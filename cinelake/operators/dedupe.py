@@ -20,13 +20,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(order).alias(order))
 
 
-def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str, within: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the smallest ``order`` (which must be unique).
 
-    Deterministic whatever the partitioning, and idempotent.
+    With ``within``, rows are only compared to those of equal, non-null values there, and ``order`` needs to
+    be unique only among them. Deterministic whatever the partitioning, and idempotent.
     """
-    firsts = first_per_key(df, keys, order).select(order)
-    return df.join(firsts, on=order, how="left_semi")
+    firsts = first_per_key(df, [*within, *keys], order).select(*within, order)
+    return df.join(firsts, on=[*within, order], how="left_semi")
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

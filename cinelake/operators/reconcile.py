@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def join_sources(
     left: DataFrame,
     right: DataFrame,
-    on: str,
+    on: str | list[str],
     shared: Sequence[str],
     suffixes: tuple[str, str] = ("_wiki", "_kaggle"),
 ) -> DataFrame:

@@ -8,6 +8,8 @@ narrow scans or single partially aggregated group-bys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,9 @@ def require_strict_casts(kept: DataFrame) -> DataFrame:
     return kept.filter(F.when(failure.isNotNull(), F.raise_error(failure)).otherwise(F.lit(True)))
 
 
-def type_catalog(kept: DataFrame) -> DataFrame:
-    """Cast catalog rows to their clean types (``try`` casts: validate first when strictness matters)."""
-    return kept.select(*[_typed(n, t).alias(n) for n, t in CLEAN_CATALOG_COLUMNS])
+def type_catalog(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the catalog columns cast to their clean types (``try`` casts: validate first when strictness matters)."""
+    return kept.select(*keep, *[_typed(n, t).alias(n) for n, t in CLEAN_CATALOG_COLUMNS])
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
@@ -155,12 +157,12 @@ def quarantine_reason(df: DataFrame) -> Column:
     )
 
 
-def split_quarantine(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(quarantined, loaded)``: failing rows with their reason, and typed passing non-adult rows."""
+def split_quarantine(catalog: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(quarantined, loaded)``: failing rows with their reason, and typed passing non-adult rows; both with ``keep``."""
     marked = catalog.withColumn("reason", quarantine_reason(catalog))
-    bad = marked.filter(F.col("reason").isNotNull()).select("id", "imdb_id", "adult", "reason")
+    bad = marked.filter(F.col("reason").isNotNull()).select(*keep, "id", "imdb_id", "adult", "reason")
     good = marked.filter(F.col("reason").isNull() & (F.col("adult") == "False"))
-    return bad, type_catalog(good)
+    return bad, type_catalog(good, keep)
 
 
 def duplicate_keys(catalog: DataFrame) -> DataFrame:

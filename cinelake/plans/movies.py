@@ -13,6 +13,8 @@ Plan shape at scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,12 @@ RATING_VALUES = [0.5 * i for i in range(1, 11)]
 RATING_COLUMNS = [value_column_name("rating_", v) for v in RATING_VALUES]
 
 
-def matched_pairs(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every clean infobox row with every clean catalog row of equal, non-null ``imdb_id``.
+def matched_pairs(wiki: DataFrame, catalog: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every clean infobox row with every clean catalog row of equal, non-null ``imdb_id`` (and equal ``within``).
 
     Shared columns are suffixed ``_wiki`` / ``_kaggle``; catalog ``id`` becomes ``kaggle_id``.
     """
-    return join_sources(wiki, catalog.withColumnRenamed("id", "kaggle_id"), "imdb_id", SHARED_COLUMNS)
+    return join_sources(wiki, catalog.withColumnRenamed("id", "kaggle_id"), [*within, "imdb_id"], SHARED_COLUMNS)
 
 
 def implausible(pairs: DataFrame):
@@ -66,9 +68,10 @@ def plausible_pairs(pairs: DataFrame) -> DataFrame:
     return drop_implausible_matches(pairs, implausible(pairs))
 
 
-def reconcile(pairs: DataFrame) -> DataFrame:
-    """Choose each competing field and project the 31 movie columns in order."""
+def reconcile(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Choose each competing field and project ``keep`` and the 31 movie columns in order."""
     return pairs.select(
+        *keep,
         "imdb_id",
         "kaggle_id",
         F.col("title_kaggle").alias("title"),
@@ -103,9 +106,12 @@ def reconcile(pairs: DataFrame) -> DataFrame:
     )
 
 
-def build_movies_from(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The reconciled movies table from clean infobox and clean catalog rows."""
-    return reconcile(plausible_pairs(matched_pairs(wiki, catalog)))
+def build_movies_from(wiki: DataFrame, catalog: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The reconciled movies table from clean infobox and clean catalog rows.
+
+    ``within`` names columns of both that keep several deliveries apart; each then has movies of its own.
+    """
+    return reconcile(plausible_pairs(matched_pairs(wiki, catalog, within)), within)
 
 
 def build_movies(records: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ aggregated group-by plus a semi-join on the unique ordinal.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,9 +143,9 @@ def with_imdb_id(df: DataFrame) -> DataFrame:
     return df.withColumn("imdb_id", imdb_id_of(F.col("m")))
 
 
-def dedupe_films(films: DataFrame) -> DataFrame:
+def dedupe_films(films: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One film record per imdb id (records without an id form one group), lowest ordinal kept."""
-    return dedupe_keep_first(films, ["imdb_id"], "ordinal")
+    return dedupe_keep_first(films, ["imdb_id"], "ordinal", within)
 
 
 def typed_records(df: DataFrame) -> DataFrame:
@@ -157,9 +159,9 @@ def normalize_films(df: DataFrame) -> DataFrame:
     return compute_once(merged, m=F.col("m"), alt_titles=F.col("alt_titles"))
 
 
-def kept_films(records: DataFrame) -> DataFrame:
-    """Deduplicated, normalised film records: ``ordinal, record, m, imdb_id, alt_titles``."""
-    return normalize_films(dedupe_films(with_imdb_id(film_records(parse_records(records)))))
+def kept_films(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated, normalised film records: ``ordinal, record, m, imdb_id, alt_titles``, and other columns as they are."""
+    return normalize_films(dedupe_films(with_imdb_id(film_records(parse_records(records))), within))
 
 
 def field_items(m: Column, key: str) -> Column:
@@ -172,10 +174,11 @@ def field_text(m: Column, key: str) -> Column:
     return F.array_join(field_items(m, key), " ")
 
 
-def typed_films(kept: DataFrame) -> DataFrame:
-    """Typed film rows from :func:`kept_films` output (all clean columns, any extras dropped)."""
+def typed_films(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed film rows from :func:`kept_films` output (``keep`` and all clean columns, any extras dropped)."""
     m = F.col("m")
     texts = kept.select(
+        *keep,
         F.col("ordinal"),
         F.col("imdb_id"),
         field_text(m, "url").alias("url"),
@@ -185,22 +188,25 @@ def typed_films(kept: DataFrame) -> DataFrame:
         *[field_text(m, key).alias(f"_text{i}") for i, key in enumerate(TEXT_FIELDS)],
     )
     return texts.select(
+        *keep,
         *[c for c in CLEAN_WIKI_COLUMNS if c not in ("budget", "box_office", "release_date", "running_time")],
         parse_money("_text0", strip_citation_marks=True).alias("budget"),
         parse_money("_text1").alias("box_office"),
         parse_release_date("_text2").alias("release_date"),
         parse_minutes("_text3").alias("running_time"),
-    ).select(*CLEAN_WIKI_COLUMNS)
+    ).select(*keep, *CLEAN_WIKI_COLUMNS)
 
 
-def clean_wiki(records: DataFrame) -> DataFrame:
+def clean_wiki(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Raw infobox records to one typed row per film, keyed by ordinal.
 
+    ``within`` names columns that keep several inputs apart, such as deliveries; they stay in front.
+
     Output columns are fixed (:data:`CLEAN_WIKI_COLUMNS`); the 90 % null rule
     that prunes the other record keys is applied by :func:`widen_films`, which
     keeps these columns protected, so it cannot change this output.
     """
-    return typed_films(kept_films(records))
+    return typed_films(kept_films(records, within), within)
 
 
 # ---------------------------------------------------------------- record views

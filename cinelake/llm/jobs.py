@@ -19,11 +19,15 @@ from cinelake.llm.packing import pack_documents
 from cinelake.llm.repeated_passages import cut_repeated_passages
 from cinelake.llm.secrets import BASE_RULES, listed, with_secrets
 from cinelake.llm.tables import corpus_table
+from cinelake.llm.token_alignment import align_tokenizers, group_text, link_counts, link_sums
 from cinelake.llm.url_filters import UrlRule, judge_urls
 
 #: File of the 50,000-token byte-level vocabulary in the folder of tokenizers.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+#: File of the 32,000-piece vocabulary in the folder of tokenizers.
+PIECES = "piece_bpe_32k.model"
+
 URL_RULES = (
     UrlRule("allow", "com", "/"),
     UrlRule("block", "example.com", "/en/"),
@@ -125,3 +129,14 @@ def cut_digests(cut: DataFrame) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Sizes and digest of what is left of every document without the passages that occur elsewhere too."""
     return cut_digests(cut_repeated_passages(corpus_table(spark, root, "documents")))
+
+
+def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """How two vocabularies cut every document: sizes, how common its token links are, and a digest of its groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = align_tokenizers(corpus_table(spark, root, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
+    sums = link_sums(rows, link_counts(rows))
+    written = F.sha2(group_text(F.col("a_ids"), F.col("b_ids"), F.col("a_counts"), F.col("b_counts")), 256)
+    sizes = [F.size(ids).cast("bigint").alias(name) for name, ids in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_counts"))]
+    found = rows.select("row", "doc_id", *sizes, F.when(F.size("a_ids") > 0, written).otherwise("").alias("groups_sha256")).join(sums, "row", "left")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")

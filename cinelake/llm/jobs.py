@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from cinelake.llm.chats import final_messages, formatted_chats, learned_text, turns_of
 from cinelake.llm.decontamination import contaminated
 from cinelake.llm.languages import fit_language_model, language_of
+from cinelake.llm.lexical_search import search_documents
 from cinelake.llm.main_text import extract_main_text
 from cinelake.llm.near_duplicates import near_duplicates
 from cinelake.llm.neighbours import nearest
 from cinelake.llm.packing import pack_documents
 from cinelake.llm.repeated_passages import cut_repeated_passages
 from cinelake.llm.secrets import BASE_RULES, listed, with_secrets
+from cinelake.llm.similar_sets import similar_documents
 from cinelake.llm.tables import corpus_table
 from cinelake.llm.token_alignment import align_tokenizers, group_text, link_counts, link_sums
 from cinelake.llm.url_filters import UrlRule, judge_urls
@@ -140,3 +142,13 @@ def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     sizes = [F.size(ids).cast("bigint").alias(name) for name, ids in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_counts"))]
     found = rows.select("row", "doc_id", *sizes, F.when(F.size("a_ids") > 0, written).otherwise("").alias("groups_sha256")).join(sums, "row", "left")
     return found.select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")
+
+
+def benchmark_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that share most rare vocabulary with each benchmark text."""
+    return search_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every document among those that share nine tenths of their three-word shingles."""
+    return similar_documents(corpus_table(spark, root, "documents"))

@@ -25,12 +25,12 @@ from cinelake.operators.rows import with_dense_numbers
 
 TOP = 50
 #: Items that search all documents at a time; their terms go to every task.
-BLOCK_ITEMS = 1000
+BLOCK_ITEMS = 500
 #: Documents of one grid.
-GRID_DOCUMENTS = 1 << 14
+GRID_DOCUMENTS = 1 << 11
 SLICE_BYTES = 4 << 20
 #: Ranges of so many documents (as a power of two) are opened in order of their bounds, a few first and then more.
-RANGE_BITS, FIRST_RANGES = 5, 2
+RANGE_BITS, FIRST_RANGES = 3, 4
 
 #: Bytes of letters, digits and all characters beyond ASCII.
 IN_TERM = np.zeros(256, bool)
@@ -203,26 +203,14 @@ def _search_block(docs: DataFrame, items: list) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = Best.none(len(items))
-        waiting: list[pa.RecordBatch] = []
-
-        def search_waiting():
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            waiting.clear()
-            terms = table["terms"].combine_chunks()
-            row, column = np.asarray(pc.list_flatten(terms)), np.asarray(pc.list_parent_indices(terms))
-            times = np.asarray(pc.list_flatten(table["times"].combine_chunks()))
-            length = 50 + 50 * np.asarray(table["n"]) * n_docs // max(n_terms, 1)
+        for part in (batch.slice(start, GRID_DOCUMENTS) for batch in batches for start in range(0, len(batch), GRID_DOCUMENTS)):
+            row, column = np.asarray(pc.list_flatten(part["terms"])), np.asarray(pc.list_parent_indices(part["terms"]))
+            times = np.asarray(pc.list_flatten(part["times"]))
+            length = 50 + 50 * np.asarray(part["n"]) * n_docs // max(n_terms, 1)
             value = weight[row] * (1_000_000_000 * times // (1000 * times + 20 * length[column]))
             found = value > 0
             if found.any():
-                search_grid(Treap(place[row[found]], column[found], value[found]), np.asarray(table["doc_id"]), item_rows, row_items, best)
-
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= GRID_DOCUMENTS:
-                search_waiting()
-        if waiting:
-            search_waiting()
+                search_grid(Treap(place[row[found]], column[found], value[found]), np.asarray(part["doc_id"]), item_rows, row_items, best)
         yield pa.RecordBatch.from_arrays([pa.array(numbers[best.item]), pa.array(best.doc), pa.array(best.score)], names=["number", "doc_id", "score"])
 
     return grid.select("doc_id", "n", "terms", "times").mapInArrow(search, "number bigint, doc_id bigint, score bigint")

@@ -1,6 +1,7 @@
 """Documents linked by a high overlap of their three-word shingles, found by way of groups of similar documents.
 
-Documents are sorted by their least shingle hashes and cut into groups of up to 64. A group keeps the union of
+Documents are sorted by their least shingle hashes, and those with the same least hash are cut into groups of up to
+64, each with the first such document as a common member. A group keeps the union of
 its members' shingles and, for each of them, one bit per member that has it. A document can only be linked to a
 member if enough of its shingles are in the union; then the bits give its overlap with all members at once.
 
@@ -30,9 +31,10 @@ PERCENT = 90
 #: Members of a group, one for each bit of a 64-bit number.
 MEMBERS = 64
 #: Counters that tell common shingles from rare ones; several shingles share one.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 SLICE_BYTES = 4 << 20
 KEY = ["key_1", "key_2"]
+LEAST = ["least_1", "least_2"]
 
 
 def linked(shared: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def linked(shared: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
 
 
 def counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(46)).astype(np.int64)
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +77,16 @@ def rarest(shingles: np.ndarray, at: np.ndarray, levels: np.ndarray) -> tuple[np
     return numbers[np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], kept)].view(np.int64), ends
 
 
+def least_hashes(shingles: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The least of each set's elements in two random orders; similar sets mostly have the same."""
+    full, out = np.diff(at) > 0, []
+    for seed in (1, 2):
+        out.append(np.zeros(len(full), np.int64))
+        if full.any():
+            out[-1][full] = np.minimum.reduceat(mix(shingles + np.uint64(seed)), at[:-1][full]).view(np.int64)
+    return out
+
+
 def _rare_shingles(levels: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,38 +94,44 @@ def _rare_shingles(levels: np.ndarray):
             for texts in slices(batch.column(1), SLICE_BYTES):
                 shingles, at = shingle_sets(texts, SHINGLE_WORDS)
                 rare, rare_at = rarest(shingles, at, levels)
-                columns = [pa.array(np.diff(at), pa.int64()), *map(pa.array, set_digests(shingles, at)), pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(rare))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names=["doc_id", "n", *KEY, "rare"])
+                columns = [pa.array(np.diff(at), pa.int64()), *map(pa.array, set_digests(shingles, at)), *map(pa.array, least_hashes(shingles, at))]
+                columns.append(pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(rare)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names=["doc_id", "n", *KEY, *LEAST, "rare"])
                 done += len(texts)
 
     return describe
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets with their two least hashes, by which similar ones come next to each other."""
-    for batch in batches:
-        for texts in slices(batch.column(0), SLICE_BYTES):
-            shingles, at = shingle_sets(texts, SHINGLE_WORDS)
-            full = np.diff(at) > 0
-            least = [np.zeros(len(texts), np.uint64) for _ in range(2)]
-            for seed, column in enumerate(least):
-                if full.any():
-                    column[full] = np.minimum.reduceat(mix(shingles + np.uint64(seed + 1)), at[:-1][full])
-            columns = [*map(pa.array, set_digests(shingles, at)), *(pa.array(column.view(np.int64)) for column in least)]
-            sets = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*columns, sets], names=[*KEY, "least_1", "least_2", "shingles"])
-
-
 def overlaps(bits: np.ndarray) -> np.ndarray:
     """For each of the 64 members, how many of the numbers have its bit."""
     return np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
 
 
+def _cut_into_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``group, node``: groups of neighbours, given nodes in order of their least hashes."""
+    group, least, first, size = (TaskContext.get().partitionId() << 32) - 1, None, None, 0
+    for batch in batches:
+        out = []
+        for node, now in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if now != least:
+                group, least, first, size = group + 1, now, node, 0
+            elif size == MEMBERS:
+                group, size = group + 1, 1
+                out.append((group, first))
+            size += 1
+            out.append((group, node))
+        groups, nodes = zip(*out) if out else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(nodes, pa.int64())], names=["group", "node"])
+
+
 GROUPS = "group bigint, members array<bigint>, sizes array<bigint>, union array<bigint>, bits array<bigint>, links array<struct<a: bigint, b: bigint>>"
+GROUP_TYPE = pa.schema(
+    [("group", pa.int64()), *((name, pa.list_(pa.int64())) for name in ("members", "sizes", "union", "bits")), ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
+)
 
 
-def _group_row(number: int, nodes: list[int], sets: list[np.ndarray], first: tuple[int, np.ndarray]) -> dict:
-    """A group with its union, its members' bits, and the links that tie its members together and to ``first``."""
+def _group_row(group: int, nodes: list[int], sets: list[np.ndarray]) -> dict:
+    """A group with its union, its members' bits, and links that tie together all members that hang together."""
     sizes = np.array([len(s) for s in sets])
     union, place = np.unique(np.concatenate(sets), return_inverse=True)
     bits = np.zeros(len(union), np.uint64)
@@ -126,50 +144,48 @@ def _group_row(number: int, nodes: list[int], sets: list[np.ndarray], first: tup
                 links.append({"a": nodes[k], "b": nodes[other]})
                 root[root == root[k]] = root[other]
         start += size
-    if first[0] != nodes[0] and linked(len(np.intersect1d(first[1], sets[0], assume_unique=True)), len(first[1]), len(sets[0])):
-        links.append({"a": nodes[0], "b": first[0]})
-    return {"group": number, "members": nodes, "sizes": sizes, "union": union.view(np.int64), "bits": bits.view(np.int64), "links": links}
+    return {"group": group, "members": nodes, "sizes": sizes, "union": union.view(np.int64), "bits": bits.view(np.int64), "links": links}
 
 
-def _cut_into_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of neighbours with the same least hash, given sets in order of these hashes."""
-    schema = pa.schema(
-        [("group", pa.int64()), *((name, pa.list_(pa.int64())) for name in ("members", "sizes", "union", "bits")), ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
-    )
-    number = TaskContext.get().partitionId() << 32
-    now, nodes, sets, first = None, [], [], (0, None)
+def node_sets(keys: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`shingle_sets`, and whether each text is the one that its node stands for (others may share its id)."""
+    shingles, at = shingle_sets(texts, SHINGLE_WORDS)
+    return shingles, at, set_digests(shingles, at)[0] == np.asarray(keys)
+
+
+def _gather_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole groups from rows ``group, node, key_1, text`` in order of ``group``; a node may be repeated."""
+    now, members = None, {}
     for batch in batches:
-        rows, at = np.asarray(batch.column(2).flatten()).view(np.uint64), np.asarray(batch.column(2).offsets)
-        at = at - at[0]
-        done = []
-        for k, (node, least) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-            if nodes and (least != now or len(nodes) == MEMBERS):
-                done.append(_group_row(number, nodes, sets, first))
-                number, nodes, sets = number + 1, [], []
-            if least != now:
-                now, first = least, (node, rows[at[k] : at[k + 1]])
-            nodes.append(node)
-            sets.append(rows[at[k] : at[k + 1]])
-        if done:
-            yield pa.RecordBatch.from_pylist(done, schema)
-    if nodes:
-        yield pa.RecordBatch.from_pylist([_group_row(number, nodes, sets, first)], schema)
+        groups, nodes, done = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
+        for texts in slices(batch.column(3), SLICE_BYTES):
+            shingles, at, right = node_sets(batch.column(2).slice(done, len(texts)), texts)
+            for k in np.flatnonzero(right).tolist():
+                if groups[done + k] != now:
+                    if members:
+                        yield pa.RecordBatch.from_pylist([_group_row(now, list(members), list(members.values()))], GROUP_TYPE)
+                    now, members = groups[done + k], {}
+                members[nodes[done + k]] = shingles[at[k] : at[k + 1]].copy()
+            done += len(texts)
+    if members:
+        yield pa.RecordBatch.from_pylist([_group_row(now, list(members), list(members.values()))], GROUP_TYPE)
 
 
 def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between documents and the members of groups, for groups whose union has enough of the document's shingles."""
     for batch in batches:
-        links = []
-        for k in range(len(batch)):
-            node, (shingles, union, bits, sizes) = batch.column(0)[k].as_py(), (np.asarray(batch.column(c)[k].values) for c in range(1, 5))
-            shingles, union = shingles.view(np.uint64), union.view(np.uint64)
-            place = np.minimum(np.searchsorted(union, shingles), len(union) - 1)
-            inside = union[place] == shingles
-            if 100 * inside.sum() < PERCENT * len(shingles):
-                continue
-            shared = overlaps(bits[place[inside]].view(np.uint64))[: len(sizes)]
-            members = np.asarray(batch.column(5)[k].values)
-            links += [(node, other) for other in members[linked(shared, len(shingles), sizes)].tolist()]
+        links, done = [], 0
+        for texts in slices(batch.column(2), SLICE_BYTES):
+            shingles, at, right = node_sets(batch.column(1).slice(done, len(texts)), texts)
+            for k in np.flatnonzero(right).tolist():
+                node, (union, bits, sizes, members) = batch.column(0)[done + k].as_py(), (np.asarray(batch.column(c)[done + k].values) for c in range(3, 7))
+                own, union = shingles[at[k] : at[k + 1]], union.view(np.uint64)
+                place = np.minimum(np.searchsorted(union, own), len(union) - 1)
+                inside = union[place] == own
+                if 100 * inside.sum() >= PERCENT * len(own):
+                    shared = overlaps(bits[place[inside]].view(np.uint64))[: len(sizes)]
+                    links += [(node, other) for other in members[linked(shared, len(own), sizes)].tolist()]
+            done += len(texts)
         a, b = zip(*links) if links else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -185,36 +201,37 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     levels = shingle_levels(docs.select("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.mapInArrow(_rare_shingles(levels), f"doc_id {id_type}, n bigint, key_1 bigint, key_2 bigint, rare array<bigint>")
+    rows = docs.mapInArrow(_rare_shingles(levels), f"doc_id {id_type}, n bigint, key_1 bigint, key_2 bigint, least_1 bigint, least_2 bigint, rare array<bigint>")
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "rare_shingles")
 
     # Equal sets are one node from here on, so exact copies cost nothing more.
-    nodes = rows.where("n > 0").groupBy(*KEY).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("rare").alias("rare"))
-    nodes = saved(nodes, "nodes")
+    firsts = [F.first(name).alias(name) for name in ("n", *LEAST, "rare")]
+    nodes = saved(rows.where("n > 0").groupBy(*KEY).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), *firsts), "nodes")
     rare = nodes.select("node", F.explode("rare").alias("shingle"))
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     rare = saved(rare.join(shared, "shingle"), "shared_shingles")
-    open_nodes = nodes.join(rare.select("node").distinct(), "node", "left_semi").select(*KEY, "node", "least")
-
-    texts = docs.join(open_nodes.select(F.col("least").alias("doc_id")).distinct(), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_whole_sets, "key_1 bigint, key_2 bigint, least_1 bigint, least_2 bigint, shingles array<bigint>").dropDuplicates(KEY)
-    sets = saved(sets.join(open_nodes.select(*KEY, "node"), KEY).select("node", "least_1", "least_2", "shingles"), "sets")
-    near = sets.repartitionByRange("least_1", "least_2", "node").sortWithinPartitions("least_1", "least_2", "node")
-    groups = saved(near.select("node", "least_1", "shingles").mapInArrow(_cut_into_groups, GROUPS), "groups")
+    places = saved(nodes.join(rare.select("node").distinct(), "node", "left_semi").select("node", *LEAST), "places")
+    order = [*LEAST, "node"]
+    places = saved(places.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "least_1").mapInArrow(_cut_into_groups, "group bigint, node bigint"), "members")
+
+    # A node's text is that of its least id; of rows that repeat the id, those with other sets drop out.
+    named = nodes.select("node", "key_1", F.col("least").alias("id"))
+    texts = docs.join(named, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "key_1", "text")
+    near = texts.join(places, "node").select("group", "node", "key_1", "text").repartition("group").sortWithinPartitions("group")
+    groups = saved(near.mapInArrow(_gather_groups, GROUPS), "groups")
     inner = groups.select(F.inline("links"))
     roots = component_roots(inner)
 
     # Documents look at the groups that share a rare shingle and aren't tied to them yet.
-    placed = groups.select("group", F.inline(F.arrays_zip(F.col("members").alias("node"), F.col("sizes").alias("n")))).join(roots, "node", "left")
+    placed = places.join(nodes.select("node", "n"), "node").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node")).join(rare, "node")
     several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     placed = saved(placed.join(several, "shingle"), "placed")
     there = placed.groupBy("shingle", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
     fits = f"q.root < g.root and q.group <> g.group and {PERCENT} * g.from <= 100 * q.n and 100 * g.to >= {PERCENT} * q.n"
-    looks = placed.alias("q").join(there.alias("g"), F.expr(f"q.shingle = g.shingle and {fits}")).select("q.node", "g.group").distinct()
-    looks = looks.join(sets.select("node", "shingles"), "node").join(groups, "group").select("node", "shingles", "union", "bits", "sizes", "members")
-    outer = looks.mapInArrow(_open_groups, "a bigint, b bigint")
-    roots = component_roots(inner.union(outer))
+    looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.shingle = g.shingle and {fits}")).select("q.node", "g.group").distinct(), "looks")
+    opened = groups.join(looks, "group").join(texts, "node").select("node", "key_1", "text", "union", "bits", "sizes", "members")
+    roots = component_roots(inner.union(opened.mapInArrow(_open_groups, "a bigint, b bigint")))
 
     tied = nodes.select(*KEY, "node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tied = saved(tied, "tied")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.expressions import let, row_key, words_of
+from cinelake.llm.expressions import let, row_key, unused, words_of
 from cinelake.llm.tables import saved
 
 #: Of the words at a place, each mask reads those marked 1.
@@ -102,4 +102,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no passage with ``benchmark``."""
     found = saved(contaminated(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found.withColumnRenamed("doc_id", "found"), F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+    name = unused(docs, "found")
+    return docs.join(found.withColumnRenamed("doc_id", name), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

@@ -12,6 +12,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An open paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
+#: Elements that may lack an end tag: which others end where they begin, and what those must lie in.
+ENDS_SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select"}),
+}
+
 #: Elements that hold one piece of a longer text.
 PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th figcaption".split())
 
@@ -52,6 +63,15 @@ def blocks_of(html: str | None) -> list[Block]:
                 del stack[depth:]
                 return
 
+    def close_siblings(names: set[str], around: set[str]):
+        outermost = len(stack)
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] in around:
+                break
+            if stack[depth][0] in names:
+                outermost = depth
+        del stack[outermost:]
+
     for tag in MARKUP.finditer(html):
         if text := html[at : tag.start()]:
             parts.append(text)
@@ -70,8 +90,8 @@ def blocks_of(html: str | None) -> list[Block]:
         elif name not in VOID:
             if name in ENDS_PARAGRAPH:
                 close("p")
-            elif name == "li":
-                close("li")
+            elif name in ENDS_SIBLINGS:
+                close_siblings(*ENDS_SIBLINGS[name])
             names = " ".join("".join(x) for x in NAMES.findall(tag[4])) if tag[4] else ""
             stack.append((name, (name, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())), tag.start()))
     parts.append(html[at:])

@@ -98,7 +98,7 @@ def ids_crc32(ids: Column) -> Column:
 def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in sequences of 2048 tokens, with a checksum of its tokens."""
     packed = pack_documents(corpus_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return packed.select("doc_id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset", "fewest")
 
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -44,11 +44,11 @@ RESULT = "lang string, score double, spans array<struct<start: int, end: int, la
 def script_table() -> np.ndarray:
     """Script number by the first two UTF-8 bytes of a character above U+007F; -1 for other pairs."""
     starts = np.array([0, *(a for a, _ in SCRIPT_RANGES)])
-    numbers = np.array([SCRIPTS.index(name) for name in ["Latin", *(name for _, name in SCRIPT_RANGES)]], np.int8)
+    numbers = np.array([SCRIPTS.index(name) for name in ["Latin", *(name for _, name in SCRIPT_RANGES)]], np.int16)
     first, second = np.meshgrid(np.arange(256), np.arange(256), indexing="ij")
     point = np.where(first < 0xE0, (first & 0x1F) << 6 | second & 0x3F, (first & 0x0F) << 12 | (second & 0x3F) << 6)
     table = numbers[np.searchsorted(starts, point, "right") - 1]
-    return np.where((first >= 0xC3) & (first < 0xF0) & (table != SCRIPTS.index("Symbols")), table, -1).astype(np.int8)
+    return np.where((first >= 0xC3) & (first < 0xF0) & (table != SCRIPTS.index("Symbols")), table, -1).astype(np.int16)
 
 
 SCRIPT_OF = script_table()
@@ -68,7 +68,7 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 def scripts(data: np.ndarray) -> np.ndarray:
     """Script number of the character that starts at each byte; -1 for other bytes."""
-    out = np.where(IS_ASCII_LETTER[data], np.int8(LATIN), np.int8(-1))
+    out = np.where(IS_ASCII_LETTER[data], np.int16(LATIN), np.int16(-1))
     wide = np.flatnonzero(data >= 0xC3)
     out[wide] = SCRIPT_OF[data[wide], data[np.minimum(wide + 1, len(data) - 1)]]
     return out
@@ -137,8 +137,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     order = np.argsort(-lengths, kind="stable")
     at, lengths = first[:-1][order], lengths[order]
     running = len(at) - np.searchsorted(lengths[::-1], np.arange(lengths[0] if len(lengths) else 0), "right")
-    came_from = np.empty(scores.shape, np.int8)
-    same = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.empty(scores.shape, np.int16)
+    same = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(at), scores.shape[1]), np.float64)
     for step, n in enumerate(running):
         now = best[:n]
@@ -148,8 +148,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
         came_from[rows] = np.where(now >= switched, same, leader[:, None])
         np.maximum(now, switched, out=now)
         now += scores[rows]
-    path = np.empty(len(scores), np.int8)
-    state = best.argmax(axis=1).astype(np.int8)
+    path = np.empty(len(scores), np.int16)
+    state = best.argmax(axis=1).astype(np.int16)
     for step in range(len(running) - 1, -1, -1):
         rows = at[: running[step]] + step
         path[rows] = state[: running[step]]
@@ -184,11 +184,11 @@ def label_texts(column: pa.Array, model: LanguageModel, penalty: float) -> pa.Ar
             bounds.append(np.stack([points[starts] - before, points[ends - 1] - before + 1], axis=1))
     first = np.cumsum(np.concatenate(counts)) if k else np.zeros(n + 1, np.int64)
     size, bound = np.concatenate(sizes), np.concatenate(bounds)
-    path = best_path(np.concatenate(scores), first, penalty) if len(size) else np.empty(0, np.int8)
+    path = best_path(np.concatenate(scores), first, penalty) if len(size) else np.empty(0, np.int16)
     text_of = np.repeat(np.arange(n), np.diff(first))
     share = np.bincount(text_of * k + path, size, n * k).reshape(n, k) if k else np.zeros((n, 1))
     names = np.array([*model.languages, UNDETERMINED], object)
-    changes = (np.diff(text_of, prepend=-1) != 0) | (np.diff(path, prepend=np.int8(0)) != 0)
+    changes = (np.diff(text_of, prepend=-1) != 0) | (np.diff(path, prepend=np.int16(0)) != 0)
     opens = np.flatnonzero(changes & has_letter[text_of])
     closes = np.append(np.flatnonzero(changes), len(path))
     closes = closes[np.searchsorted(closes, opens, "right")] - 1 if len(opens) else opens

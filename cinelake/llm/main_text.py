@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.html_blocks import Block, blocks_of
-from cinelake.llm.near_duplicates import word_hashes
+from cinelake.llm.html_blocks import PIECES, Block, blocks_of
+from cinelake.llm.shingles import hashed_words
 from cinelake.llm.text_arrays import LOWER, padded, word_bounds
 
 PATH_BUCKETS, WORD_BUCKETS = 2048, 4096
@@ -62,11 +62,14 @@ def made_up_page(rng: random.Random) -> tuple[str, str]:
         return part(opening, "".join(part(rng.choice(["p", "p", "div", "h3", "span", "button"]), text()) for _ in range(rng.randint(1, 5))))
 
     openings = [o for o in OTHER_PARTS.split("|") if o != "div" or rng.random() < 0.3]
+    marks = [o.split(" ", 1)[1] for o in OTHER_PARTS.split("|") if " " in o]
     body = [part("h1", "\x02" + prose(6))] * (rng.random() < 0.8)
     for _ in range(rng.choice([1, 2, 5, 10, 25])):
         body.append(part(rng.choice(["p"] * 8 + ["h2", "blockquote", "li", "pre", "td"]), "\x02" + prose(rng.choice([1, 3, 10, 30, 80]))))
         if rng.random() < 0.15:
             body.append(other(rng.choice(openings)))
+        if rng.random() < 0.1:
+            body.append(part(f"p {rng.choice(marks)}", "\x03" + prose(rng.choice([2, 6, 15]))))
     before, after = ([other(rng.choice(openings)) for _ in range(rng.randint(0, 4))] for _ in range(2))
     article = part(rng.choice(ARTICLE_PARTS.split("|")), "".join(body))
     if rng.random() < 0.4:
@@ -86,7 +89,7 @@ def features(blocks: list[Block]) -> tuple[np.ndarray, ...]:
     data = LOWER[data]
     starts, ends, first = word_bounds(data, offsets)
     plain = np.array([[np.log1p(len(block.text)) / 5, block.linked] for block in blocks])
-    return np.concatenate(paths), np.cumsum([0, *map(len, paths)])[:-1], (word_hashes(data, starts, ends) % np.uint64(WORD_BUCKETS)).astype(np.int64), first[:-1], plain
+    return np.concatenate(paths), np.cumsum([0, *map(len, paths)])[:-1], (hashed_words(data, starts, ends) % np.uint64(WORD_BUCKETS)).astype(np.int64), first[:-1], plain
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -213,9 +216,10 @@ def main_texts(pages: list[str | None], labeller: BlockLabeller) -> list[str]:
         return [""] * len(pages)
     first = np.cumsum([0, *map(len, found)])
     scores = labeller.scores(features(blocks), first)
-    # Pieces of one element are kept or left together.
-    together = np.repeat(np.arange(len(found)), np.diff(first)) << 40 | np.array([block.group for block in blocks])
-    _, element = np.unique(together, return_inverse=True)
+    # Pieces of one element with the same classes and ids are kept or left together.
+    numbers: dict[tuple, int] = {}
+    pages_of = np.repeat(np.arange(len(found)), np.diff(first)).tolist()
+    element = np.array([numbers.setdefault((page, b.group, *(word for word in b.path if word not in PIECES)), len(numbers)) for page, b in zip(pages_of, blocks)])
     chosen = np.bincount(element, scores)[element] > 0
     return ["\n".join(blocks[i].text for i in range(a, b) if chosen[i]) for a, b in zip(first, first[1:])]
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
+from cinelake.llm.shingles import FACTORS, mix, set_digests, shingle_sets
 from cinelake.llm.tables import saved
-from cinelake.llm.text_arrays import LOWER, padded, slices, word_bounds
+from cinelake.llm.text_arrays import slices
 
 SHINGLE_WORDS = 5
 #: A pair at the threshold shares no band with a probability of (1 - 0.75**5)**40, or 2 in 100,000.
@@ -29,58 +31,15 @@ PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_WORDS)]
 SLICE_BYTES = 2 << 20
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+#: Added to a set's hashes for each turn of sketching.
+STEP = 0x9E3779B97F4A7C15
 
 
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-FACTORS = mix(np.arange(1001, 1001 + max(SHINGLE_WORDS, ROWS), dtype=np.uint64)) | np.uint64(1)
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out)
-
-
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word: differences of one running polynomial hash over all bytes."""
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)))])
-    return mix((running[ends] - running[starts]) * powers(INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
-
-
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts, and where each text's begin (one more at the end)."""
-    data, offsets = padded(texts)
-    data = LOWER[data]
-    starts, ends, first = word_bounds(data, offsets)
-    words = np.diff(first)
-    counts = np.where(words, np.maximum(words - SHINGLE_WORDS + 1, 1), 0)
-    at = np.concatenate([[0], np.cumsum(counts)])
-    position = np.arange(at[-1]) + np.repeat(first[:-1] - at[:-1], counts)
-    end = np.repeat(first[1:], counts)
-    hashes, shingles = word_hashes(data, starts, ends), np.zeros(at[-1], np.uint64)
-    for k in range(SHINGLE_WORDS):
-        there = position + k < end
-        shingles += np.where(there, hashes[np.where(there, position + k, 0)] * FACTORS[k] if len(hashes) else 0, np.uint64(0))
-    shingles = mix(shingles)
-    for a, b in zip(at[:-1], at[1:]):
-        shingles[a:b].sort()
-    new = np.ones(len(shingles), bool)
-    new[1:] = shingles[1:] != shingles[:-1]
-    new[at[:-1][counts > 0]] = True
-    return shingles[new], np.concatenate([[0], np.cumsum(new)])[at]
-
-
-def set_keys(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One number for each set, equal for equal sets."""
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(7)))])
-    return mix(totals[at[1:]] - totals[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
+def set_keys(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
+    """16 bytes for each set, equal for equal sets; null for an empty one."""
+    keys = np.stack(set_digests(shingles, at), axis=1)
+    every = pa.BinaryArray.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(np.arange(0, 16 * len(keys) + 1, 16, dtype=np.int32)), pa.py_buffer(keys)])
+    return pc.if_else(pa.array(np.diff(at) > 0), every, pa.scalar(None, pa.binary()))
 
 
 def parities(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -100,7 +59,7 @@ def sketches(shingles: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     sets = np.repeat(np.arange(len(at) - 1), np.diff(at))
     filled = np.full((len(at) - 1, size), np.iinfo(np.uint64).max)
     for turn in range(2 * size):
-        value = mix(shingles + np.uint64((turn + 1) * BASE % (1 << 64)))
+        value = mix(shingles + np.uint64((turn + 1) * STEP % (1 << 64)))
         bins = (value >> np.uint64(32)) * np.uint64(size) >> np.uint64(32) if turn < size else turn - size
         np.minimum.at(filled.reshape(-1), sets * size + np.asarray(bins).astype(np.int64), (value & np.uint64(0xFFFFFFFF)) | np.uint64(turn << 32))
         still = (filled == np.iinfo(np.uint64).max).any(axis=1)[sets]
@@ -120,7 +79,7 @@ def _sketch_documents(batches):
     for batch in batches:
         done = 0
         for texts in slices(batch.column(1), SLICE_BYTES):
-            shingles, at = shingle_sets(texts)
+            shingles, at = shingle_sets(texts, SHINGLE_WORDS)
             sizes = np.diff(at)
             key = set_keys(shingles, at)
             full = np.flatnonzero(sizes)
@@ -130,7 +89,7 @@ def _sketch_documents(batches):
                 [
                     batch.column(0).slice(done, len(texts)),
                     pa.array(sizes, pa.int64()),
-                    pa.array(key, mask=sizes == 0),
+                    key,
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(bands.reshape(-1))),
                 ],
                 names=["doc_id", "n_shingles", "node", "bands"],
@@ -141,11 +100,11 @@ def _sketch_documents(batches):
 def _shingle_documents(batches):
     for batch in batches:
         for texts in slices(batch.column(0), SLICE_BYTES):
-            shingles, at = shingle_sets(texts)
+            shingles, at = shingle_sets(texts, SHINGLE_WORDS)
             bits = parities(shingles, at).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(set_keys(shingles, at)),
+                    set_keys(shingles, at),
                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64))),
                     *(pa.array(bits[:, k]) for k in range(PARITY_WORDS)),
                 ],
@@ -171,7 +130,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     rows = saved(
         docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-            _sketch_documents, f"doc_id {docs.schema[id].dataType.simpleString()}, n_shingles bigint, node bigint, bands array<bigint>"
+            _sketch_documents, f"doc_id {docs.schema[id].dataType.simpleString()}, n_shingles bigint, node binary, bands array<bigint>"
         ),
         "sketches",
     )
@@ -185,7 +144,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     named = members.select("node").distinct().join(rows.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).join(named.select("doc_id").distinct(), "doc_id", "left_semi")
-    schema = ", ".join(["node bigint", "shingles array<bigint>", *(f"{name} bigint" for name in PARITY_COLUMNS)])
+    schema = ", ".join(["node binary", "shingles array<bigint>", *(f"{name} bigint" for name in PARITY_COLUMNS)])
     sets = saved(texts.select("text").mapInArrow(_shingle_documents, schema).dropDuplicates(["node"]), "shingles")
 
     # First every member against the least member of its bucket.

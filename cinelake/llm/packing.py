@@ -12,6 +12,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -36,6 +37,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 STARTS_WORD = ~IS_SPACE
 STARTS_WORD[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+#: Strings that the vocabulary reads as one token wherever a text has them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 PIECES = "piece int, start bigint, length bigint, ids array<int>"
 
 
@@ -44,13 +48,16 @@ class WordTokenizer:
 
     Such a vocabulary never joins a word to the space before the next one, so a text's ids
     are those of its words, each with its leading space. ``path`` is a file of ranks (a
-    token in base 64 and its id per line).
+    token in base 64 and its id per line). Texts that hold a string of ``special`` are cut there first; without
+    any, such strings are plain text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: dict[str, int] | None = None):
+        self.special = special or {}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(id) for token, id in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.cutting = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -63,6 +70,19 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin (one more at the end). Null is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= np.asarray(pc.match_substring(texts, token), bool)
+        if not special.any():
+            return self._plain(texts)
+        ids, at = self._plain(pc.if_else(pa.array(special), pa.scalar(b"", texts.type), texts))
+        cut = [self.cutting.encode_to_numpy(text.decode(), allowed_special="all") for text in texts.filter(pa.array(special)).to_pylist()]
+        sizes = np.diff(at)
+        sizes[special] = [len(x) for x in cut]
+        return np.insert(ids, np.repeat(at[:-1][special], sizes[special]), np.concatenate(cut)), np.append(0, np.cumsum(sizes))
+
+    def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8_bytes(texts)
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
@@ -95,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
     """
 
     def cut(batches):
-        tokenize = WordTokenizer(tokenizer_file)
+        tokenize = WordTokenizer(tokenizer_file, SPECIAL_TOKENS)
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1), SLICE_BYTES):
@@ -162,7 +182,11 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; no sequence holds more than ``capacity`` tokens and none has gaps."""
+    """``pieces`` with ``sequence_id``, ``offset`` and ``fewest``; no sequence holds more than ``capacity`` tokens and none has gaps.
+
+    Pieces whose ``sequence_id`` agrees but for its last 32 bits were packed together, and no packing of those
+    takes fewer sequences than ``fewest``.
+    """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     length_at = pieces.columns.index("length")
     packed, turn, open_pieces, n = [], 0, pieces, pieces.count()
@@ -176,28 +200,29 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
                 return
             lengths = table.column(length_at).to_numpy().astype(np.int64)
             bins, offsets, free = best_fit_decreasing(lengths, capacity)
-            proven = last or len(free) == fewest_bins(lengths, capacity)
+            fewest = fewest_bins(lengths, capacity)
+            proven = last or len(free) == fewest
             sequence = (turn << 56) + (TaskContext.get().partitionId() << 32) + bins
-            for name, column in (("sequence_id", sequence), ("offset", offsets), ("settled", proven | (free[bins] <= capacity * FULL_ENOUGH))):
+            for name, column in (("sequence_id", sequence), ("offset", offsets), ("fewest", np.full(len(bins), fewest)), ("settled", proven | (free[bins] <= capacity * FULL_ENOUGH))):
                 table = table.append_column(name, pa.array(column))
             yield from table.to_batches(max_chunksize=50_000)
 
-        now = saved(open_pieces.repartition(tasks).mapInArrow(pack_task, f"{schema}, sequence_id bigint, offset bigint, settled boolean"), "packed")
+        now = saved(open_pieces.repartition(tasks).mapInArrow(pack_task, f"{schema}, sequence_id bigint, offset bigint, fewest bigint, settled boolean"), "packed")
         packed.append(now.where("settled").drop("settled"))
         open_pieces = now.where("not settled").select(*pieces.columns)
         n = 0 if last else open_pieces.count()
         turn += 1
-    out = packed[0] if packed else pieces.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")})
+    out = packed[0] if packed else pieces.withColumns({name: F.lit(0).cast("bigint") for name in ("sequence_id", "offset", "fewest")})
     for more in packed[1:]:
         out = out.union(more)
     return out
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids, sequence_id, offset`` for every piece of every document.
+    """``doc_id, piece, start, length, ids, sequence_id, offset, fewest`` for every piece of every document.
 
     ``ids`` are the piece's tokens, ``start`` counts the document's tokens before the piece, ``offset`` those before it in
-    its sequence. A null or empty text is a piece of its end token alone. Repeated rows are
+    its sequence; ``fewest`` is the bound of :func:`pack`. A null or empty text is a piece of its end token alone. Repeated rows are
     packed as often as they occur. Other columns are ignored.
     """
     pieces = saved(token_pieces(docs, tokenizer_file, id, text, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")

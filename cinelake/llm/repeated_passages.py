@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.expressions import row_key
-from cinelake.llm.near_duplicates import BASE, BYTE_CODES, INVERSE, mix, powers
+from cinelake.llm.shingles import mix
 from cinelake.llm.tables import briefly_saved, saved
 from cinelake.llm.text_arrays import slices, utf8_bytes
 
+#: A running hash over all bytes: each byte's code times the base to the power of its place.
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
 WINDOW = 200
 #: Bytes of the strings that anchors are chosen from.
 GRAM = 32
@@ -35,6 +40,13 @@ SHARD_BYTES = 1 << 20
 STRETCHES = "key bigint, start bigint, n int, anchor bigint, content bigint"
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
 def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first byte, number of windows, hash of the anchor, hash of all bytes."""
     data, offsets = utf8_bytes(texts)

@@ -34,9 +34,15 @@ BASE_RULES = (
     # Runs of 32 or more at once, as most runs of such letters are parts of words.
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
-#: Prefixes that services give their tokens, and the first line of a private key.
+#: A private key from its first line to its last. If that one is missing, all lines that only a key can have.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++={0,2}+(?![^\r\n]))?+)?+)"
+)
+#: Private keys, and prefixes that services give their tokens.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
@@ -121,8 +127,8 @@ def matches(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda state: state["spans"])
 
 
-def with_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``: all spans, by start and then in the rules' order.
+def with_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id: str = "doc_id", text: str = "text", into: str = "secrets") -> DataFrame:
+    """``docs`` with a new column ``into``: all spans, by start and then in the rules' order.
 
     Each is a struct of ``start`` and ``end`` (code points, end exclusive), ``kind`` and the
     rule's ``rank``. A null or empty text has none. Repeated rows are found alike.
@@ -138,7 +144,7 @@ def with_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id: str =
         F.when(F.array_contains("kinds", rule.kind), matches(text, rule, rank)).otherwise(none) if rule.kind in indexed else matches(text, rule, rank)
         for rank, rule in enumerate(rules)
     ]
-    return rows.select("row.*", F.array_sort(F.concat(*spans)).alias("secrets"))
+    return rows.select("row.*", F.array_sort(F.concat(*spans)).alias(into))
 
 
 def listed(spans: Column) -> Column:

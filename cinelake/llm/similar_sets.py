@@ -37,11 +37,6 @@ KEY = ["key_1", "key_2"]
 LEAST = ["least_1", "least_2"]
 
 
-def linked(shared: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
-    """Whether sets that share so many of their elements are linked."""
-    return 100 * shared >= PERCENT * (n + others - shared)
-
-
 def counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
@@ -124,27 +119,24 @@ def _cut_into_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(nodes, pa.int64())], names=["group", "node"])
 
 
-GROUPS = "group bigint, members array<bigint>, sizes array<bigint>, union array<bigint>, bits array<bigint>, links array<struct<a: bigint, b: bigint>>"
-GROUP_TYPE = pa.schema(
-    [("group", pa.int64()), *((name, pa.list_(pa.int64())) for name in ("members", "sizes", "union", "bits")), ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
-)
+class Group:
+    """The union of up to 64 sets, with a bit for each set that has an element."""
 
+    def __init__(self, members: dict[int, np.ndarray]):
+        self.nodes, sets = np.array(list(members)), list(members.values())
+        self.sizes = np.array([len(s) for s in sets])
+        self.union, place = np.unique(np.concatenate(sets), return_inverse=True)
+        self.bits = np.zeros(len(self.union), np.uint64)
+        np.bitwise_or.at(self.bits, place, np.uint64(1) << np.repeat(np.arange(len(sets), dtype=np.uint64), self.sizes))
 
-def _group_row(group: int, nodes: list[int], sets: list[np.ndarray]) -> dict:
-    """A group with its union, its members' bits, and links that tie together all members that hang together."""
-    sizes = np.array([len(s) for s in sets])
-    union, place = np.unique(np.concatenate(sets), return_inverse=True)
-    bits = np.zeros(len(union), np.uint64)
-    np.bitwise_or.at(bits, place, np.uint64(1) << np.repeat(np.arange(len(sets), dtype=np.uint64), sizes))
-    links, root, start = [], np.arange(len(sets)), 0
-    for k, size in enumerate(sizes):
-        shared = overlaps(bits[place[start : start + size]])[:k]
-        for other in np.flatnonzero(linked(shared, size, sizes[:k])):
-            if root[k] != root[other]:
-                links.append({"a": nodes[k], "b": nodes[other]})
-                root[root == root[k]] = root[other]
-        start += size
-    return {"group": group, "members": nodes, "sizes": sizes, "union": union.view(np.int64), "bits": bits.view(np.int64), "links": links}
+    def linked_to(self, shingles: np.ndarray) -> np.ndarray:
+        """Members linked to a set; they are only looked at if the union has enough of its elements."""
+        place = np.minimum(np.searchsorted(self.union, shingles), len(self.union) - 1)
+        inside = self.union[place] == shingles
+        if 100 * inside.sum() < PERCENT * len(shingles):
+            return self.nodes[:0]
+        shared = overlaps(self.bits[place[inside]])[: len(self.nodes)]
+        return self.nodes[100 * shared >= PERCENT * (len(shingles) + self.sizes - shared)]
 
 
 def node_sets(keys: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,41 +145,50 @@ def node_sets(keys: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return shingles, at, set_digests(shingles, at)[0] == np.asarray(keys)
 
 
-def _gather_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole groups from rows ``group, node, key_1, text`` in order of ``group``; a node may be repeated."""
-    now, members = None, {}
+def links_within(group: Group, members: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+    """Links that tie together all members that hang together, one less than there are of them."""
+    root, links = {node: node for node in members}, []
+    for node, own in members.items():
+        for other in group.linked_to(own).tolist():
+            old, new = root[node], root[other]
+            if old != new:
+                links.append((node, other))
+                root = {n: new if r == old else r for n, r in root.items()}
+    return links
+
+
+def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` within groups, and from other documents to their members.
+
+    Rows are ``group, asks, node, key_1, text`` in order of the first two: the members of a group, then the
+    documents that look at it. Only one group is held at a time. A node may be repeated.
+    """
+    now, members, group = None, {}, None
     for batch in batches:
-        groups, nodes, done = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
-        for texts in slices(batch.column(3), SLICE_BYTES):
-            shingles, at, right = node_sets(batch.column(2).slice(done, len(texts)), texts)
+        done, links = 0, []
+        groups, asks, nodes = (batch.column(c).to_pylist() for c in range(3))
+        for texts in slices(batch.column(4), SLICE_BYTES):
+            shingles, at, right = node_sets(batch.column(3).slice(done, len(texts)), texts)
             for k in np.flatnonzero(right).tolist():
+                own, node = shingles[at[k] : at[k + 1]], nodes[done + k]
                 if groups[done + k] != now:
-                    if members:
-                        yield pa.RecordBatch.from_pylist([_group_row(now, list(members), list(members.values()))], GROUP_TYPE)
-                    now, members = groups[done + k], {}
-                members[nodes[done + k]] = shingles[at[k] : at[k + 1]].copy()
+                    if group is None and len(members) > 1:
+                        links += links_within(Group(members), members)
+                    now, members, group = groups[done + k], {}, None
+                if not asks[done + k]:
+                    members[node] = own.copy()
+                    continue
+                group = group or Group(members)
+                links += [(node, other) for other in group.linked_to(own).tolist()]
             done += len(texts)
-    if members:
-        yield pa.RecordBatch.from_pylist([_group_row(now, list(members), list(members.values()))], GROUP_TYPE)
+        yield _link_batch(links)
+    if group is None and len(members) > 1:
+        yield _link_batch(links_within(Group(members), members))
 
 
-def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents and the members of groups, for groups whose union has enough of the document's shingles."""
-    for batch in batches:
-        links, done = [], 0
-        for texts in slices(batch.column(2), SLICE_BYTES):
-            shingles, at, right = node_sets(batch.column(1).slice(done, len(texts)), texts)
-            for k in np.flatnonzero(right).tolist():
-                node, (union, bits, sizes, members) = batch.column(0)[done + k].as_py(), (np.asarray(batch.column(c)[done + k].values) for c in range(3, 7))
-                own, union = shingles[at[k] : at[k + 1]], union.view(np.uint64)
-                place = np.minimum(np.searchsorted(union, own), len(union) - 1)
-                inside = union[place] == own
-                if 100 * inside.sum() >= PERCENT * len(own):
-                    shared = overlaps(bits[place[inside]].view(np.uint64))[: len(sizes)]
-                    links += [(node, other) for other in members[linked(shared, len(own), sizes)].tolist()]
-            done += len(texts)
-        a, b = zip(*links) if links else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -217,9 +218,13 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     # A node's text is that of its least id; of rows that repeat the id, those with other sets drop out.
     named = nodes.select("node", "key_1", F.col("least").alias("id"))
     texts = docs.join(named, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "key_1", "text")
-    near = texts.join(places, "node").select("group", "node", "key_1", "text").repartition("group").sortWithinPartitions("group")
-    groups = saved(near.mapInArrow(_gather_groups, GROUPS), "groups")
-    inner = groups.select(F.inline("links"))
+    members = texts.join(places, "node").select("group", F.lit(False).alias("asks"), "node", "key_1", "text")
+
+    def links_in(rows: DataFrame) -> DataFrame:
+        return rows.repartition("group").sortWithinPartitions("group", "asks").mapInArrow(_search_groups, "a bigint, b bigint")
+
+    several = places.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
+    inner = saved(links_in(members.join(several, "group", "left_semi")), "inner_links")
     roots = component_roots(inner)
 
     # Documents look at the groups that share a rare shingle and aren't tied to them yet.
@@ -230,8 +235,9 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     there = placed.groupBy("shingle", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
     fits = f"q.root < g.root and q.group <> g.group and {PERCENT} * g.from <= 100 * q.n and 100 * g.to >= {PERCENT} * q.n"
     looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.shingle = g.shingle and {fits}")).select("q.node", "g.group").distinct(), "looks")
-    opened = groups.join(looks, "group").join(texts, "node").select("node", "key_1", "text", "union", "bits", "sizes", "members")
-    roots = component_roots(inner.union(opened.mapInArrow(_open_groups, "a bigint, b bigint")))
+    asking = texts.join(looks, "node").select("group", F.lit(True).alias("asks"), "node", "key_1", "text")
+    outer = links_in(members.join(looks.select("group").distinct(), "group", "left_semi").union(asking))
+    roots = component_roots(inner.union(outer))
 
     tied = nodes.select(*KEY, "node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tied = saved(tied, "tied")

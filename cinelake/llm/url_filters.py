@@ -68,18 +68,18 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagated(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` (same columns, 0 to 1) after both have followed the links.
 
-    A host gets (1 - DAMPING) of its own seed, and DAMPING of what its neighbours hand on
-    in proportion to their links.
+    A host gets (1 - DAMPING) of its own seed. To that comes DAMPING of the trust that hosts linking to it hand
+    on in proportion to their links, and of the mean distrust of the hosts that it links to itself, however
+    many others do so too.
     """
     start = seeds.select("host", *((F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "distrust")))
     if links.isEmpty():
         return start
-    forward = links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source")
-    backward = links.join(links.groupBy("target").agg(F.sum("n").alias("all")), "target")
+    shares = links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source")
     share = F.col("n") / F.col("all") * DAMPING
     flows = saved(
-        forward.select(F.col("source").alias("host"), F.col("target").alias("next"), share.alias("trust_share"), F.lit(0.0).alias("distrust_share")).union(
-            backward.select(F.col("target").alias("host"), F.col("source").alias("next"), F.lit(0.0), share)
+        shares.select(F.col("source").alias("host"), F.col("target").alias("next"), share.alias("trust_share"), F.lit(0.0).alias("distrust_share")).union(
+            shares.select(F.col("target").alias("host"), F.col("source").alias("next"), F.lit(0.0), share)
         ),
         "host-flows",
     )

@@ -78,3 +78,11 @@ def test_best_path_is_optimal():
     for a, b in zip(first[:-1], first[1:]):
         every = np.stack(np.meshgrid(*[range(3)] * (b - a), indexing="ij"), -1).reshape(-1, b - a) if b > a else np.zeros((1, 0), int)
         assert worth(path[a:b], a) == pytest.approx(max(worth(p, a) for p in every))
+
+
+def test_path_over_many_languages():
+    from cinelake.llm.languages import best_path
+
+    scores = np.zeros((6, 200), np.float32)
+    scores[:, 150] = 5
+    assert best_path(scores, np.array([0, 4, 6]), 1.0).tolist() == [150] * 6

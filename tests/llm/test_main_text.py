@@ -57,3 +57,24 @@ def test_gradients_agree_with_differences():
             down = loss()
             weights[i] = was
             assert gradient.reshape(-1)[i] == pytest.approx((up - down) / 2e-5, abs=1e-7)
+
+
+def test_cells_without_end_tags_are_siblings():
+    from time import process_time
+
+    from cinelake.llm.html_blocks import blocks_of
+
+    page = "<table>" + "<tr><td>a<td>b<table><tr><td>inner</table>" * 3 + "</table><ul><li>x<ul><li>y<li>z</ul><li>w</ul><dl><dt>k<dd>v</dl>"
+    depth = {block.text: len(block.path) for block in blocks_of(page)}
+    assert depth == {"a": 3, "b": 3, "inner": 6, "x": 2, "y": 4, "z": 4, "w": 2, "k": 2, "v": 2}
+    start = process_time()
+    assert len(blocks_of("<table>" + "<tr><td>cell" * 50_000)) == 50_000
+    assert process_time() - start < 20
+
+
+def test_advert_between_paragraphs_is_left_out(spark):
+    text = "The old harbour was rebuilt after the storm, and boats from all over the bay came back to it that summer."
+    page = f"""<html><body><nav><a href="/">Home</a> <a href="/news">News</a></nav><article><h1>Harbour</h1><p>{text}</p>
+        <p class="advert sponsored">Buy new boats now, half price!</p><p>{text}</p></article><footer><p>Imprint</p></footer></body></html>"""
+    found = extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()
+    assert found.text == f"Harbour\n{text}\n{text}"

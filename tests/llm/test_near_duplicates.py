@@ -87,3 +87,11 @@ def test_large_group_of_loosely_similar_texts(spark):
         texts.append(" ".join(words))
     found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [found[i] for i in range(len(texts))] == [r for _, r in brute_force(texts)]
+
+
+def test_long_patterned_words_are_told_apart(spark):
+    """Words of two letters in an order that makes polynomial hashes of any base agree."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [one, one.translate(str.maketrans("ab", "ba"))]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (1, 1)]

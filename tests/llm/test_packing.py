@@ -18,9 +18,8 @@ def test_pieces_and_places(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
-    texts = [None, "", " ", "  a  b ", "it's\n\n two  words 　 日本 <|endoftext|>", "word " * 9000, "é" * 5000]
+    texts = [None, "", " ", "  a  b ", "it's\n\n two  words 　 日本 <|endoftext|>", "<|endoftext|>", "a<|endoftext|> b <|endoftext|><|endoftext|>c", "word " * 9000, "é" * 5000]
     texts += ["".join(rng.choices([" ", "  ", "\n", "\t", " ", "\x1c", "the", "é", "123", "!?", "日", "'ll"], k=rng.randint(1, 900))) for _ in range(150)]
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     rows = pack_documents(df, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).withColumn("ids_crc32", ids_crc32(F.col("ids"))).collect()

@@ -57,7 +57,7 @@ class WordTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(id) for token, id in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.cutting = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
+        self.cutting = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special) if special else None
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 

@@ -32,6 +32,8 @@ PERCENT = 90
 MEMBERS = 64
 #: Counters that tell common shingles from rare ones; several shingles share one.
 COUNTERS = 1 << 18
+#: Levels that a counter rises by when it doubles.
+LEVELS = 16
 SLICE_BYTES = 4 << 20
 KEY = ["key_1", "key_2"]
 LEAST = ["least_1", "least_2"]
@@ -51,9 +53,9 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def shingle_levels(texts: DataFrame) -> np.ndarray:
-    """How common the shingles of each counter are over all texts, as a power of two; one byte for each of :data:`COUNTERS`."""
-    counts = texts.mapInArrow(_count_shingles, "counter bigint, n bigint").groupBy("counter").agg(F.ceil(F.log2(F.sum("n"))).cast("int").alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, np.uint8)
+    """How common the shingles of each counter are over all texts, on a logarithmic scale; two bytes for each of :data:`COUNTERS`."""
+    counts = texts.mapInArrow(_count_shingles, "counter bigint, n bigint").groupBy("counter").agg(F.round(LEVELS * F.log2(F.sum("n"))).cast("int").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.uint16)
     levels[np.asarray(counts["counter"])] = np.asarray(counts["level"])
     return levels
 
@@ -63,7 +65,7 @@ def rarest(shingles: np.ndarray, at: np.ndarray, levels: np.ndarray) -> tuple[np
 
     A shingle is numbered by how common it is and then by its hash, so all sets agree on the order.
     """
-    numbers = (levels[counter_of(shingles)].astype(np.uint64) << np.uint64(57)) | (shingles & np.uint64((1 << 57) - 1))
+    numbers = (levels[counter_of(shingles)].astype(np.uint64) << np.uint64(53)) | (shingles & np.uint64((1 << 53) - 1))
     sizes = np.diff(at)
     kept = np.where(sizes, sizes - -(-PERCENT * sizes // 100) + 1, 0)
     for a, b in zip(at[:-1], at[1:]):
@@ -217,10 +219,12 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
 
     # A node's text is that of its least id; of rows that repeat the id, those with other sets drop out.
     named = nodes.select("node", "key_1", F.col("least").alias("id"))
-    texts = docs.join(named, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "key_1", "text")
-    members = texts.join(places, "node").select("group", F.lit(False).alias("asks"), "node", "key_1", "text")
+    members = places.select("group", F.lit(False).alias("asks"), "node")
 
-    def links_in(rows: DataFrame) -> DataFrame:
+    def links_in(wanted: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows whether they are few enough to find their texts without a shuffle.
+        wanted = saved(wanted.join(named, "node"), "wanted")
+        rows = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("group", "asks", "node", "key_1", "text")
         return rows.repartition("group").sortWithinPartitions("group", "asks").mapInArrow(_search_groups, "a bigint, b bigint")
 
     several = places.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
@@ -235,7 +239,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     there = placed.groupBy("shingle", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
     fits = f"q.root < g.root and q.group <> g.group and {PERCENT} * g.from <= 100 * q.n and 100 * g.to >= {PERCENT} * q.n"
     looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.shingle = g.shingle and {fits}")).select("q.node", "g.group").distinct(), "looks")
-    asking = texts.join(looks, "node").select("group", F.lit(True).alias("asks"), "node", "key_1", "text")
+    asking = looks.select("group", F.lit(True).alias("asks"), "node")
     outer = links_in(members.join(looks.select("group").distinct(), "group", "left_semi").union(asking))
     roots = component_roots(inner.union(outer))
 

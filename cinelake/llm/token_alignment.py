@@ -8,6 +8,8 @@ Arrow in each slice and added up by Spark.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,11 +21,19 @@ from cinelake.llm.packing import WordTokenizer
 from cinelake.llm.tables import saved
 from cinelake.llm.text_arrays import slices, utf8_bytes
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Tokens whose groups are written out at a time.
+WRITTEN_TOKENS = 500_000
 #: Places in a link's number for the second tokenizer's id.
 ID_BITS = 32
 
 
+@functools.lru_cache(1)
+def tokenizers(a_file: str, b_file: str) -> tuple[WordTokenizer, PieceTokenizer]:
+    """Both tokenizers, loaded once for all tasks of a Python process."""
+    return WordTokenizer(a_file), PieceTokenizer(b_file)
+
+
 def as_lists(values: np.ndarray, at: np.ndarray) -> pa.ListArray:
     """Consecutive pieces of a flat array as lists, given where each begins (one more at the end)."""
     return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
@@ -108,7 +118,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_i
     """
 
     def align(batches):
-        first, second = WordTokenizer(a_file), PieceTokenizer(b_file)
+        first, second = tokenizers(a_file, b_file)
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1), SLICE_BYTES):
@@ -179,7 +189,17 @@ def group_text(a_ids: Column, b_ids: Column, a_counts: Column, b_counts: Column)
     """All groups of a document as one text, such as ``5,17|8;3|9,2``: ids of both sides, in order."""
 
     @F.arrow_udf("string")
-    def written(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
+    def written(*columns: pa.Array) -> pa.Array:
+        sizes = np.cumsum(np.asarray(pc.list_value_length(columns[0])).astype(np.int64))
+        out, start = [pa.array([], pa.string())], 0
+        while start < len(sizes):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + WRITTEN_TOKENS, "right")))
+            out.append(write(*(column.slice(start, end - start) for column in columns)))
+            start = end
+        return pa.concat_arrays(out)
+
+    def write(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
         sides = [(np.asarray(ids.flatten()), np.asarray(counts.flatten())) for ids, counts in ((a_ids, a_counts), (b_ids, b_counts))]
         (a, in_a), (b, in_b) = sides
         # Every group puts its tokens of the first side before those of the second.

@@ -22,8 +22,6 @@ from cinelake.llm.tables import saved
 from cinelake.llm.text_arrays import slices, utf8_bytes
 
 SLICE_BYTES = 1 << 20
-#: Tokens whose groups are written out at a time.
-WRITTEN_TOKENS = 500_000
 #: Places in a link's number for the second tokenizer's id.
 ID_BITS = 32
 
@@ -34,9 +32,9 @@ def tokenizers(a_file: str, b_file: str) -> tuple[WordTokenizer, PieceTokenizer]
     return WordTokenizer(a_file), PieceTokenizer(b_file)
 
 
-def as_lists(values: np.ndarray, at: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, at: np.ndarray) -> pa.ListArray:
     """Consecutive pieces of a flat array as lists, given where each begins (one more at the end)."""
-    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
@@ -105,15 +103,16 @@ def aligned(a_ids: pa.ListArray, b_ids: pa.ListArray, a_sizes: np.ndarray, b_siz
     return links, a_until, b_until
 
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>, links array<bigint>, times array<bigint>"
+ALIGNED = "groups array<struct<a: array<int>, b: array<int>>>, links array<bigint>, times array<bigint>"
 
 
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``row, doc_id`` and :data:`ALIGNED` for every row of ``docs``, as a written table.
 
     ``a_file`` holds the ranks of a byte-level vocabulary, ``b_file`` a model of pieces. Texts are encoded with a space
-    before them and without special tokens. ``a_counts`` and ``b_counts`` give each group's number of tokens,
-    ``links`` the distinct pairs of overlapping tokens (:func:`link_number`) and ``times`` how often each occurs.
+    before them and without special tokens. Each of ``groups`` has the ids ``a`` and ``b`` that cover the same bytes.
+    ``links`` are the distinct pairs of overlapping tokens, as one number each (``a`` in the upper half), and ``times``
+    how often each occurs.
     Null and empty texts, and those that the pieces don't spell, have empty lists. ``row`` tells rows of one id apart.
     """
 
@@ -135,21 +134,21 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_i
                 number = pc.add(pc.shift_left(links["a"].cast(pa.int64()), ID_BITS), links["b"].cast(pa.int64()))
                 counts = pa.table({"text": links["text"], "link": number}).group_by(["text", "link"], use_threads=False).aggregate([([], "count_all")]).sort_by("text").combine_chunks()
                 of_text = np.searchsorted(np.asarray(counts["text"]), np.arange(len(texts) + 1))
-                groups = np.searchsorted(a_until, a_at, "right")
-                groups[0] = 0
+                of_groups = np.searchsorted(a_until, a_at, "right")
+                of_groups[0] = 0
+                sides = [as_lists(ids.flatten(), np.append(0, until)) for ids, until in ((a_lists, a_until), (b_lists, b_until))]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
-                        a_lists,
-                        b_lists,
-                        as_lists(np.diff(a_until, prepend=0).astype(np.int32), groups),
-                        as_lists(np.diff(b_until, prepend=0).astype(np.int32), groups),
+                        as_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), of_groups),
                         as_lists(np.asarray(counts["link"]), of_text),
                         as_lists(np.asarray(counts["count_all"]), of_text),
                     ],
-                    names=["doc_id", *(part.split()[0] for part in ALIGNED.split(", "))],
+                    names=["doc_id", "groups", "links", "times"],
                 )
                 done += len(texts)
+            # Processes outlive their tasks, and would keep this memory while the executor does other work.
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(align, f"doc_id {docs.schema[id].dataType.simpleString()}, {ALIGNED}")
     return saved(rows.withColumn("row", F.monotonically_increasing_id()), "aligned")
@@ -185,34 +184,10 @@ def link_sums(rows: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def group_text(a_ids: Column, b_ids: Column, a_counts: Column, b_counts: Column) -> Column:
+def group_text(groups: Column) -> Column:
     """All groups of a document as one text, such as ``5,17|8;3|9,2``: ids of both sides, in order."""
 
-    @F.arrow_udf("string")
-    def written(*columns: pa.Array) -> pa.Array:
-        sizes = np.cumsum(np.asarray(pc.list_value_length(columns[0])).astype(np.int64))
-        out, start = [pa.array([], pa.string())], 0
-        while start < len(sizes):
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + WRITTEN_TOKENS, "right")))
-            out.append(write(*(column.slice(start, end - start) for column in columns)))
-            start = end
-        return pa.concat_arrays(out)
-
-    def write(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
-        sides = [(np.asarray(ids.flatten()), np.asarray(counts.flatten())) for ids, counts in ((a_ids, a_counts), (b_ids, b_counts))]
-        (a, in_a), (b, in_b) = sides
-        # Every group puts its tokens of the first side before those of the second.
-        starts = np.cumsum(in_a + in_b) - in_a - in_b
-        tokens, marks = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
-        tokens[np.arange(len(a)) + np.repeat(starts - np.cumsum(in_a) + in_a, in_a)] = a
-        tokens[np.arange(len(b)) + np.repeat(starts + in_a - np.cumsum(in_b) + in_b, in_b)] = b
-        marks[starts + in_a - 1] = 1
-        marks[starts + in_a + in_b - 1] = 2
-        at = np.append(0, np.cumsum(np.asarray(pc.list_value_length(a_ids)).astype(np.int64) + np.asarray(pc.list_value_length(b_ids))))
-        marks[at[1:][np.diff(at) > 0] - 1] = 3
-        numbers = pa.array(np.arange(tokens.max(initial=-1) + 1)).cast(pa.string())
-        words = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in (",", "|", ";", "")])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(at, pa.int32()), words.take(pa.array(marks * len(numbers) + tokens))), "").cast(pa.string())
-
-    return written(a_ids, b_ids, a_counts, b_counts)
+    def written(ids: Column) -> Column:
+        return F.array_join(ids.cast("array<string>"), ",")
+
+    return F.array_join(F.transform(groups, lambda group: F.concat(written(group["a"]), F.lit("|"), written(group["b"]))), ";")

@@ -187,7 +187,7 @@ def link_sums(rows: DataFrame, counts: DataFrame) -> DataFrame:
 def group_text(groups: Column) -> Column:
     """All groups of a document as one text, such as ``5,17|8;3|9,2``: ids of both sides, in order."""
 
-    def written(ids: Column) -> Column:
-        return F.array_join(ids.cast("array<string>"), ",")
-
-    return F.array_join(F.transform(groups, lambda group: F.concat(written(group["a"]), F.lit("|"), written(group["b"]))), ";")
+    # Written as JSON first, which takes a fraction of the time that functions over each group's arrays do.
+    written, start, end = F.to_json(groups), '[{"a":[', "]}]"
+    inside = F.substring(written, F.lit(len(start) + 1), F.length(written) - len(start + end))
+    return F.replace(F.replace(inside, F.lit(']},{"a":['), F.lit(";")), F.lit('],"b":['), F.lit("|"))

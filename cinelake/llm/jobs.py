@@ -138,9 +138,8 @@ def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     rows = align_tokenizers(corpus_table(spark, root, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
     sums = link_sums(rows, link_counts(rows))
-    sizes = [F.size(ids).cast("bigint").alias(name) for name, ids in (("n_a", F.flatten("groups.a")), ("n_b", F.flatten("groups.b")), ("n_groups", F.col("groups")))]
     written = F.when(F.size("groups") > 0, F.sha2(group_text(F.col("groups")), 256)).otherwise("")
-    found = rows.select("row", "doc_id", *sizes, written.alias("groups_sha256")).join(sums, "row", "left")
+    found = rows.select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("bigint").alias("n_groups"), written.alias("groups_sha256")).join(sums, "row", "left")
     return found.select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")
 
 

@@ -103,17 +103,17 @@ def aligned(a_ids: pa.ListArray, b_ids: pa.ListArray, a_sizes: np.ndarray, b_siz
     return links, a_until, b_until
 
 
-ALIGNED = "groups array<struct<a: array<int>, b: array<int>>>, links array<bigint>, times array<bigint>"
+ALIGNED = "n_a bigint, n_b bigint, groups array<struct<a: array<int>, b: array<int>>>, links array<bigint>, times array<bigint>"
 
 
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``row, doc_id`` and :data:`ALIGNED` for every row of ``docs``, as a written table.
 
     ``a_file`` holds the ranks of a byte-level vocabulary, ``b_file`` a model of pieces. Texts are encoded with a space
-    before them and without special tokens. Each of ``groups`` has the ids ``a`` and ``b`` that cover the same bytes.
+    before them and without special tokens. ``n_a`` and ``n_b`` count the tokens; each of ``groups`` has the ids ``a`` and ``b`` that cover the same bytes.
     ``links`` are the distinct pairs of overlapping tokens, as one number each (``a`` in the upper half), and ``times``
     how often each occurs.
-    Null and empty texts, and those that the pieces don't spell, have empty lists. ``row`` tells rows of one id apart.
+    Null and empty texts, and those that the pieces don't spell, have no tokens and empty lists. ``row`` tells rows of one id apart.
     """
 
     def align(batches):
@@ -140,11 +140,13 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_i
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
+                        pa.array(np.diff(a_at), pa.int64()),
+                        pa.array(np.diff(b_at), pa.int64()),
                         as_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), of_groups),
                         as_lists(np.asarray(counts["link"]), of_text),
                         as_lists(np.asarray(counts["count_all"]), of_text),
                     ],
-                    names=["doc_id", "groups", "links", "times"],
+                    names=["doc_id", "n_a", "n_b", "groups", "links", "times"],
                 )
                 done += len(texts)
             # Processes outlive their tasks, and would keep this memory while the executor does other work.

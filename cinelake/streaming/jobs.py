@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.session import new_run_dir
 from cinelake.sources.sinks import archive_paths
-from cinelake.sources.tables import RATINGS_SCHEMA
+from cinelake.sources.tables import RATINGS_SCHEMA, stream_source
 from cinelake.streaming.ratings import (
     daily_rating_counts,
     ingest_ratings_once,
@@ -23,12 +23,11 @@ from cinelake.streaming.ratings import (
     running_rating_counts,
 )
 
-RATINGS_FILE = "user_ratings.parquet"
-
 
 def ratings_table_stream(spark: SparkSession, root: str) -> DataFrame:
     """The ratings table under ``root`` read as a stream of files."""
-    return ratings_stream(spark, root, file_glob=RATINGS_FILE)
+    folder, names = stream_source(spark, root, "user_ratings")
+    return ratings_stream(spark, folder, file_glob=names)
 
 
 def streaming_rating_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cinelake.plans import ratings as R
 from cinelake.plans.deliveries import late_files
 from cinelake.sources.sinks import merge_by_key, parquet_target, read_target, write_replace
 from cinelake.sources.tables import table_path, user_ratings
+from cinelake.streaming import jobs as streaming_jobs
 from cinelake.streaming.jobs import ingest_ratings_folder
 from cinelake.streaming.ratings import (
     daily_rating_counts,
@@ -40,6 +41,18 @@ def all_rows():
     return [r for f in FILES for r in f]
 
 
+@pytest.fixture()
+def table_of_files(spark, scratch):
+    """Folder of tables in which the ratings are several files."""
+    spark.createDataFrame(all_rows(), SCHEMA).repartition(3).write.parquet(table_path(scratch, "user_ratings"))
+    return scratch
+
+
+def test_daily_counts_of_a_table_of_several_files(spark, table_of_files):
+    found = streaming_jobs.daily_rating_counts_stream_job(spark, table_of_files).select("n_ratings").collect()
+    assert sorted(r["n_ratings"] for r in found) == [2, 7]
+
+
 def test_ingest_once_loads_each_file_once_and_archives(spark, scratch):
     incoming = os.path.join(scratch, "incoming")
     write_files(spark, incoming, FILES[:2])

@@ -53,6 +53,11 @@ def test_daily_counts_of_a_table_of_several_files(spark, table_of_files):
     assert sorted(r["n_ratings"] for r in found) == [2, 7]
 
 
+def test_latest_ratings_of_a_table_of_several_files(spark, table_of_files):
+    found = streaming_jobs.merge_ratings_latest_job(spark, table_of_files).collect()
+    assert norm_rows(found) == norm_rows(R.latest_per_user_film(user_ratings(spark, table_of_files)).drop("n_versions").collect())
+
+
 def test_ingest_once_loads_each_file_once_and_archives(spark, scratch):
     incoming = os.path.join(scratch, "incoming")
     write_files(spark, incoming, FILES[:2])

@@ -16,9 +16,9 @@ from cinelake.plans.movies import MOVIES_COLUMNS, movies_of
 from cinelake.plans.ratings import latest_per_user_film
 from cinelake.plans.tastes import recommend_films, similar_films
 from cinelake.sources.sinks import parquet_target
-from cinelake.sources.tables import CATALOG_SCHEMA, member_ratings
+from cinelake.sources.tables import CATALOG_SCHEMA, member_ratings, table_path
 from cinelake.streaming.snapshot import manifest_stream
-from cinelake.streaming.versions import MovieVersions, follow_deliveries
+from cinelake.streaming.versions import MovieVersions, follow_deliveries, movies_history_job
 from comparing import norm_rows
 from small_films import CATALOG, RATINGS, RECORDS, write_tables
 
@@ -123,7 +123,7 @@ def content(spark, deliveries):
 def write_manifest(spark, folder, name, files):
     rows = [(i, delivery, kind, "p", dt.datetime(2021, 1, day), 1) for i, (delivery, kind, day) in enumerate(files)]
     ddl = "file_id BIGINT, delivery_id BIGINT, kind STRING, path STRING, arrived_at TIMESTAMP, n_bytes BIGINT"
-    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(os.path.join(folder, name))
+    spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
 
 
 def test_versions_do_not_depend_on_batches(spark, scratch):
@@ -147,6 +147,16 @@ def test_versions_do_not_depend_on_batches(spark, scratch):
     assert results[1] == results[0]
 
 
+def test_history_of_tables_of_several_files(spark, scratch):
+    records, rows = content(spark, {1: [(0, "One")], 2: [(0, "Uno")]})(spark, [1, 2])
+    records.write.parquet(table_path(scratch, "delivered_wiki"))
+    rows.write.parquet(table_path(scratch, "delivered_catalog"))
+    for i in (1, 2):
+        write_manifest(spark, table_path(scratch, "delivery_files"), "", [(i, kind, i) for kind in ("wiki", "catalog", "ratings")])
+    runs = movies_history_job(spark, scratch).select("title", "valid_from", "valid_to").collect()
+    assert sorted(map(tuple, runs)) == [("One", 1, 2), ("Uno", 2, None)]
+
+
 # ---------------------------------------------------------------- other stores
 
 

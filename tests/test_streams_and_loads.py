@@ -58,6 +58,11 @@ def test_latest_ratings_of_a_table_of_several_files(spark, table_of_files):
     assert norm_rows(found) == norm_rows(R.latest_per_user_film(user_ratings(spark, table_of_files)).drop("n_versions").collect())
 
 
+def test_running_counts_of_a_table_of_several_files(spark, table_of_files):
+    found = streaming_jobs.streaming_rating_counts_job(spark, table_of_files).collect()
+    assert norm_rows(found) == norm_rows(R.counts_long(user_ratings(spark, table_of_files)).collect())
+
+
 def test_ingest_once_loads_each_file_once_and_archives(spark, scratch):
     incoming = os.path.join(scratch, "incoming")
     write_files(spark, incoming, FILES[:2])

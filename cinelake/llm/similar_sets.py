@@ -5,8 +5,8 @@ Documents are sorted by their least shingle hashes, and those with the same leas
 its members' shingles and, for each of them, one bit per member that has it. A document can only be linked to a
 member if enough of its shingles are in the union; then the bits give its overlap with all members at once.
 
-Which groups a document has to look at follows from its rarest shingles: linked documents share one of the
-rarest tenth of each. Documents that share none with any other are done after that.
+Which groups a document has to look at follows from parts of its set: linked sets differ in so few shingles that
+some part of some ten shingles is the same in both. Documents that share no part with any other are done after that.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.shingles import mix, set_digests, shingle_sets
@@ -30,48 +30,56 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Members of a group, one for each bit of a 64-bit number.
 MEMBERS = 64
-#: Counters that tell common shingles from rare ones; several shingles share one.
-COUNTERS = 1 << 18
-#: Levels that a counter rises by when it doubles.
-LEVELS = 16
 SLICE_BYTES = 4 << 20
 KEY = ["key_1", "key_2"]
 LEAST = ["least_1", "least_2"]
 
 
-def counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+def size_classes(largest: int) -> np.ndarray:
+    """Largest size of each class of set sizes; linked sets are in the same class or in neighbouring ones."""
+    ends = [0]
+    while ends[-1] < largest:
+        ends.append(100 * (ends[-1] + 1) // PERCENT)
+    return np.array([*ends[1:], 100 * (ends[-1] + 1) // PERCENT], np.int64)
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for texts in slices(batch.column(0), SLICE_BYTES):
-            counts += np.bincount(counter_of(shingle_sets(texts, SHINGLE_WORDS)[0]), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
-
-
-def shingle_levels(texts: DataFrame) -> np.ndarray:
-    """How common the shingles of each counter are over all texts, on a logarithmic scale; two bytes for each of :data:`COUNTERS`."""
-    counts = texts.mapInArrow(_count_shingles, "counter bigint, n bigint").groupBy("counter").agg(F.round(LEVELS * F.log2(F.sum("n"))).cast("int").alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, np.uint16)
-    levels[np.asarray(counts["counter"])] = np.asarray(counts["level"])
-    return levels
-
+def part_keys(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, of which linked sets share one, and where each set's begin (one more at the end).
 
-def rarest(shingles: np.ndarray, at: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of each set, of which linked sets share one, and where each set's begin (one more at the end).
-
-    A shingle is numbered by how common it is and then by its hash, so all sets agree on the order.
+    Linked sets of up to ``size`` elements differ in at most ``differ`` of them. If the range of all shingles is cut into
+    ``differ + 2`` parts, two parts at least hold the same elements of both. Each part with elements gives a key. If both
+    parts are empty, that pair of them is the key. A set gives keys for the sizes of its own class and of the next one.
     """
-    numbers = (levels[counter_of(shingles)].astype(np.uint64) << np.uint64(53)) | (shingles & np.uint64((1 << 53) - 1))
     sizes = np.diff(at)
-    kept = np.where(sizes, sizes - -(-PERCENT * sizes // 100) + 1, 0)
-    for a, b in zip(at[:-1], at[1:]):
-        numbers[a:b].sort()
-    ends = np.append(0, np.cumsum(kept))
-    return numbers[np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], kept)].view(np.int64), ends
+    ends = size_classes(int(sizes.max(initial=1)))
+    own = np.searchsorted(ends, sizes)
+    keys, owners = [], []
+    for step in (0, 1):
+        kind = own + step
+        differ = 2 * (100 - PERCENT) * ends[kind] // (100 + PERCENT)
+        parts = np.where((sizes > 0) & (differ > 0), differ + 2, 0)  # sets that can't differ are equal
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        used = parts[owner] > 0
+        owner, own_shingles = owner[used], shingles[used]
+        if not len(owner):
+            continue
+        # Shingles are in order, so those of a part follow one another.
+        part = ((own_shingles >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        owner, part = owner[first], part[first]
+        place = (kind[owner].astype(np.uint64) << np.uint64(32)) + part.astype(np.uint64)
+        keys.append(mix(np.add.reduceat(mix(own_shingles + np.uint64(3)), first) + mix(place)))
+        owners.append(owner)
+        filled = np.bincount(owner, minlength=len(sizes))
+        for k in np.flatnonzero(parts - filled > 1):
+            empty = np.setdiff1d(np.arange(parts[k]), part[np.searchsorted(owner, k) : np.searchsorted(owner, k, "right")]).astype(np.uint64)
+            a, b = np.triu_indices(len(empty), 1)
+            keys.append(mix(mix((np.uint64(kind[k]) << np.uint64(32)) + empty[a]) + empty[b]))
+            owners.append(np.full(len(a), k))
+    if not keys:
+        return np.empty(0, np.int64), np.zeros(len(at), np.int64)
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    return keys[np.argsort(owners, kind="stable")].view(np.int64), np.append(0, np.cumsum(np.bincount(owners, minlength=len(sizes))))
 
 
 def least_hashes(shingles: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
@@ -84,19 +92,16 @@ def least_hashes(shingles: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _rare_shingles(levels: np.ndarray):
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column(1), SLICE_BYTES):
-                shingles, at = shingle_sets(texts, SHINGLE_WORDS)
-                rare, rare_at = rarest(shingles, at, levels)
-                columns = [pa.array(np.diff(at), pa.int64()), *map(pa.array, set_digests(shingles, at)), *map(pa.array, least_hashes(shingles, at))]
-                columns.append(pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(rare)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names=["doc_id", "n", *KEY, *LEAST, "rare"])
-                done += len(texts)
-
-    return describe
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column(1), SLICE_BYTES):
+            shingles, at = shingle_sets(texts, SHINGLE_WORDS)
+            parts, parts_at = part_keys(shingles, at)
+            columns = [pa.array(np.diff(at), pa.int64()), *map(pa.array, set_digests(shingles, at)), *map(pa.array, least_hashes(shingles, at))]
+            columns.append(pa.ListArray.from_arrays(pa.array(parts_at, pa.int32()), pa.array(parts)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names=["doc_id", "n", *KEY, *LEAST, "parts"])
+            done += len(texts)
 
 
 def overlaps(bits: np.ndarray) -> np.ndarray:
@@ -202,18 +207,17 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     their own texts. Other columns are ignored.
     """
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
-    levels = shingle_levels(docs.select("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.mapInArrow(_rare_shingles(levels), f"doc_id {id_type}, n bigint, key_1 bigint, key_2 bigint, least_1 bigint, least_2 bigint, rare array<bigint>")
-    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "rare_shingles")
+    rows = docs.mapInArrow(_describe, f"doc_id {id_type}, n bigint, key_1 bigint, key_2 bigint, least_1 bigint, least_2 bigint, parts array<bigint>")
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "set_parts")
 
     # Equal sets are one node from here on, so exact copies cost nothing more.
-    firsts = [F.first(name).alias(name) for name in ("n", *LEAST, "rare")]
+    firsts = [F.first(name).alias(name) for name in ("n", *LEAST)]
     nodes = saved(rows.where("n > 0").groupBy(*KEY).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), *firsts), "nodes")
-    rare = nodes.select("node", F.explode("rare").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    rare = saved(rare.join(shared, "shingle"), "shared_shingles")
-    places = saved(nodes.join(rare.select("node").distinct(), "node", "left_semi").select("node", *LEAST), "places")
+    parts = rows.select(F.col("row").alias("node"), "parts").join(nodes.select("node"), "node", "left_semi").select("node", F.explode("parts").alias("part"))
+    holders = F.count("*").over(Window.partitionBy("part"))
+    parts = saved(parts.withColumn("holders", holders).where("holders > 1").drop("holders"), "shared_parts")
+    places = saved(nodes.join(parts.select("node").distinct(), "node", "left_semi").select("node", *LEAST), "places")
     order = [*LEAST, "node"]
     places = saved(places.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "least_1").mapInArrow(_cut_into_groups, "group bigint, node bigint"), "members")
 
@@ -231,14 +235,14 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     inner = saved(links_in(members.join(several, "group", "left_semi")), "inner_links")
     roots = component_roots(inner)
 
-    # Documents look at the groups that share a rare shingle and aren't tied to them yet.
+    # Documents look at the groups that share a part and aren't tied to them yet.
     placed = places.join(nodes.select("node", "n"), "node").join(roots, "node", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "node")).join(rare, "node")
-    several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    placed = saved(placed.join(several, "shingle"), "placed")
-    there = placed.groupBy("shingle", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
+    placed = placed.withColumn("root", F.coalesce("root", "node")).join(parts, "node")
+    several = placed.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
+    placed = saved(placed.join(several, "part"), "placed")
+    there = placed.groupBy("part", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
     fits = f"q.root < g.root and q.group <> g.group and {PERCENT} * g.from <= 100 * q.n and 100 * g.to >= {PERCENT} * q.n"
-    looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.shingle = g.shingle and {fits}")).select("q.node", "g.group").distinct(), "looks")
+    looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.part = g.part and {fits}")).select("q.node", "g.group").distinct(), "looks")
     asking = looks.select("group", F.lit(True).alias("asks"), "node")
     outer = links_in(members.join(looks.select("group").distinct(), "group", "left_semi").union(asking))
     roots = component_roots(inner.union(outer))

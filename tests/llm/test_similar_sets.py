@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from cinelake.llm.similar_sets import similar_documents
+from cinelake.llm.similar_sets import part_keys, similar_documents
 
 
 def brute_force(texts):
@@ -44,6 +45,21 @@ def test_same_components_as_all_pairs(spark, frames, copies):
     assert sorted(map(tuple, similar_documents(df).collect())) == brute_force(texts)
 
 
+def test_only_linked_sets_share_a_part():
+    rng = np.random.default_rng(5)
+    for size in [9, 10, 11, 12, 19, 40, 100, 333, 3000] * 30:
+        # As many shingles replaced as a link allows, then half of them.
+        changed = rng.integers(0, size // 19 + 1)
+        own, new = rng.integers(0, 1 << 64, (2, size), np.uint64)
+        linked, larger, unlike = np.append(own[changed:], new[:changed]), np.append(own, new[: size // 9]), np.append(own[size // 2 :], new[: size // 2])
+        sets = [np.sort(s) for s in (own, linked, larger, unlike)]
+        keys, at = part_keys(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])))
+        first, *others = (set(keys[a:b].tolist()) for a, b in zip(at, at[1:]))
+        for other, found in zip(sets[1:3], others):
+            assert first & found or np.array_equal(sets[0], other)
+        assert size < 100 or len(first & others[2]) <= 3
+
+
 def test_repeated_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     text = "one two three four five six"

@@ -24,6 +24,8 @@ from cinelake.sources.tables import film_catalog, user_ratings
 
 # Relative standard error targeted by the approximate distinct counts.
 APPROX_RSD = 0.02
+# Size of a film's sketch, as a power of two; 12 gives a relative standard error of 1.6 %.
+SKETCH_BITS = 12
 # Percentiles of per-user activity, and the accuracy of their approximation.
 ACTIVITY_PERCENTILES = [0.5, 0.9, 0.99, 0.999]
 PERCENTILE_ACCURACY = 10_000
@@ -147,10 +149,13 @@ def latest_per_user_film(ratings: DataFrame) -> DataFrame:
 
 
 def approx_raters_per_film(ratings: DataFrame) -> DataFrame:
-    """Estimated distinct raters per film (HyperLogLog++, fixed-size state per film)."""
+    """Estimated distinct raters per film (HyperLogLog sketches, small for films with few raters).
+
+    A task holds few sketches at a time, however many films it meets.
+    """
     src = ratings.filter(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
     return src.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", APPROX_RSD).cast("double").alias("n_users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", SKETCH_BITS)).cast("double").alias("n_users_est")
     )
 
 

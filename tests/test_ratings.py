@@ -103,6 +103,11 @@ def test_approximations_within_bounds(spark, small):
         assert any(abs(i - r["p"] * n) <= 0.01 * n + 1 for i in ranks)
 
 
+def test_sketches_of_raters_are_not_all_held_at_once(spark, small):
+    plan = R.approx_raters_per_film(small[1])._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # sorts by film once it meets many
+
+
 def _global_mean_rmse(train, scored):
     mu = train.agg({"rating": "avg"}).first()[0]
     return scored.selectExpr(f"sqrt(avg(pow({mu} - rating, 2))) AS r").first()["r"]

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ TOP = 10
 SHRINKAGE = 5.0
 #: Size and regularisation of the learned tastes.
 RANK, REGULARISATION, PASSES, SEED = 12, 0.15, 10, 17
-#: Members and films scored against each other at a time.
-MEMBER_BLOCK, FILM_BLOCK = 512, 4096
+#: Members and films that meet in one task, and how many of the members are scored at a time.
+MEMBER_BLOCK, FILM_BLOCK, SCORED_MEMBERS = 4096, 16384, 256
 
 
 def similar_films(ratings: DataFrame) -> DataFrame:
@@ -60,21 +61,39 @@ def _deviations(ratings: DataFrame, key: str, name: str) -> DataFrame:
     return ratings.groupBy(key).agg((F.sum("left_over") / (F.count(F.lit(1)) + SHRINKAGE)).alias(name))
 
 
-def _best_of_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def best_open_films(scores: np.ndarray, ids: np.ndarray, rated: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the :data:`TOP` highest scores of each row, ties by smaller id, without films that the row's member rated.
+
+    ``ids`` are the films of the columns, in ascending order. ``scores`` is changed.
+    """
+    known, owner = np.asarray(rated.flatten()), np.asarray(pc.list_parent_indices(rated))
+    place = np.minimum(np.searchsorted(ids, known), len(ids) - 1)
+    here = ids[place] == known
+    scores[owner[here], place[here]] = -np.inf
+    least = np.partition(scores, -TOP, axis=1)[:, -TOP] if len(ids) > TOP else np.full(len(scores), -np.inf)
+    row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < TOP
+    return row[best], column[best]
+
+
+def _best_of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The :data:`TOP` best films of one block of films for each member of one block of members."""
     for batch in batches:
-        for members, films in zip(batch["members"], batch["films"]):
-            ids = np.array([f["movieId"] for f in films])
-            base = np.array([f["base"] for f in films])
-            traits = np.array([f["traits"] for f in films], float)
-            tastes = np.array([m["tastes"] for m in members], float)
-            scores = np.clip(tastes @ traits.T + base + np.array([m["kindness"] for m in members])[:, None], MIN_RATING, MAX_RATING)
-            out = []
-            for member, row in zip(members, scores):
-                open_films = np.flatnonzero(~np.isin(ids, member["rated"]))
-                best = open_films[np.lexsort((ids[open_films], -row[open_films]))[:TOP]]
-                out.append(pd.DataFrame({"userId": member["userId"], "movieId": ids[best], "predicted_rating": row[best]}))
-            yield pd.concat(out)
+        for k in range(len(batch)):
+            members, films = (batch.column(c)[k].values for c in (0, 1))
+            ids = np.asarray(films.field("movieId"))
+            order = np.argsort(ids)
+            ids, base = ids[order], np.asarray(films.field("base"))[order]
+            traits = np.asarray(films.field("traits").flatten(), float).reshape(len(ids), -1)[order]
+            for at in range(0, len(members), SCORED_MEMBERS):
+                some = members.slice(at, SCORED_MEMBERS)
+                users, kindness, tastes, rated = some.flatten()
+                scores = np.asarray(tastes.flatten(), float).reshape(len(some), -1) @ traits.T + base + np.asarray(kindness)[:, None]
+                scores = np.clip(scores, MIN_RATING, MAX_RATING)
+                row, column = best_open_films(scores, ids, rated)
+                yield pa.RecordBatch.from_arrays([users.take(pa.array(row)), pa.array(ids[column]), pa.array(scores[row, column])], names=["userId", "movieId", "predicted_rating"])
 
 
 def recommend_films(ratings: DataFrame) -> DataFrame:
@@ -104,7 +123,7 @@ def recommend_films(ratings: DataFrame) -> DataFrame:
     people = people.groupBy(F.floor(F.col("user") / MEMBER_BLOCK).alias("block")).agg(F.collect_list(F.struct("userId", "kindness", "tastes", "rated")).alias("members"))
     shelf = films.join(liking, "film").join(traits, "film").withColumn("base", F.col("liking") + mean)
     shelf = shelf.groupBy(F.floor(F.col("film") / FILM_BLOCK).alias("block")).agg(F.collect_list(F.struct("movieId", "base", "traits")).alias("films"))
-    best = people.select("members").crossJoin(shelf.select("films")).mapInPandas(_best_of_block, "userId bigint, movieId bigint, predicted_rating double")
+    best = people.select("members").crossJoin(shelf.select("films")).mapInArrow(_best_of_block, "userId bigint, movieId bigint, predicted_rating double")
     order = Window.partitionBy("userId").orderBy(F.col("predicted_rating").desc(), "movieId")
     top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
     return top.select("userId", "rank", "movieId", "predicted_rating")

@@ -7,6 +7,8 @@ import random
 from collections import defaultdict
 from math import sqrt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cinelake.plans.deliveries import rating_drift
 from cinelake.plans.load import load_database_tables, movies_from_raw_files
 from cinelake.plans.movies import MOVIES_COLUMNS, movies_of
 from cinelake.plans.ratings import latest_per_user_film
-from cinelake.plans.tastes import recommend_films, similar_films
+from cinelake.plans.tastes import best_open_films, recommend_films, similar_films
 from cinelake.sources.sinks import parquet_target
 from cinelake.sources.tables import CATALOG_SCHEMA, member_ratings, table_path
 from cinelake.streaming.snapshot import manifest_stream
@@ -78,6 +80,15 @@ def test_recommendations_are_films_that_members_like(spark, data_root):
     assert len(hits) >= 50 and sum(hits) / len(hits) >= mean + 0.5
 
 
+def test_best_open_films():
+    rng = np.random.default_rng(8)
+    for films in (1, 9, 10, 11, 60):
+        ids, scores = np.sort(rng.choice(500, films, replace=False)), rng.integers(0, 6, (20, films)) / 1.0
+        rated = [rng.choice(500, 200, replace=False).tolist() for _ in scores]
+        want = [(k, j) for k, row in enumerate(scores) for _, j in sorted((-s, j) for j, s in enumerate(row) if ids[j] not in rated[k])[:10]]
+        assert list(zip(*(x.tolist() for x in best_open_films(scores, ids, pa.array(rated)[0:])))) == want
+
+
 def test_few_members(spark):
     rows = [(1, 10, 4.0, 1), (1, 11, 1.0, 1), (2, 10, 5.0, 1), (3, None, 5.0, 1)]
     found = [tuple(r)[:3] for r in recommend_films(spark.createDataFrame(rows, RATINGS_DDL)).collect()]

@@ -28,7 +28,7 @@ TASK_PIECES = 200_000
 MAX_ROUNDS = 4
 #: Sequences with no larger share of free places stay as they are while others are packed again.
 FULL_ENOUGH = 0.01
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 #: How the vocabulary's tokenizer splits texts before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,8 +108,8 @@ class WordTokenizer:
         return ids[np.arange(after[-1]) + np.repeat(starts - after[:-1], counts)], after[np.searchsorted(bounds, offsets)]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
-    """``doc_id`` and :data:`PIECES` of every document, ``end_id`` added as its last token.
+def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS, end_id: int = 0, apart: str | None = None) -> DataFrame:
+    """``doc_id`` and :data:`PIECES` of every document, ``end_id`` added as its last token, and the column ``apart`` if one is named.
 
     Only a document of more than ``capacity`` tokens is cut; all its pieces but the first are full.
     """
@@ -129,13 +129,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
                 # Pieces follow one another as the texts do, so all their ids are one array.
                 ended = np.insert(ids.astype(np.int32), at[1:], end_id)
                 own = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), pa.array(ended))
+                kept = [batch.column(c).take(pa.array(row)) for c in range(2, batch.num_columns)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), own],
-                    names=["doc_id", "piece", "start", "length", "ids"],
+                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), own, *kept],
+                    names=["doc_id", "piece", "start", "length", "ids", *batch.schema.names[2:]],
                 )
                 done += len(texts)
 
-    return docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, f"doc_id {docs.schema[id].dataType.simpleString()}, {PIECES}")
+    kept = [apart] if apart else []
+    schema = ", ".join([f"doc_id {docs.schema[id].dataType.simpleString()}", PIECES, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)])
+    return docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), *kept).mapInArrow(cut, schema)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,9 +184,20 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return most
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES) -> DataFrame:
+def pack_apart(lengths: np.ndarray, kinds: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """As :func:`best_fit_decreasing` with lengths of different kinds in different bins, and the sum of their :func:`fewest_bins`."""
+    bins, offsets, free, fewest = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), np.empty(0, np.int64), 0
+    for kind in np.unique(kinds):
+        own = np.flatnonzero(kinds == kind)
+        some, offsets[own], left = best_fit_decreasing(lengths[own], capacity)
+        bins[own], free, fewest = some + len(free), np.append(free, left), fewest + fewest_bins(lengths[own], capacity)
+    return bins, offsets, free, fewest
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES, apart: str | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id``, ``offset`` and ``fewest``; no sequence holds more than ``capacity`` tokens and none has gaps.
 
+    With ``apart``, the name of a column, a sequence only holds pieces that agree in it.
     Pieces whose ``sequence_id`` agrees but for its last 32 bits were packed together, and no packing of those
     takes fewer sequences than ``fewest``.
     """
@@ -199,8 +213,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
             if not len(table):
                 return
             lengths = table.column(length_at).to_numpy().astype(np.int64)
-            bins, offsets, free = best_fit_decreasing(lengths, capacity)
-            fewest = fewest_bins(lengths, capacity)
+            kinds = table.column(apart).combine_chunks().dictionary_encode("encode").indices.to_numpy() if apart else np.zeros(len(lengths), np.int8)
+            bins, offsets, free, fewest = pack_apart(lengths, kinds, capacity)
             proven = last or len(free) == fewest
             sequence = (turn << 56) + (TaskContext.get().partitionId() << 32) + bins
             for name, column in (("sequence_id", sequence), ("offset", offsets), ("fewest", np.full(len(bins), fewest)), ("settled", proven | (free[bins] <= capacity * FULL_ENOUGH))):
@@ -218,14 +232,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS, apart: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids, sequence_id, offset, fewest`` for every piece of every document.
 
     ``ids`` are the piece's tokens, ``start`` counts the document's tokens before the piece, ``offset`` those before it in
     its sequence; ``fewest`` is the bound of :func:`pack`. A null or empty text is a piece of its end token alone. Repeated rows are
-    packed as often as they occur. Other columns are ignored.
+    packed as often as they occur. With ``apart``, the name of a column such as the language, documents that differ in it
+    share no sequence, and the column is returned too. Other columns are ignored.
     """
-    pieces = saved(token_pieces(docs, tokenizer_file, id, text, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = saved(token_pieces(docs, tokenizer_file, id, text, capacity, apart=apart).withColumn("row", F.monotonically_increasing_id()), "pieces")
     # Only lengths are packed; the tokens move once, to their places.
-    places = pack(pieces.select("row", "length"), capacity).drop("length")
+    kept = [apart] if apart else []
+    places = pack(pieces.select("row", "length", *kept), capacity, apart=apart).drop("length", *kept)
     return pieces.join(places.hint("shuffle_hash"), "row").drop("row")

@@ -21,7 +21,7 @@ from cinelake.llm.repeated_passages import cut_repeated_passages
 from cinelake.llm.secrets import BASE_RULES, listed, with_secrets
 from cinelake.llm.similar_sets import similar_documents
 from cinelake.llm.tables import corpus_table
-from cinelake.llm.token_alignment import align_tokenizers, group_text, link_counts, link_sums
+from cinelake.llm.token_alignment import align_tokenizers, group_digests, link_counts, link_sums
 from cinelake.llm.url_filters import UrlRule, judge_urls
 
 #: File of the 50,000-token byte-level vocabulary in the folder of tokenizers.
@@ -136,10 +136,9 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     """How two vocabularies cut every document: sizes, how common its token links are, and a digest of its groups."""
     folder = os.environ["TOKENIZER_DIR"]
-    rows = align_tokenizers(corpus_table(spark, root, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
+    rows = align_tokenizers(corpus_table(spark, root, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES), summarize=group_digests)
     sums = link_sums(rows, link_counts(rows))
-    written = F.when(F.size("groups") > 0, F.sha2(group_text(F.col("groups")), 256)).otherwise("")
-    found = rows.select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("bigint").alias("n_groups"), written.alias("groups_sha256")).join(sums, "row", "left")
+    found = rows.select("row", "doc_id", "n_a", "n_b", "n_groups", F.col("summary").alias("groups_sha256")).join(sums, "row", "left")
     return found.select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")
 
 

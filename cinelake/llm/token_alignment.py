@@ -9,12 +9,14 @@ Arrow in each slice and added up by Spark.
 from __future__ import annotations
 
 import functools
+import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.packing import WordTokenizer
@@ -103,18 +105,21 @@ def aligned(a_ids: pa.ListArray, b_ids: pa.ListArray, a_sizes: np.ndarray, b_siz
     return links, a_until, b_until
 
 
-ALIGNED = "n_a bigint, n_b bigint, groups array<struct<a: array<int>, b: array<int>>>, links array<bigint>, times array<bigint>"
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups array<struct<a: array<int>, b: array<int>>>, links array<bigint>, times array<bigint>"
 
 
-def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_id", text: str = "text", summarize: Callable[[pa.ListArray], pa.Array] | None = None) -> DataFrame:
     """``row, doc_id`` and :data:`ALIGNED` for every row of ``docs``, as a written table.
 
     ``a_file`` holds the ranks of a byte-level vocabulary, ``b_file`` a model of pieces. Texts are encoded with a space
-    before them and without special tokens. ``n_a`` and ``n_b`` count the tokens; each of ``groups`` has the ids ``a`` and ``b`` that cover the same bytes.
+    before them and without special tokens. ``n_a`` and ``n_b`` count the tokens; each of the ``n_groups`` ``groups`` has the ids ``a`` and ``b`` that cover the same bytes.
     ``links`` are the distinct pairs of overlapping tokens, as one number each (``a`` in the upper half), and ``times``
     how often each occurs.
     Null and empty texts, and those that the pieces don't spell, have no tokens and empty lists. ``row`` tells rows of one id apart.
+    ``summarize`` turns the groups of some documents into a text for each, kept as ``summary``, so that nobody has to read
+    the groups back for it.
     """
+    extra = ", summary string" if summarize else ""
 
     def align(batches):
         first, second = tokenizers(a_file, b_file)
@@ -137,22 +142,25 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id: str = "doc_i
                 of_groups = np.searchsorted(a_until, a_at, "right")
                 of_groups[0] = 0
                 sides = [as_lists(ids.flatten(), np.append(0, until)) for ids, until in ((a_lists, a_until), (b_lists, b_until))]
+                groups = as_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), of_groups)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
                         pa.array(np.diff(a_at), pa.int64()),
                         pa.array(np.diff(b_at), pa.int64()),
-                        as_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), of_groups),
+                        pa.array(np.diff(of_groups), pa.int64()),
+                        groups,
                         as_lists(np.asarray(counts["link"]), of_text),
                         as_lists(np.asarray(counts["count_all"]), of_text),
+                        *([summarize(groups)] if summarize else []),
                     ],
-                    names=["doc_id", "n_a", "n_b", "groups", "links", "times"],
+                    names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links", "times", *(["summary"] if summarize else [])],
                 )
                 done += len(texts)
             # Processes outlive their tasks, and would keep this memory while the executor does other work.
             pa.default_memory_pool().release_unused()
 
-    rows = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(align, f"doc_id {docs.schema[id].dataType.simpleString()}, {ALIGNED}")
+    rows = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(align, f"doc_id {docs.schema[id].dataType.simpleString()}, {ALIGNED}{extra}")
     return saved(rows.withColumn("row", F.monotonically_increasing_id()), "aligned")
 
 
@@ -186,10 +194,13 @@ def link_sums(rows: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def group_text(groups: Column) -> Column:
-    """All groups of a document as one text, such as ``5,17|8;3|9,2``: ids of both sides, in order."""
+def group_texts(groups: pa.ListArray) -> pa.Array:
+    """All groups of each document as one text, such as ``5,17|8;3|9,2``: ids of both sides, in order."""
+    sides = [pc.binary_join(ids.cast(pa.list_(pa.string())), ",") for ids in groups.flatten().flatten()]
+    at = np.append(0, np.cumsum(np.asarray(pc.list_value_length(groups))))
+    return pc.binary_join(as_lists(pc.binary_join_element_wise(*sides, "|"), at), ";")
 
-    # Written as JSON first, which takes a fraction of the time that functions over each group's arrays do.
-    written, start, end = F.to_json(groups), '[{"a":[', "]}]"
-    inside = F.substring(written, F.lit(len(start) + 1), F.length(written) - len(start + end))
-    return F.replace(F.replace(inside, F.lit(']},{"a":['), F.lit(";")), F.lit('],"b":['), F.lit("|"))
+
+def group_digests(groups: pa.ListArray) -> pa.Array:
+    """SHA-256 of each document's :func:`group_texts`, empty where there are no groups."""
+    return pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in group_texts(groups).to_pylist()], pa.string())

@@ -2,10 +2,12 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from cinelake.llm.jobs import aligned_tokens_job
+from cinelake.llm.token_alignment import group_texts
 
 TEXTS = [
     None, "", " ", "a", "The quick  brown fox\n\n  jumps over 1234 dogs.", "  two   spaces and    more ", "naïve façade 東京タワー 🎬🎬", "\t\tx\n \n y\r\n",
@@ -60,3 +62,10 @@ def test_same_as_token_by_token(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert aligned_tokens_job(spark, str(tmp_path)).collect() == []
+
+
+def test_groups_as_text():
+    groups = [[{"a": [5, 17], "b": [8]}, {"a": [3], "b": [9, 2]}], [], [{"a": [1], "b": [1]}]]
+    kind = pa.list_(pa.struct({"a": pa.list_(pa.int32()), "b": pa.list_(pa.int32())}))
+    assert group_texts(pa.array(groups, kind)).to_pylist() == ["5,17|8;3|9,2", "", "1|1"]
+    assert group_texts(pa.array(groups, kind)[1:]).to_pylist() == ["", "1|1"]

@@ -7,6 +7,9 @@ member if enough of its shingles are in the union; then the bits give its overla
 
 Which groups a document has to look at follows from parts of its set: linked sets differ in so few shingles that
 some part of some ten shingles is the same in both. Documents that share no part with any other are done after that.
+Of those that do, bits that count shingles modulo two rule out most pairs that aren't linked, and never a link.
+Each document is first held against one other for each of its parts, which ties most linked ones together; only those
+still apart are then held against all that share a part.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.near_duplicates import PARITY_COLUMNS, parities
 from cinelake.llm.shingles import mix, set_digests, shingle_sets
 from cinelake.llm.tables import saved
 from cinelake.llm.text_arrays import slices
@@ -33,6 +37,8 @@ MEMBERS = 64
 SLICE_BYTES = 4 << 20
 KEY = ["key_1", "key_2"]
 LEAST = ["least_1", "least_2"]
+#: Bits that mark the ids whose texts are needed; a power of two. More ids than bits only let more other texts through.
+MARKS = 1 << 24
 
 
 def size_classes(largest: int) -> np.ndarray:
@@ -152,6 +158,18 @@ def node_sets(keys: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return shingles, at, set_digests(shingles, at)[0] == np.asarray(keys)
 
 
+def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of nodes with their sets' sizes and parity bits; those that only share a node's id are left out."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column(2), SLICE_BYTES):
+            own = batch.slice(done, len(texts))
+            shingles, at, right = node_sets(own.column(1), texts)
+            columns = [*own.columns, pa.array(np.diff(at), pa.int64()), *map(pa.array, parities(shingles, at).view(np.int64).T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "key_1", "text", "n", *PARITY_COLUMNS]).filter(pa.array(right))
+            done += len(texts)
+
+
 def links_within(group: Group, members: dict[int, np.ndarray]) -> list[tuple[int, int]]:
     """Links that tie together all members that hang together, one less than there are of them."""
     root, links = {node: node for node in members}, []
@@ -198,6 +216,24 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id: str) -> DataFrame:
+    """``rows`` without most of those whose ``id`` isn't in ``ids``, so that a join needn't move them.
+
+    Each id marks one of :data:`MARKS` bits. Every task gets all bits, whose size doesn't grow with the table.
+    """
+    place = F.xxhash64(id).bitwiseAND(MARKS - 1)
+    marks = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
+    there = F.expr("shiftright(bits, cast(place & 63 as int)) & 1L = 1L")
+    return rows.withColumn("place", place).join(F.broadcast(marks), (F.shiftright("place", 6) == F.col("word")) & there, "left_semi").drop("place")
+
+
+def may_link(one: str, two: str) -> str:
+    """Condition that holds for all linked sets ``one`` and ``two``: their sizes and parity bits differ in so little."""
+    unlike = " + ".join(f"bit_count({one}.{name} ^ {two}.{name})" for name in PARITY_COLUMNS)
+    sizes = f"100 * least({one}.n, {two}.n) >= {PERCENT} * greatest({one}.n, {two}.n)"
+    return f"{sizes} and {100 + PERCENT} * ({unlike}) <= {100 - PERCENT} * ({one}.n + {two}.n)"
+
+
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -215,37 +251,53 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     firsts = [F.first(name).alias(name) for name in ("n", *LEAST)]
     nodes = saved(rows.where("n > 0").groupBy(*KEY).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), *firsts), "nodes")
     parts = rows.select(F.col("row").alias("node"), "parts").join(nodes.select("node"), "node", "left_semi").select("node", F.explode("parts").alias("part"))
-    holders = F.count("*").over(Window.partitionBy("part"))
-    parts = saved(parts.withColumn("holders", holders).where("holders > 1").drop("holders"), "shared_parts")
+    sharing = Window.partitionBy("part")
+    parts = parts.select("node", "part", F.min("node").over(sharing).alias("low"), F.max("node").over(sharing).alias("high"))
+    parts = saved(parts.where("low < high").drop("high"), "shared_parts")
     places = saved(nodes.join(parts.select("node").distinct(), "node", "left_semi").select("node", *LEAST), "places")
     order = [*LEAST, "node"]
     places = saved(places.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "least_1").mapInArrow(_cut_into_groups, "group bigint, node bigint"), "members")
 
     # A node's text is that of its least id; of rows that repeat the id, those with other sets drop out.
-    named = nodes.select("node", "key_1", F.col("least").alias("id"))
     members = places.select("group", F.lit(False).alias("asks"), "node")
+    named = saved(nodes.join(places.select("node").distinct(), "node").select("node", "key_1", F.col("least").alias("id")), "named")
+    texts = rows_with_ids(docs, named.select(F.col("id").alias("doc_id")), "doc_id").join(named, F.col("doc_id").eqNullSafe(F.col("id")))
+    bits = ", ".join(f"{name} bigint" for name in PARITY_COLUMNS)
+    texts = saved(texts.select("node", "key_1", "text").mapInArrow(_with_parities, f"node bigint, key_1 bigint, text string, n bigint, {bits}"), "texts")
 
-    def links_in(wanted: DataFrame) -> DataFrame:
+    def links_in(wanted: DataFrame, name: str) -> DataFrame:
         # Written first, so that Spark knows whether they are few enough to find their texts without a shuffle.
-        wanted = saved(wanted.join(named, "node"), "wanted")
-        rows = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("group", "asks", "node", "key_1", "text")
-        return rows.repartition("group").sortWithinPartitions("group", "asks").mapInArrow(_search_groups, "a bigint, b bigint")
+        rows = saved(wanted, "wanted").join(texts.select("node", "key_1", "text"), "node").select("group", "asks", "node", "key_1", "text")
+        return saved(rows.repartition("group").sortWithinPartitions("group", "asks").mapInArrow(_search_groups, "a bigint, b bigint"), name)
+
+    def links_to(looks: DataFrame, name: str) -> DataFrame:
+        """Links from documents to members of the groups that they look at."""
+        looks = saved(looks.select("q.node", "g.group").distinct(), "looks")
+        asking = looks.select("group", F.lit(True).alias("asks"), "node")
+        return links_in(members.join(looks.select("group").distinct(), "group", "left_semi").union(asking), name)
 
     several = places.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    inner = saved(links_in(members.join(several, "group", "left_semi")), "inner_links")
-    roots = component_roots(inner)
+    links = links_in(members.join(several, "group", "left_semi"), "inner_links")
+
+    # A node in several groups is looked for in one of them.
+    traits = places.groupBy("node").agg(F.min("group").alias("group")).join(texts.select("node", "n", *PARITY_COLUMNS).dropDuplicates(["node"]), "node")
+
+    def with_roots(links: DataFrame) -> DataFrame:
+        return saved(traits.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "traits")
+
+    # First every document and the least one with the same part.
+    now = with_roots(links)
+    pairs = parts.where("low < node").select("low", F.col("node").alias("asking")).distinct()
+    pairs = pairs.join(now.alias("q"), F.expr("asking = q.node")).join(now.alias("g"), F.expr("low = g.node"))
+    links = links.union(links_to(pairs.where(f"q.root <> g.root and {may_link('q', 'g')}"), "first_links"))
 
-    # Documents look at the groups that share a part and aren't tied to them yet.
-    placed = places.join(nodes.select("node", "n"), "node").join(roots, "node", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "node")).join(parts, "node")
+    # Then all that share a part and are still apart.
+    now = with_roots(links)
+    placed = parts.select("node", "part").join(now.select("node", "root"), "node")
     several = placed.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
-    placed = saved(placed.join(several, "part"), "placed")
-    there = placed.groupBy("part", "group", "root").agg(F.min("n").alias("from"), F.max("n").alias("to"))
-    fits = f"q.root < g.root and q.group <> g.group and {PERCENT} * g.from <= 100 * q.n and 100 * g.to >= {PERCENT} * q.n"
-    looks = saved(placed.alias("q").join(there.alias("g"), F.expr(f"q.part = g.part and {fits}")).select("q.node", "g.group").distinct(), "looks")
-    asking = looks.select("group", F.lit(True).alias("asks"), "node")
-    outer = links_in(members.join(looks.select("group").distinct(), "group", "left_semi").union(asking))
-    roots = component_roots(inner.union(outer))
+    placed = saved(placed.select("node", "part").join(several, "part"), "placed").join(now, "node")
+    pairs = placed.alias("q").join(placed.alias("g"), F.expr(f"q.part = g.part and q.root < g.root and {may_link('q', 'g')}"))
+    roots = component_roots(links.union(links_to(pairs, "last_links")))
 
     tied = nodes.select(*KEY, "node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tied = saved(tied, "tied")

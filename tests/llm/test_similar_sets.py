@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from cinelake.llm import similar_sets
 from cinelake.llm.similar_sets import part_keys, similar_documents
 
 
@@ -60,6 +61,35 @@ def test_only_linked_sets_share_a_part():
         assert size < 100 or len(first & others[2]) <= 3
 
 
+def test_loosely_similar_documents_look_at_few_groups(spark, monkeypatch):
+    # Made-up texts with a common first half: most pairs share a part, none is linked but two.
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(5000)]
+    common = rng.choices(words, k=70)
+    texts = [" ".join(common + rng.choices(words, k=40)) for _ in range(150)]
+    texts.append(texts[70] + " end")
+    written, saved = [], similar_sets.saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        written.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(similar_sets, "saved", counted)
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == brute_force(texts)
+    assert sum(n for name, n in written if name == "looks") < len(texts)
+
+
+@pytest.mark.parametrize("marks", [64, 1 << 24])
+def test_rows_with_wanted_ids_stay(spark, monkeypatch, marks):
+    monkeypatch.setattr(similar_sets, "MARKS", marks)
+    rows = spark.createDataFrame([(i,) for i in [None, *range(2000)]], "doc_id long")
+    wanted = {None, *range(0, 2000, 50)}
+    left = {r[0] for r in similar_sets.rows_with_ids(rows, spark.createDataFrame([(i,) for i in wanted], "doc_id long"), "doc_id").collect()}
+    assert wanted <= left and len(left) < (2000 if marks == 64 else 60)
+
+
 def test_repeated_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     text = "one two three four five six"

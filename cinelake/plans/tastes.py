@@ -31,28 +31,102 @@ SHRINKAGE = 5.0
 RANK, REGULARISATION, PASSES, SEED = 12, 0.15, 10, 17
 #: Members and films that meet in one task, and how many of the members are scored at a time.
 MEMBER_BLOCK, FILM_BLOCK, SCORED_MEMBERS = 4096, 16384, 256
+#: Films are compared in at least so many blocks, of about so many films at most, and so many pairs of ratings at a time.
+LEAST_BLOCKS, COMPARED_FILMS, RATING_PAIRS = 8, 2048, 1 << 20
+
+
+class FilmProducts:
+    """Sums over the members who rated both, for every film of one block with every film of another."""
+
+    def __init__(self, ids: tuple[np.ndarray, np.ndarray], norms: tuple[np.ndarray, np.ndarray], same: bool):
+        self.ids, self.norms, self.same = ids, norms, same
+        self.dot, self.common = np.zeros(len(ids[0]) * len(ids[1])), np.zeros(len(ids[0]) * len(ids[1]), np.int64)
+
+    def add(self, places: tuple[pa.ListArray, pa.ListArray], values: tuple[pa.ListArray, pa.ListArray]) -> None:
+        """Add the ratings of some members: for each, the places of the films in both blocks and their ratings."""
+        sizes = [np.asarray(pc.list_value_length(lists), np.int64) for lists in places]
+        starts = [np.append(0, np.cumsum(n)) for n in sizes]
+        flat, d = ([np.asarray(lists.flatten()) for lists in both] for both in (places, values))
+        # Each rating of the first block meets all that its member gave in the second one.
+        member = np.repeat(np.arange(len(sizes[0])), sizes[0])
+        meets, first = sizes[1][member], starts[1][member]
+        before = np.append(0, np.cumsum(meets))
+        at = 0
+        while at < len(member):
+            end = max(at + 1, int(np.searchsorted(before, before[at] + RATING_PAIRS, "right")) - 1)
+            one = np.repeat(np.arange(at, end), meets[at:end])
+            two = np.arange(before[at], before[end]) - before[one] + first[one]
+            cell = flat[0][one] * len(self.ids[1]) + flat[1][two]
+            self.dot += np.bincount(cell, d[0][one] * d[1][two], len(self.dot))
+            self.common += np.bincount(cell, minlength=len(self.dot))
+            at = end
+
+    def most_alike(self) -> Iterator[pa.RecordBatch]:
+        """The :data:`TOP` most similar films of the other block for each film of either."""
+        shape = len(self.ids[0]), len(self.ids[1])
+        alike = np.floor(self.dot.reshape(shape) / np.sqrt(np.outer(*self.norms)) * 1e6 + 0.5) / 1e6
+        if self.same:
+            np.fill_diagonal(alike, 0)
+        alike[alike <= 0] = -np.inf
+        common = self.common.reshape(shape)
+        for scores, n, films, others in ((alike, common, *self.ids), (alike.T, common.T, *self.ids[::-1]))[: 1 if self.same else 2]:
+            row, column = best_open_films(scores, others, pa.array([[]] * len(films), pa.list_(pa.int64())))
+            columns = films[row], others[column], scores[row, column], n[row, column]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["movieId", "similar_id", "similarity", "n_common"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most similar films of each pair of blocks.
+
+    Rows are ``a, b, rated, places_a, values_a, places_b, values_b`` in order of the first three. The first row of a pair
+    of blocks isn't ``rated``: it has the films' ids and norms. Each of the others has one member's ratings.
+    """
+    products = None
+    for batch in batches:
+        heads = np.flatnonzero(~np.asarray(batch.column(2).cast(pa.int8()), bool))
+        for start, end in zip([0, *heads], [*heads, len(batch)]):
+            some = batch.slice(start, end - start)
+            if start in heads and len(some):
+                if products:
+                    yield from products.most_alike()
+                ids_a, norms_a, ids_b, norms_b = (np.asarray(some.column(c)[0].values) for c in range(3, 7))
+                products = FilmProducts((ids_a, ids_b), (norms_a, norms_b), some.column(0)[0] == some.column(1)[0])
+                some = some.slice(1)
+            if len(some):
+                products.add((some.column(3), some.column(5)), (some.column(4), some.column(6)))
+    if products:
+        yield from products.most_alike()
 
 
 def similar_films(ratings: DataFrame) -> DataFrame:
     """``movieId, rank, similar_id, similarity, n_common``: the films that the same members rate alike.
 
     The similarity is the cosine of the films' rating vectors, each rating taken relative to its
-    member's mean. Only films that a member rated in common ever meet; members with very many ratings are
-    dealt over several tasks.
+    member's mean. Films are dealt into blocks, and each pair of blocks meets in one task, which reads the members'
+    ratings one after another and returns only the most similar films.
     """
     counted = latest_per_user_film(ratings).select("userId", "movieId", "rating")
     means = counted.groupBy("userId").agg(F.avg("rating").alias("mean"))
     centred = run_table(join_dealt(counted, means, ["userId"]).select("userId", "movieId", (F.col("rating") - F.col("mean")).alias("d")), "centred").rows
-    norms = centred.groupBy("movieId").agg(F.sum(F.col("d") * F.col("d")).alias("norm")).where("norm > 0")
-    other = centred.select("userId", F.col("movieId").alias("similar_id"), F.col("d").alias("other_d"))
-    pairs = join_dealt(centred, other, ["userId"]).where("movieId < similar_id").groupBy("movieId", "similar_id")
-    pairs = pairs.agg(F.sum(F.col("d") * F.col("other_d")).alias("dot"), F.count(F.lit(1)).alias("n_common"))
-    pairs = pairs.join(norms, "movieId").join(norms.select(F.col("movieId").alias("similar_id"), F.col("norm").alias("other_norm")), "similar_id")
-    alike = pairs.select("movieId", "similar_id", F.round(F.col("dot") / F.sqrt(F.col("norm") * F.col("other_norm")), 6).alias("similarity"), "n_common")
-    alike = alike.where("similarity > 0")
-    both = alike.union(alike.select(F.col("similar_id").alias("movieId"), F.col("movieId").alias("similar_id"), "similarity", "n_common"))
+    norms = run_table(centred.groupBy("movieId").agg(F.sum(F.col("d") * F.col("d")).alias("norm")).where("norm > 0"), "norms").rows
+    blocks = max(LEAST_BLOCKS, -(-norms.count() // COMPARED_FILMS))
+    films = norms.withColumn("block", F.pmod(F.xxhash64("movieId"), F.lit(blocks)).cast("int"))
+    films = films.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("movieId")).cast("bigint") - 1)
+
+    def pairs_of_blocks(lists: DataFrame, on: str, rated: bool) -> DataFrame:
+        pairs = lists.alias("x").join(lists.alias("y"), F.expr(f"{on} x.block <= y.block"))
+        return pairs.select(F.col("x.block").alias("a"), F.col("y.block").alias("b"), F.lit(rated).alias("rated"), "x.places", "x.values", "y.places", "y.values")
+
+    shelves = films.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("movieId", "norm"))).alias("l"))
+    shelves = shelves.select("block", F.col("l.movieId").alias("places"), F.col("l.norm").alias("values"))
+    given = join_dealt(centred, films.select("movieId", "block", "place"), ["movieId"]).repartition("userId")
+    given = given.groupBy("userId", "block").agg(F.collect_list(F.struct("place", "d")).alias("l"))
+    given = given.select("userId", "block", F.col("l.place").alias("places"), F.col("l.d").alias("values"))
+    rows = pairs_of_blocks(shelves, "", False).union(pairs_of_blocks(given, "x.userId = y.userId and", True))
+    rows = rows.toDF("a", "b", "rated", "places_a", "values_a", "places_b", "values_b").repartition("a", "b").sortWithinPartitions("a", "b", "rated")
+    best = rows.mapInArrow(_compare_blocks, "movieId bigint, similar_id bigint, similarity double, n_common bigint")
     order = Window.partitionBy("movieId").orderBy(F.col("similarity").desc(), "similar_id")
-    top = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
+    top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
     return top.select("movieId", "rank", "similar_id", "similarity", "n_common")
 
 

@@ -16,7 +16,8 @@ from cinelake.plans.deliveries import rating_drift
 from cinelake.plans.load import load_database_tables, movies_from_raw_files
 from cinelake.plans.movies import MOVIES_COLUMNS, movies_of
 from cinelake.plans.ratings import latest_per_user_film
-from cinelake.plans.tastes import best_open_films, recommend_films, similar_films
+from cinelake.plans import tastes
+from cinelake.plans.tastes import FilmProducts, best_open_films, recommend_films, similar_films
 from cinelake.sources.sinks import parquet_target
 from cinelake.sources.tables import CATALOG_SCHEMA, member_ratings, table_path
 from cinelake.streaming.snapshot import manifest_stream
@@ -55,6 +56,28 @@ def test_similar_films(spark):
     assert norm_rows(similar_films(spark.createDataFrame(rows, RATINGS_DDL)).collect()) == norm_rows(want)
 
 
+@pytest.mark.parametrize("same", [False, True])
+def test_blocks_of_films_return_only_the_most_alike(monkeypatch, same):
+    monkeypatch.setattr(tastes, "RATING_PAIRS", 50)
+    rng = np.random.default_rng(2)
+    d = rng.choice([0.0, -1.5, -0.5, 0.5, 2.0], (60, 40), p=[0.6, 0.1, 0.1, 0.1, 0.1])
+    blocks = (d, d) if same else (d[:, :25], d[:, 25:])
+    ids = tuple(np.arange(x.shape[1]) * 7 + 1000 * (k and not same) for k, x in enumerate(blocks))
+    norms = tuple((x * x).sum(axis=0) for x in blocks)
+    products = FilmProducts(ids, norms, same)
+    for members in (slice(0, 33), slice(33, 60)):
+        lists = [[np.flatnonzero(row) for row in x[members]] for x in blocks]
+        places = tuple(pa.array([x.tolist() for x in of], pa.list_(pa.int64())) for of in lists)
+        products.add(places, tuple(pa.array([row[x].tolist() for row, x in zip(b[members], of)], pa.list_(pa.float64())) for b, of in zip(blocks, lists)))
+    found = [tuple(r.values()) for batch in products.most_alike() for r in batch.to_pylist()]
+    want = []
+    for one, two in ((0, 1),) if same else ((0, 1), (1, 0)):
+        for i, a in enumerate(blocks[one].T):
+            others = [(-round(a @ b / sqrt(norms[one][i] * norms[two][j]), 6), ids[two][j], np.count_nonzero(a * b)) for j, b in enumerate(blocks[two].T) if not (same and i == j)]
+            want += [(ids[one][i], j, -s, n) for s, j, n in sorted(others)[:10] if s < 0]
+    assert norm_rows(found) == norm_rows(want)
+
+
 def test_recommendations_are_films_that_members_like(spark, data_root):
     ratings = member_ratings(spark, os.path.join(data_root, "sf0.01"))
     held = F.pmod(F.xxhash64("userId", "movieId"), F.lit(10)) == 3

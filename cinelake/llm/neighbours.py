op6_nearest_embeddings: join vectors to their places after ranking

Symptom: A search for the nearest vectors copied every vector ten times, once per curve, and sent and stored these copies three times.
Evidence: On 0.02 GB it wrote 443 MB of shuffle and took 966 JVM seconds and 40 GC seconds a GB; sorting and storing the copies was most of it.
Fix: Only ids and curve positions are sorted and ranked. The vectors join them once the blocks to compare are known.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 316 -> 329 s, shuffle 0.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4755 -> 1225 s, shuffle 7.76 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 1.75 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 277 -> 239 s, shuffle 0.53 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -63,7 +63,7 @@ def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
 
 
 def on_curves(vectors: DataFrame, curves: int, seed: int = 0) -> DataFrame:
-    """``curve, key, vec_id, vector``: every vector with its place on each curve."""
+    """``curve, key, vec_id``: the place of every vector on each curve."""
 
     def sums(batches):
         for batch in batches:
@@ -84,21 +84,20 @@ def on_curves(vectors: DataFrame, curves: int, seed: int = 0) -> DataFrame:
                 # Four spreads on either side of the centre, and as much again for the shift.
                 at = (x @ axes / spread + 4 + rng.uniform(0, 4, axes.shape[1])) / 12
                 key = hilbert_keys(np.clip(at * (1 << BITS), 0, (1 << BITS) - 1), BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), curve, np.int32)), pa.array(key), *batch.columns], names=["curve", "key", "vec_id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), curve, np.int32)), pa.array(key), batch.column(0)], names=["curve", "key", "vec_id"])
 
-    types = {f.name: f.dataType.simpleString() for f in vectors.schema}
-    return vectors.mapInArrow(place, f"curve int, key bigint, vec_id {types['vec_id']}, vector {types['vector']}")
+    return vectors.mapInArrow(place, f"curve int, key bigint, vec_id {vectors.schema['vec_id'].dataType.simpleString()}")
 
 
 def ranked(placed: DataFrame) -> DataFrame:
-    """``placed`` with ``rank``, each vector's position among those of its curve; no curve passes through one task."""
+    """``curve, vec_id, rank``: each vector's position among those of its curve; no curve passes through one task."""
     parts = placed.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = placed.repartitionByRange(int(parts), "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
     ordered = saved(ordered.withColumn("line", F.monotonically_increasing_id()).withColumn("part", F.shiftright("line", 33)), "curves")
     counts = ordered.groupBy("curve", "part").agg(F.count("*").alias("n"), F.min("line").alias("first"))
     before = Window.partitionBy("curve").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("curve", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return ordered.join(counts, ["curve", "part"]).select("curve", "vec_id", "vector", (F.col("line") + F.col("shift")).alias("rank"))
+    return ordered.join(counts, ["curve", "part"]).select("curve", "vec_id", (F.col("line") + F.col("shift")).alias("rank"))
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 10, id: str = "vec_id", vector: str = "embedding", curves: int = CURVES, window: float = WINDOW, block: int = BLOCK) -> DataFrame:
@@ -112,8 +111,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id: str = "vec_id", vecto
     n = rows.count()
     half = max(k, int(n * window / 2))
     reach = half // block + 1
-    placed = saved(ranked(on_curves(rows, curves)).withColumn("block", F.floor(F.col("rank") / block)), "ranked")
+    # Vectors are wide: they join their places only once these are known.
+    places = saved(ranked(on_curves(rows, curves)).withColumn("block", F.floor(F.col("rank") / block)), "ranked")
+    placed = places.join(rows, "vec_id")
     queries = placed.where(is_query(F.col("vec_id"))).select("curve", F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)).alias("block"), "vec_id", "vector", "rank")
+    queries = queries.toDF(*queries.columns)  # columns of its own: both sides of the comparison read the same tables
 
     def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cinelake.llm.neighbours import hilbert_keys, nearest
+from cinelake.llm.neighbours import hilbert_keys, nearest, on_curves, ranked
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -13,6 +13,15 @@ def test_curve_moves_one_step_at_a_time():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_places_on_curves_come_without_vectors(spark):
+    rows = spark.createDataFrame([(i, [float(i % 7), float(i % 5), 1.0]) for i in range(60)], "vec_id long, vector array<float>")
+    places = ranked(on_curves(rows, 3))
+    assert places.columns == ["curve", "vec_id", "rank"]
+    found = places.collect()
+    for curve in range(3):
+        assert sorted(r["rank"] for r in found if r.curve == curve) == list(range(60)) == sorted(r.vec_id for r in found if r.curve == curve)
+
+
 def exact(x, query, k):
     score = np.sqrt(((x.astype(float) - x[query].astype(float)) ** 2).sum(axis=1))
     return [i for i in np.lexsort((np.arange(len(x)), score)) if i != query][:k], score

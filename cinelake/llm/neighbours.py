op6_nearest_embeddings: rule out far vectors by one matrix product

Symptom: Comparing vectors took most of the Python time: for each query and block, thousands of vectors were copied, subtracted and sorted to keep ten.
Evidence: On 0.02 GB the comparing stage took 20 of 30 task seconds, and Python 953 seconds a GB.
Fix: One matrix product gives the rough distances of a block. Only vectors that may be among the nearest, allowing for rounding, are then compared exactly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 316 -> 329 s, shuffle 0.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4755 -> 1225 s, shuffle 7.76 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 1.75 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 277 -> 239 s, shuffle 0.53 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -100,6 +100,21 @@ def ranked(placed: DataFrame) -> DataFrame:
     return ordered.join(counts, ["curve", "part"]).select("curve", "vec_id", (F.col("line") + F.col("shift")).alias("rank"))
 
 
+def possibly_nearest(x: np.ndarray, squares: np.ndarray, y: np.ndarray, near: np.ndarray, k: int) -> np.ndarray:
+    """Those of the rows ``near`` of ``x`` that may be among the ``k`` nearest to ``y``, from one matrix product.
+
+    ``squares`` are the squared lengths of ``x``. The product rounds otherwise than the differences do, so each
+    row within rounding of the ``k``-th stays, and so does one whose product is too large for a number.
+    """
+    if len(near) <= k:
+        return near
+    with np.errstate(over="ignore", invalid="ignore"):
+        square = y @ y
+        distance = (squares + square - 2 * (x @ y))[near]
+        rounding = 8 * (len(y) + 2) * np.finfo(float).eps * (squares[near] + square) + np.finfo(float).tiny
+        return near[~(distance - rounding > np.partition(distance + rounding, k - 1)[k - 1])]
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 10, id: str = "vec_id", vector: str = "embedding", curves: int = CURVES, window: float = WINDOW, block: int = BLOCK) -> DataFrame:
     """``query_id, rank, vec_id, score``: for every row where ``is_query`` holds, the ``k`` nearest others found.
 
@@ -122,8 +137,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id: str = "vec_id", vecto
         if len(candidates) and len(queries):
             ids, ranks = (candidates.column(c).to_numpy() for c in ("vec_id", "rank"))
             x, asked = rows_of(candidates.column("vector").combine_chunks()), rows_of(queries.column("vector").combine_chunks())
+            squares = (x**2).sum(axis=1)
             for query, rank, y in zip(queries.column("vec_id").to_pylist(), queries.column("rank").to_pylist(), asked):
                 near = np.flatnonzero((np.abs(ranks - rank) <= half) & (ids != query))
+                near = possibly_nearest(x, squares, y, near, k)
                 score = np.sqrt(((x[near] - y) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], score))[:k]
                 found["query_id"] += [query] * len(best)

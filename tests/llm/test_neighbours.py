@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cinelake.llm.neighbours import hilbert_keys, nearest, on_curves, ranked
+from cinelake.llm.neighbours import hilbert_keys, nearest, on_curves, possibly_nearest, ranked
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -27,6 +27,22 @@ def exact(x, query, k):
     return [i for i in np.lexsort((np.arange(len(x)), score)) if i != query][:k], score
 
 
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1, 1e6), (1e-170, 0), (1e154, 0), (1e200, 0)])
+def test_few_vectors_are_left_to_compare_and_none_of_the_nearest_is_lost(scale, offset):
+    x = np.random.default_rng(2).normal(size=(500, 8))
+    x[100:120] = x[7]
+    x = (x + offset) * scale
+    near = np.arange(10, 490)
+    with np.errstate(over="ignore"):
+        squares = (x**2).sum(axis=1)
+        for y in x[:10]:
+            score = np.sqrt(((x[near] - y) ** 2).sum(axis=1))
+            left = possibly_nearest(x, squares, y, near, 5)
+            assert set(near[score <= np.sort(score)[4]]) <= set(left)
+            assert scale != 1 or offset or len(left) <= 20
+    assert list(possibly_nearest(x, squares, x[0], near[:4], 5)) == list(near[:4])
+
+
 def test_recall_and_scores(spark):
     rng = np.random.default_rng(1)
     x = (rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)] + 0.5 * rng.normal(size=(3000, 24))).astype(np.float32)

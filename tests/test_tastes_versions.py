@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 from collections import defaultdict
 from math import sqrt
 
@@ -18,6 +19,7 @@ from cinelake.plans.movies import MOVIES_COLUMNS, movies_of
 from cinelake.plans.ratings import latest_per_user_film
 from cinelake.plans import tastes
 from cinelake.plans.tastes import FilmProducts, best_open_films, recommend_films, similar_films
+from cinelake.sources.run_tables import run_table
 from cinelake.sources.sinks import parquet_target
 from cinelake.sources.tables import CATALOG_SCHEMA, member_ratings, table_path
 from cinelake.streaming.snapshot import manifest_stream
@@ -56,6 +58,13 @@ def test_similar_films(spark):
     assert norm_rows(similar_films(spark.createDataFrame(rows, RATINGS_DDL)).collect()) == norm_rows(want)
 
 
+def test_similar_films_look_up_current_ratings_once(spark, data_root, monkeypatch):
+    plans, plan_of = [], lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(tastes, "run_table", lambda df, name: plans.append(plan_of(df)) or run_table(df, name))
+    plans.append(plan_of(similar_films(member_ratings(spark, os.path.join(data_root, "sf0.001")))))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*timestamp#", "".join(plans))) == 1
+
+
 @pytest.mark.parametrize("same", [False, True])
 def test_blocks_of_films_return_only_the_most_alike(monkeypatch, same):
     monkeypatch.setattr(tastes, "RATING_PAIRS", 50)

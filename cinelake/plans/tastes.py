@@ -105,7 +105,7 @@ def similar_films(ratings: DataFrame) -> DataFrame:
     member's mean. Films are dealt into blocks, and each pair of blocks meets in one task, which reads the members'
     ratings one after another and returns only the most similar films.
     """
-    # Read three times: for the means, for the most active members and for the join of the two.
+    # Kept, as the means, the search for very active members and the join all start from it.
     counted = run_table(latest_per_user_film(ratings).select("userId", "movieId", "rating"), "counted").rows
     means = counted.groupBy("userId").agg(F.avg("rating").alias("mean"))
     centred = run_table(join_dealt(counted, means, ["userId"]).select("userId", "movieId", (F.col("rating") - F.col("mean")).alias("d")), "centred").rows

@@ -58,6 +58,15 @@ def test_similar_films(spark):
     assert norm_rows(similar_films(spark.createDataFrame(rows, RATINGS_DDL)).collect()) == norm_rows(want)
 
 
+def test_similar_films_of_odd_ratings(spark):
+    rows = [(1, 10, 5.0, 1), (1, 11, 4.5, 1), (1, 12, 1.0, 1), (2, 10, 4.0, None), (2, 11, 4.0, 2), (2, 12, 2.0, 2)]
+    odd = [(None, 10, 5.0, 1), (None, 12, 5.0, 1), (3, None, 5.0, 1), (3, 12, None, 1)]
+    want = norm_rows(similar_films(spark.createDataFrame(rows, RATINGS_DDL)).collect())
+    assert [(r[0], r[2]) for r in want] == [(10, 11), (11, 10)]
+    assert norm_rows(similar_films(spark.createDataFrame(rows + odd + rows, RATINGS_DDL)).collect()) == want
+    assert similar_films(spark.createDataFrame([], RATINGS_DDL)).collect() == []
+
+
 def test_similar_films_look_up_current_ratings_once(spark, data_root, monkeypatch):
     plans, plan_of = [], lambda df: df._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(tastes, "run_table", lambda df, name: plans.append(plan_of(df)) or run_table(df, name))
